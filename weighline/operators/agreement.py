@@ -95,14 +95,17 @@ def pair_sums(joined: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def agreement_figures(sums: DataFrame, element_counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The report row per ``keys`` from pair sums and distinct element counts.
+def agreement_figures(
+    sums: DataFrame, element_counts: DataFrame, keys: Sequence[str], extra: Sequence[str] = ()
+) -> DataFrame:
+    """The report row per ``keys`` (and ``extra`` keys of the sums) from pair sums and element counts.
 
     ``pair_pct`` and ``avg_diff`` are rounded half away from zero to two places
     from the exact ratios.
     """
     joined = sums.join(element_counts, list(keys), "inner")
     return joined.select(
+        *extra,
         *keys,
         F.col("pairs").cast("bigint").alias("pair_count"),
         F.col("element_count").cast("bigint").alias("element_count"),

@@ -31,7 +31,11 @@ from weighline.operators.agreement import (
 )
 from weighline.operators.round_robin import round_robin
 from weighline.operators.shares import share_of_partition
-from weighline.schemas import WEIGHINGS
+from weighline.schemas import SCALE_AGREEMENT, WEIGHINGS
+
+SCALE_AGREEMENT_RUN = "run_at timestamp_ntz, " + ", ".join(
+    f"{f.name} {f.dataType.simpleString()}" for f in SCALE_AGREEMENT.fields
+)
 
 # The check scales CBS1 and CBS2, and the scales on the mode and tare dashboards.
 CHECK_SCALE_A = 48
