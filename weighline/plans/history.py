@@ -73,7 +73,7 @@ def all_days_agreement(
     """The agreement row of every date of a scale-A reading, side B the whole table."""
     rows = weighings.where(F.col("created_at").isNotNull())
     a = element_stats(r._scale(_dated(rows), scale_a), ["report_date"], mode)
-    b = element_stats(r._scale(weighings, scale_b), mode=mode)
+    b = element_stats(r._scale(rows, scale_b), mode=mode)
     pairs = joined_stats(a, b).where(qualifies(tolerance))
     counts = distinct_elements(_dated(r._scales(rows, [scale_a, scale_b])), ["report_date"])
     return agreement_figures(pair_sums(pairs, ["report_date"]), counts, ["report_date"])

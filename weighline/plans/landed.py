@@ -169,3 +169,160 @@ def report_completeness(spark: SparkSession, folder: str, as_of=None) -> DataFra
     return h.report_completeness(
         w, t.carcass_exports(spark, folder), t.live_matrix_counts(spark, folder), _clock(w, as_of)
     )
+
+
+# Jobs that write tables. Each run writes below a fresh folder of the shared
+# folder (``spark.checkpoint.dir``) and returns what the contract reports.
+
+
+def _out(spark: SparkSession, name: str) -> str:
+    from weighline.session import fresh_dir
+
+    return fresh_dir(spark, name)
+
+
+def cbs_diff_job(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    from weighline.plans import jobs
+
+    w = t.weighings(spark, folder)
+    base = _out(spark, "cbs_diff_job")
+    return jobs.cbs_diff_job(w, _clock(w, as_of), f"{base}/cbs_diff", f"{base}/motion_scales")
+
+
+def cbs_motion_publish(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    from weighline.plans import jobs
+
+    w = t.weighings(spark, folder)
+    return jobs.cbs_motion_publish(w, _clock(w, as_of), f"{_out(spark, 'cbs_motion_publish')}/motion_scales")
+
+
+def matrix_code_job(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    from weighline.plans import jobs
+
+    e = t.carcass_exports(spark, folder)
+    return jobs.matrix_code_job(t.live_matrix_counts(spark, folder), e, _clock(e, as_of))
+
+
+def land_weighings(spark: SparkSession, folder: str) -> DataFrame:
+    from weighline.sources import landing
+
+    return landing.land_weighings(t.weighings(spark, folder), _out(spark, "land_weighings"))
+
+
+def land_carcass_exports(spark: SparkSession, folder: str) -> DataFrame:
+    from weighline.sources import landing
+
+    return landing.land_carcass_exports(
+        spark, t.table_path(folder, "carcass_exports"), _out(spark, "land_carcass_exports")
+    )
+
+
+def weighings_incremental_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Brings ``target`` (a fresh, empty table unless given) up to date; a second pass must add nothing."""
+    from weighline.sources import landing
+
+    path = target or _out(spark, "weighings_incremental_load")
+    source = t.weighings(spark, folder)
+    landing.weighings_incremental_load(source, path)
+    return landing.weighings_incremental_load(source, path)
+
+
+def carcass_exports_incremental_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    from weighline.sources import landing
+
+    path = target or _out(spark, "carcass_exports_incremental_load")
+    source = t.table_path(folder, "carcass_exports")
+    landing.carcass_exports_incremental_load(spark, source, path)
+    return landing.carcass_exports_incremental_load(spark, source, path)
+
+
+def snapshot_live_matrix_counts(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Snapshots the live view as of the export history's clock, twice: the rerun replaces the first."""
+    from weighline.plans import jobs
+
+    clock = _clock(t.carcass_exports(spark, folder), as_of)
+    path = _out(spark, "snapshot_live_matrix_counts")
+    live = t.live_matrix_counts(spark, folder)
+    jobs.snapshot_live_matrix_counts(live, clock, path)
+    return jobs.snapshot_live_matrix_counts(live, clock, path)
+
+
+def weighings_quarantine(spark: SparkSession, folder: str, max_weight=1000) -> DataFrame:
+    from weighline.sources import quarantine
+
+    base = _out(spark, "weighings_quarantine")
+    return quarantine.weighings_quarantine(t.weighings(spark, folder), f"{base}/clean", f"{base}/quarantine", max_weight)
+
+
+def carcass_exports_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    from weighline.sources import quarantine
+
+    base = _out(spark, "carcass_exports_quarantine")
+    return quarantine.carcass_exports_quarantine(t.carcass_exports(spark, folder), f"{base}/clean", f"{base}/quarantine")
+
+
+def _rerun_sequence(clock: dt.datetime) -> list[dt.datetime]:
+    """Runs of a daily job out of order and repeated: two days back, today, yesterday, then today again."""
+    day = dt.timedelta(days=1)
+    return [clock - 2 * day, clock - dt.timedelta(hours=1), clock - day, clock]
+
+
+def publish_scale_agreement_by_day(spark: SparkSession, folder: str, runs=None) -> DataFrame:
+    from weighline.plans import jobs
+
+    w = t.weighings(spark, folder)
+    runs = runs if runs is not None else _rerun_sequence(history_clock(w))
+    return jobs.publish_scale_agreement_by_day(w, runs, _out(spark, "publish_scale_agreement_by_day"))
+
+
+def publish_mode_share_by_day(spark: SparkSession, folder: str, runs=None) -> DataFrame:
+    from weighline.plans import jobs
+
+    w = t.weighings(spark, folder)
+    runs = runs if runs is not None else _rerun_sequence(history_clock(w))
+    return jobs.publish_mode_share_by_day(w, runs, _out(spark, "publish_mode_share_by_day"))
+
+
+def publish_missing_code_history_by_day(spark: SparkSession, folder: str, runs=None) -> DataFrame:
+    from weighline.plans import jobs
+
+    e = t.carcass_exports(spark, folder)
+    runs = runs if runs is not None else _rerun_sequence(history_clock(e))
+    return jobs.publish_missing_code_history_by_day(e, runs, _out(spark, "publish_missing_code_history_by_day"))
+
+
+def tarra_job(spark: SparkSession, folder: str, board_path: str, as_of=None) -> DataFrame:
+    from weighline.plans import jobs
+
+    w = t.weighings(spark, folder)
+    return jobs.tarra_job(w, _clock(w, as_of), board_path)
+
+
+def tare_board_merge(spark: SparkSession, folder: str, board_path: str, as_of=None) -> DataFrame:
+    """Merges the current sample twice: the second run must add nothing."""
+    from weighline.plans import jobs
+
+    w = t.weighings(spark, folder)
+    clock = _clock(w, as_of)
+    jobs.tare_board_merge(w, clock, board_path)
+    return jobs.tare_board_merge(w, clock, board_path)
+
+
+def tare_board_dedupe(spark: SparkSession, board_path: str) -> DataFrame:
+    from weighline.plans import jobs
+
+    return jobs.tare_board_dedupe(board_path, spark)
+
+
+def tare_board_backfill(spark: SparkSession, folder: str, board_path: str, first=None, last=None) -> DataFrame:
+    """Backfills every half hour of the history (unless given a period), twice: the rerun adds nothing."""
+    from weighline.plans import jobs
+
+    w = t.weighings(spark, folder)
+    if first is None or last is None:
+        lo, hi = history_span(w)
+        lo, hi = lo or dt.datetime.now(), hi or dt.datetime.now()
+        first = first or lo.replace(minute=30 if lo.minute >= 30 else 0, second=0, microsecond=0)
+        last = last or hi.replace(minute=30 if hi.minute >= 30 else 0, second=0, microsecond=0) + dt.timedelta(minutes=30)
+    jobs.tare_board_backfill(w, first, last, board_path)
+    return jobs.tare_board_backfill(w, first, last, board_path)

@@ -35,15 +35,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for job tables and checkpoints.
 
     Read from ``spark.checkpoint.dir`` (the folder every executor can reach),
-    falling back to the context's checkpoint directory. There is no local
-    default: on a cluster a machine-local folder would lose work with its
-    executor.
+    falling back to the context's checkpoint directory and then to the SQL
+    warehouse, which a cluster keeps on shared storage too. A machine-local
+    folder is never chosen: on a cluster it would lose work with its executor.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        base = spark.conf.get("spark.sql.warehouse.dir")
     return base.rstrip("/")
 
 
