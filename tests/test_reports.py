@@ -68,3 +68,15 @@ def test_element_detail_sums_to_report(spark):
     q = {x.element_id: x.max_diff for x in r.qualified_elements(weighings(spark), AS_OF).collect()}
     assert q == {1: Decimal("1.000"), 2: Decimal("5.000"), 4: Decimal("-1.000"), 5: Decimal("1.000"),
                  8: Decimal("-4.000")}
+
+
+def test_outliers_are_the_elements_just_outside_the_band(spark):
+    rows = [tuple(x) for x in r.check_scale_outliers(weighings(spark), AS_OF).collect()]
+    assert rows == [(d("2021-04-14"), 3, Decimal("100.000"), Decimal("105.001"), Decimal("-5.001"), 1, 1)]
+
+
+def test_tare_drift_mean_is_exact(spark):
+    rows = {(x.report_date, x.scale_id): tuple(x)[2:] for x in r.tare_drift_daily(weighings(spark, F2)).collect()}
+    assert rows[(d("2021-04-15"), 22)] == (4, Decimal("2.250"), Decimal("2.100"), Decimal("2.400"))
+    assert rows[(d("2021-04-15"), 48)] == (3, Decimal("4.200"), Decimal("4.100"), Decimal("4.300"))
+    assert (d("2021-04-15"), 27) not in rows

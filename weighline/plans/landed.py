@@ -326,3 +326,12 @@ def tare_board_backfill(spark: SparkSession, folder: str, board_path: str, first
         last = last or hi.replace(minute=30 if hi.minute >= 30 else 0, second=0, microsecond=0) + dt.timedelta(minutes=30)
     jobs.tare_board_backfill(w, first, last, board_path)
     return jobs.tare_board_backfill(w, first, last, board_path)
+
+
+def check_scale_outliers(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    w = t.weighings(spark, folder)
+    return r.check_scale_outliers(w, _clock(w, as_of))
+
+
+def tare_drift_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return r.tare_drift_daily(t.weighings(spark, folder))

@@ -320,3 +320,65 @@ def weighing_completeness_daily(weighings: DataFrame) -> DataFrame:
             missing("tare"),
         )
     )
+
+
+def check_scale_outliers(
+    weighings: DataFrame,
+    as_of,
+    scale_a: int = CHECK_SCALE_A,
+    scale_b: int = CHECK_SCALE_B,
+    mode: int = AUTOMATIC_MODE,
+    tolerance=TOLERANCE_KG,
+) -> DataFrame:
+    """Carcasses whose two check-scale maxima differ by more than the tolerance: the wide disagreements.
+
+    These are the elements with both mode maxima set that the agreement
+    report leaves out, with their weights and reading counts, so a low
+    agreement ratio can be traced to carcasses.
+    """
+    a, b = agreement_sides(weighings, as_of, scale_a, scale_b, mode)
+    gap = max_diff()
+    return (
+        joined_stats(a, b)
+        .where(gap.isNotNull() & ~qualifies(tolerance))
+        .select(
+            date_lit(report_day(as_of)).alias("report_date"),
+            "element_id",
+            F.col("a_m").alias("a_max"),
+            F.col("b_m").alias("b_max"),
+            gap.cast("decimal(13,3)").alias("max_diff"),
+            F.col("a_n").cast("bigint").alias("a_readings"),
+            F.col("b_n").cast("bigint").alias("b_readings"),
+        )
+    )
+
+
+def tare_drift_daily(
+    weighings: DataFrame, scales: Sequence[int] = REPORTED_SCALES, mode: int = AUTOMATIC_MODE
+) -> DataFrame:
+    """Per date and reported scale: automatic-mode readings with a tare, and their mean, lowest and highest tare.
+
+    Hook tares sit near a fixed value per scale, so a moving mean or a wide
+    range shows a scale or its hooks drifting. The mean is exact, rounded
+    half away from zero to three places.
+    """
+    from weighline.functions.numeric import WHOLE, rounded_ratio, unscaled
+
+    rows = tare_candidates(weighings.where(F.col("created_at").isNotNull() & F.col("tare").isNotNull()), scales, mode)
+    return (
+        rows.groupBy(F.to_date("created_at").alias("report_date"), "scale_id")
+        .agg(
+            F.count(F.lit(1)).alias("readings"),
+            F.sum("tare").alias("_sum"),
+            F.min("tare").alias("min_tare"),
+            F.max("tare").alias("max_tare"),
+        )
+        .select(
+            "report_date",
+            "scale_id",
+            "readings",
+            rounded_ratio(unscaled(F.col("_sum"), 3), F.col("readings").cast(WHOLE) * 1000, 3, 12).alias("mean_tare"),
+            "min_tare",
+            "max_tare",
+        )
+    )
