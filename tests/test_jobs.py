@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tests.fixtures import AS_OF, F2, board, d, exports, live, weighings
 from weighline.plans import jobs
 from weighline.plans import reports as r
-from weighline.schemas import CARCASS_EXPORTS, TARE_BOARD, WEIGHINGS
+from weighline.schemas import CARCASS_EXPORTS, WEIGHINGS
 from weighline.sources import landing, quarantine
-from weighline.sources.jdbc import append_jdbc, read_jdbc_table
+from weighline.sources.jdbc import append_jdbc, read_jdbc_query, read_jdbc_table
 
 
 def bag(df):
@@ -192,4 +192,12 @@ def test_jdbc_round_trip_on_embedded_derby(spark):
     assert [tuple(x) for x in r.scale_agreement(back, AS_OF).collect()] == [
         tuple(x) for x in r.scale_agreement(w, AS_OF).collect()
     ]
-    assert TARE_BOARD is not None
+
+
+def test_jdbc_query_source(spark):
+    url = "jdbc:derby:memory:weighline_query;create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    w = weighings(spark)
+    append_jdbc(w, url, "HIST", props)
+    back = read_jdbc_query(spark, url, 'SELECT * FROM HIST WHERE "scale_id" = 48', WEIGHINGS, props)
+    assert bag(back) == bag(w.where(F.col("scale_id") == 48))

@@ -80,3 +80,10 @@ def test_tare_drift_mean_is_exact(spark):
     assert rows[(d("2021-04-15"), 22)] == (4, Decimal("2.250"), Decimal("2.100"), Decimal("2.400"))
     assert rows[(d("2021-04-15"), 48)] == (3, Decimal("4.200"), Decimal("4.100"), Decimal("4.300"))
     assert (d("2021-04-15"), 27) not in rows
+
+
+def test_lookback_bounds_side_b(spark):
+    w = weighings(spark)
+    assert r.scale_agreement(w, AS_OF, b_lookback_days=1).collect() == r.scale_agreement(w, AS_OF).collect()
+    early = r.scale_agreement(w.where("weighing_id <> 15"), AS_OF, b_lookback_days=0)
+    assert early.first().pair_count == 9

@@ -7,6 +7,7 @@ calendar day before ``as_of``.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,9 @@ from weighline.functions.numeric import truncated_percent
 from weighline.functions.time import (
     at_or_before,
     date_lit,
+    in_days,
     in_trailing_minutes,
+    instant,
     on_day,
     report_day,
 )
@@ -62,15 +65,22 @@ def agreement_sides(
     scale_a: int = CHECK_SCALE_A,
     scale_b: int = CHECK_SCALE_B,
     mode: int = AUTOMATIC_MODE,
+    b_lookback_days: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Per-element statistics of side A (scale A on ``day``) and side B (scale B up to ``as_of``).
 
     Side B has no lower time bound: a partner may have been weighed on any
-    earlier date, or after midnight on the next one.
+    earlier date, or after midnight on the next one. Over a long history that
+    makes side B the whole scale-B history; ``b_lookback_days`` bounds it to
+    readings from ``day - b_lookback_days`` on, which prunes the scan but can
+    change the figures, so it is off unless asked for.
     """
     day = report_day(as_of)
     a = element_stats(_scale(on_day(weighings, day), scale_a), mode=mode)
-    b = element_stats(_scale(at_or_before(weighings, as_of), scale_b), mode=mode)
+    b_rows = at_or_before(weighings, as_of)
+    if b_lookback_days is not None:
+        b_rows = in_days(b_rows, day - dt.timedelta(days=b_lookback_days), instant(as_of).date())
+    b = element_stats(_scale(b_rows, scale_b), mode=mode)
     return a, b
 
 
@@ -81,6 +91,7 @@ def scale_agreement(
     scale_b: int = CHECK_SCALE_B,
     mode: int = AUTOMATIC_MODE,
     tolerance=TOLERANCE_KG,
+    b_lookback_days: int | None = None,
 ) -> DataFrame:
     """How well two scales agreed on the day before ``as_of``; no row if no element qualifies.
 
@@ -91,7 +102,7 @@ def scale_agreement(
     mean A - B weight over pairs with both weights.
     """
     day = report_day(as_of)
-    a, b = agreement_sides(weighings, as_of, scale_a, scale_b, mode)
+    a, b = agreement_sides(weighings, as_of, scale_a, scale_b, mode, b_lookback_days)
     pairs = joined_stats(a, b).where(qualifies(tolerance)).withColumn("report_date", date_lit(day))
     counts = distinct_elements(
         _scales(on_day(weighings, day), [scale_a, scale_b]).withColumn("report_date", date_lit(day)),

@@ -5,13 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    BooleanType,
     DateType,
     DecimalType,
-    DoubleType,
     IntegerType,
     LongType,
-    StringType,
     StructField,
     StructType,
     TimestampNTZType,
@@ -96,24 +93,6 @@ TABLES = {
     "tare_board": TARE_BOARD,
 }
 
-__all__ = [
-    "BooleanType",
-    "CARCASS_EXPORTS",
-    "DoubleType",
-    "LIVE_MATRIX_COUNTS",
-    "MISSING_CODE_DAILY",
-    "MODE_SHARE",
-    "PERCENT",
-    "SCALE_AGREEMENT",
-    "StringType",
-    "TABLES",
-    "TARE_BOARD",
-    "WEIGHINGS",
-    "WEIGHT",
-    "conform",
-]
-
-
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Select the schema's columns in its order, cast to its types.
 

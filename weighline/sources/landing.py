@@ -59,8 +59,22 @@ def _with_partitions(df: DataFrame, schema: StructType, load_id: int) -> DataFra
     )
 
 
+# Rows per landed file; keeps files near a few hundred MB however large a day is.
+MAX_ROWS_PER_FILE = 5_000_000
+
+
 def _write_load(df: DataFrame, path: str, overwrite_all: bool) -> None:
-    writer = df.write.partitionBy("created_date", "load_id").mode("overwrite")
+    """Write one load, each task's rows sorted by time within its date.
+
+    Sorting by ``created_at`` inside each date gives every Parquet row group a
+    narrow time range, so the reports' time filters skip most row groups of a
+    day (the trailing-minutes sample reads a sliver of it). The sort is local
+    to each task: the load adds no shuffle.
+    """
+    ordered = df.sortWithinPartitions("created_date", "load_id", "created_at")
+    writer = ordered.write.partitionBy("created_date", "load_id").mode("overwrite").option(
+        "maxRecordsPerFile", MAX_ROWS_PER_FILE
+    )
     if not overwrite_all:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
