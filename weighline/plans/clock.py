@@ -16,7 +16,20 @@ from pyspark.sql import functions as F
 
 
 def history_span(df: DataFrame, ts: str = "created_at") -> tuple[dt.datetime | None, dt.datetime | None]:
-    """Oldest and newest time stamp of a table, read in one pass over that column only."""
+    """Oldest and newest time stamp of a table.
+
+    A raw table is read in one pass over that column only. A table landed by
+    ``created_date`` is first narrowed to its oldest and newest date
+    partitions, so only those two partitions are read however long the
+    history is.
+    """
+    if ts == "created_at" and "created_date" in df.columns:
+        days = df.agg(F.min("created_date").alias("lo"), F.max("created_date").alias("hi")).first()
+        if days["lo"] is None:
+            return None, None
+        edge = df.where(F.col("created_date").isin(days["lo"], days["hi"]))
+        row = edge.agg(F.min(ts).alias("lo"), F.max(ts).alias("hi")).first()
+        return row["lo"], row["hi"]
     row = df.agg(F.min(ts).alias("lo"), F.max(ts).alias("hi")).first()
     return row["lo"], row["hi"]
 
