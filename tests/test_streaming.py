@@ -118,3 +118,13 @@ def test_board_stream_merge_adds_samples_not_on_the_board(spark, scratch, odd, d
     samples = h.tare_sample_windows(w).select("weighing_id", "scale_id", "tare", "created_at")
     new = samples.join(board.select("weighing_id").distinct(), "weighing_id", "left_anti")
     assert bag(jobs.read_board(board, out)) == bag(board) + bag(new)
+
+
+def test_tare_stream_replayed_batches_change_nothing(spark, scratch, odd):
+    w, _ = odd
+    src, out = f"{scratch}/src", f"{scratch}/out"
+    write_batches(w, "weighings", src, 3)
+    run(jobs.tare_sample_stream(table_stream(spark, src, "weighings", max_files_per_trigger=1), out, f"{scratch}/ck1"))
+    first = bag(jobs.read_tare_samples(spark, out))
+    run(jobs.tare_sample_stream(table_stream(spark, src, "weighings", max_files_per_trigger=2), out, f"{scratch}/ck2"))
+    assert bag(jobs.read_tare_samples(spark, out)) == first == bag(h.tare_sample_windows(w))

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BooleanType, DateType, IntegerType, StructField, StructType, TimestampNTZType
 
 from weighline.operators.agreement import agreement_figures, joined_stats, pair_sums, qualifies
 from weighline.operators.round_robin import round_robin
@@ -118,10 +119,29 @@ def tare_candidates_of(rows: DataFrame, scales, mode, n, minutes) -> DataFrame:
 
 
 def tare_samples_from(candidates: DataFrame, n: int) -> DataFrame:
-    """The window samples from the union of all batches' candidates."""
+    """The window samples dealt from a set of candidate readings."""
     return round_robin(candidates, ["window_start"], "scale_id", "weighing_id", n).select(WINDOW_COLUMNS)
 
 
+SAMPLE_SCHEMA = StructType(
+    [
+        StructField("window_start", TimestampNTZType()),
+        StructField("position", IntegerType()),
+        *TARE_BOARD.fields,
+        StructField("window_date", DateType()),
+    ]
+)
+
+
+def _replace_dates(df: DataFrame, path: str) -> None:
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("window_date")
+        .parquet(path)
+    )
+
+
 def tare_sample_stream(
     stream: DataFrame,
     path: str,
@@ -135,34 +155,43 @@ def tare_sample_stream(
 ) -> StreamingQuery:
     """Keep every window's tare sample current, late readings included.
 
-    A window's sample depends only on the ``n`` lowest ids per scale, so each
-    batch keeps just those candidates (at most ``n`` per window and scale,
-    whatever the batch size) under its batch id. The samples are then dealt
-    again from all candidates, which are bounded by windows x scales x n x
-    batches, and rewritten, so a late reading moves into its window.
-    ``on_samples(samples)`` runs after each rewrite.
+    A reading's place in its window only worsens as readings arrive (a new
+    lower id moves it down), so a reading once out of the sample never comes
+    back: the current samples are all the state a window needs. Each batch
+    keeps its candidates (the ``n`` lowest ids per window and scale), deals
+    them together with the current samples of the window dates it touches,
+    and rewrites only those date partitions. Merging the same batch twice
+    gives the same samples, so a replayed batch is harmless. The per-batch
+    work is the batch plus the samples of its dates, however long the
+    history. ``on_samples(samples)`` receives the rewritten dates' samples.
     """
-    candidates_path = f"{path}/candidates"
     samples_path = f"{path}/samples"
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
+    def publish(batch: DataFrame, _batch_id: int) -> None:
         spark = batch.sparkSession
-        _overwrite(tare_candidates_of(batch, scales, mode, n, minutes), _batch_folder(candidates_path, batch_id))
-        samples = tare_samples_from(spark.read.parquet(candidates_path).drop("batch_id"), n)
-        _overwrite(samples, samples_path)
+        candidates = tare_candidates_of(batch, scales, mode, n, minutes).select(WINDOW_COLUMNS[:1] + WINDOW_COLUMNS[2:])
+        dates = [x[0] for x in candidates.select(F.to_date("window_start")).distinct().collect()]
+        if not dates:
+            return
+        current = (
+            read_folder(spark, samples_path, SAMPLE_SCHEMA)
+            .where(F.col("window_date").isin(dates))
+            .select(candidates.columns)
+        )
+        merged = (
+            tare_samples_from(current.unionByName(candidates), n)
+            .withColumn("window_date", F.to_date("window_start"))
+            .checkpoint()
+        )
+        _replace_dates(merged, samples_path)
         if on_samples is not None:
-            on_samples(spark.read.parquet(samples_path))
+            on_samples(merged)
 
     return _start(stream.writeStream.foreachBatch(publish), checkpoint, once)
 
 
 def read_tare_samples(spark: SparkSession, path: str) -> DataFrame:
-    from pyspark.sql.types import IntegerType, StructField, StructType, TimestampNTZType
-
-    schema = StructType(
-        [StructField("window_start", TimestampNTZType()), StructField("position", IntegerType()), *TARE_BOARD.fields]
-    )
-    return read_folder(spark, f"{path}/samples", schema).select(WINDOW_COLUMNS)
+    return read_folder(spark, f"{path}/samples", SAMPLE_SCHEMA).select(WINDOW_COLUMNS)
 
 
 def agreement_parts(rows: DataFrame, scale_a: int, scale_b: int, mode: int) -> DataFrame:
@@ -236,10 +265,11 @@ def tare_board_stream_merge(
 ) -> StreamingQuery:
     """Publish the current samples' readings that were not on the board when the job started.
 
-    The board's ids are saved once at the first start; the job's own rows are
-    rewritten after every batch from the current samples, so a reading a late
-    one pushed out of its window is taken off again, while the earlier board
-    rows are never touched.
+    The board's ids are saved once at the first start. After every batch the
+    job's own rows of the rewritten window dates are replaced by those dates'
+    current samples, each flagged with whether the board already had it, so a
+    reading a late one pushed out of its window is taken off again while the
+    earlier board rows are never touched.
     """
     spark = board.sparkSession
     before = f"{path}/board_ids"
@@ -247,14 +277,16 @@ def tare_board_stream_merge(
         board.select("weighing_id").where(F.col("weighing_id").isNotNull()).distinct().write.mode("overwrite").parquet(
             before
         )
-    added_path = f"{path}/added"
+    published_path = f"{path}/published"
 
-    def publish_added(samples: DataFrame) -> None:
-        ids = spark.read.parquet(before)
-        rows = samples.select(TARE_BOARD.fieldNames()).join(ids, "weighing_id", "left_anti")
-        _overwrite(rows.select(TARE_BOARD.fieldNames()), added_path)
+    def publish(samples: DataFrame) -> None:
+        ids = spark.read.parquet(before).withColumn("on_board", F.lit(True))
+        rows = samples.join(ids, "weighing_id", "left").select(
+            *TARE_BOARD.fieldNames(), F.coalesce("on_board", F.lit(False)).alias("on_board"), "window_date"
+        )
+        _replace_dates(rows, published_path)
 
-    return tare_sample_stream(stream, f"{path}/tare", checkpoint, on_samples=publish_added, once=once, **sample_options)
+    return tare_sample_stream(stream, f"{path}/tare", checkpoint, on_samples=publish, once=once, **sample_options)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -262,9 +294,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)
 
 
+PUBLISHED_SCHEMA = StructType(
+    [*TARE_BOARD.fields, StructField("on_board", BooleanType()), StructField("window_date", DateType())]
+)
+
+
 def read_board(board: DataFrame, path: str) -> DataFrame:
     """The board as published: the rows it had before the job, then the job's rows."""
-    added = read_folder(board.sparkSession, f"{path}/added", TARE_BOARD)
+    published = read_folder(board.sparkSession, f"{path}/published", PUBLISHED_SCHEMA)
+    added = published.where(~F.col("on_board")).select(TARE_BOARD.fieldNames())
     return board.select(TARE_BOARD.fieldNames()).unionByName(added)
 
 
