@@ -160,8 +160,9 @@ def tare_sample_stream(
     back: the current samples are all the state a window needs. Each batch
     keeps its candidates (the ``n`` lowest ids per window and scale), deals
     them together with the current samples of the window dates it touches,
-    and rewrites only those date partitions. Merging the same batch twice
-    gives the same samples, so a replayed batch is harmless. The per-batch
+    and rewrites only those date partitions. A reading is kept once by its
+    id, so merging the same batch twice gives the same samples and a
+    replayed batch is harmless. The per-batch
     work is the batch plus the samples of its dates, however long the
     history. ``on_samples(samples)`` receives the rewritten dates' samples.
     """
@@ -179,7 +180,7 @@ def tare_sample_stream(
             .select(candidates.columns)
         )
         merged = (
-            tare_samples_from(current.unionByName(candidates), n)
+            tare_samples_from(current.unionByName(candidates).dropDuplicates(["weighing_id"]), n)
             .withColumn("window_date", F.to_date("window_start"))
             .checkpoint()
         )
