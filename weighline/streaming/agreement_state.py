@@ -1,0 +1,101 @@
+"""Per-element state for the streaming check-scale agreement.
+
+Each element keeps, in Spark's state store, its side-B totals over all dates,
+its side-A totals per date and the dates it was seen on either scale. When a
+batch brings readings of an element, the element's contribution to each
+affected date (pairs, summed differences, pairs with both weights) is
+recomputed and the change against the previous contribution is emitted as a
+signed delta, together with +1 elements for dates it is seen on for the
+first time. A date's figures are the sums of its deltas.
+
+Weights are handled in grams as Python integers, so sums are exact whatever
+their size. The state of one element is bounded by the number of dates it
+appears on, so the untagged element 0 stays small too.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+from decimal import Decimal
+
+import pandas as pd
+from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType
+
+DELTA_SCHEMA = StructType(
+    [
+        StructField("report_date", DateType()),
+        StructField("pairs", DecimalType(38, 0)),
+        StructField("diff_sum_milli", DecimalType(38, 0)),
+        StructField("weighed_pairs", DecimalType(38, 0)),
+        StructField("elements", LongType()),
+    ]
+)
+STATE_SCHEMA = StructType([StructField("blob", StringType())])
+
+
+def _milli(value) -> int | None:
+    if value is None or (isinstance(value, float) and pd.isna(value)):
+        return None
+    return int(Decimal(value) * 1000)
+
+
+def _add(totals, weight: int | None, in_mode: bool) -> list:
+    n, c, s, m = totals
+    n += 1
+    if weight is not None:
+        c += 1
+        s += weight
+        if in_mode:
+            m = weight if m is None else max(m, weight)
+    return [n, c, s, m]
+
+
+def _contribution(a, b, tolerance_milli: int) -> tuple[int, int, int]:
+    if a is None or b is None or a[3] is None or b[3] is None or abs(a[3] - b[3]) > tolerance_milli:
+        return 0, 0, 0
+    return a[0] * b[0], a[2] * b[1] - b[2] * a[1], a[1] * b[1]
+
+
+def agreement_deltas(scale_a: int, scale_b: int, mode: int, tolerance) -> callable:
+    """The ``applyInPandasWithState`` function over readings grouped by ``element_id``."""
+    tolerance_milli = int(Decimal(str(tolerance)) * 1000)
+
+    def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        saved = json.loads(state.get[0]) if state.exists else {"b": None, "a": {}, "seen": []}
+        b_old = saved["b"]
+        a_old = {d: v for d, v in saved["a"].items()}
+        b_new = list(b_old) if b_old is not None else None
+        a_new = {d: list(v) for d, v in a_old.items()}
+        seen = set(saved["seen"])
+        first_seen: set[str] = set()
+        touched: set[str] = set()
+        for pdf in batches:
+            for scale, m, weight, ts in zip(pdf["scale_id"], pdf["mode"], pdf["net_weight"], pdf["created_at"]):
+                if ts is None or pd.isna(ts):
+                    continue
+                day = pd.Timestamp(ts).date().isoformat()
+                in_mode = m is not None and not pd.isna(m) and int(m) == mode
+                grams = _milli(weight)
+                if day not in seen:
+                    seen.add(day)
+                    first_seen.add(day)
+                if int(scale) == scale_a:
+                    a_new[day] = _add(a_new.get(day, [0, 0, 0, None]), grams, in_mode)
+                    touched.add(day)
+                elif int(scale) == scale_b:
+                    b_new = _add(b_new or [0, 0, 0, None], grams, in_mode)
+                    touched.update(a_new)
+        rows = []
+        for day in sorted(touched | first_seen):
+            old = _contribution(a_old.get(day), b_old, tolerance_milli)
+            new = _contribution(a_new.get(day), b_new, tolerance_milli)
+            delta = [x - y for x, y in zip(new, old)]
+            count = 1 if day in first_seen else 0
+            if any(delta) or count:
+                rows.append((pd.Timestamp(day).date(), *[Decimal(x) for x in delta], count))
+        state.update((json.dumps({"b": b_new, "a": a_new, "seen": sorted(seen)}),))
+        if rows:
+            yield pd.DataFrame(rows, columns=DELTA_SCHEMA.fieldNames())
+
+    return update

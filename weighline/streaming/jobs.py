@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, DateType, IntegerType, StructField, StructType, TimestampNTZType
 
-from weighline.operators.agreement import agreement_figures, joined_stats, pair_sums, qualifies
+from weighline.operators.agreement import agreement_figures
 from weighline.operators.round_robin import round_robin
 from weighline.plans import reports as r
 from weighline.plans.history import WINDOW_COLUMNS
@@ -195,45 +195,6 @@ def read_tare_samples(spark: SparkSession, path: str) -> DataFrame:
     return read_folder(spark, f"{path}/samples", SAMPLE_SCHEMA).select(WINDOW_COLUMNS)
 
 
-def agreement_parts(rows: DataFrame, scale_a: int, scale_b: int, mode: int) -> DataFrame:
-    """A batch's per (side, date, element) reading counts, weight counts, sums and mode maxima.
-
-    They add up across batches: counts and sums by addition, maxima by max.
-    """
-    side = F.when(F.col("scale_id") == scale_a, F.lit("a")).when(F.col("scale_id") == scale_b, F.lit("b"))
-    return (
-        rows.where(F.col("element_id").isNotNull() & F.col("created_at").isNotNull())
-        .withColumn("side", side)
-        .where(F.col("side").isNotNull())
-        .groupBy("side", F.to_date("created_at").alias("report_date"), "element_id")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count("net_weight").alias("c"),
-            F.sum("net_weight").alias("s"),
-            F.max(F.when(F.col("mode") == F.lit(mode), F.col("net_weight"))).alias("m"),
-        )
-    )
-
-
-def _merge(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return parts.groupBy(*keys).agg(
-        F.sum("n").alias("n"), F.sum("c").alias("c"), F.sum("s").alias("s"), F.max("m").alias("m")
-    )
-
-
-def agreement_from_parts(parts: DataFrame, tolerance) -> DataFrame:
-    """Every date's agreement row from the parts of all batches (side B over all dates)."""
-    a = _merge(parts.where(F.col("side") == "a"), ["report_date", "element_id"])
-    b = _merge(parts.where(F.col("side") == "b"), ["element_id"])
-    pairs = joined_stats(a, b).where(qualifies(tolerance))
-    counts = (
-        parts.select("report_date", "element_id")
-        .groupBy("report_date")
-        .agg(F.count_distinct("element_id").alias("element_count"))
-    )
-    return agreement_figures(pair_sums(pairs, ["report_date"]), counts, ["report_date"])
-
-
 def scale_agreement_stream(
     stream: DataFrame,
     path: str,
@@ -244,17 +205,61 @@ def scale_agreement_stream(
     tolerance=r.TOLERANCE_KG,
     once: bool = True,
 ) -> StreamingQuery:
-    """Keep every date's agreement row current as readings arrive, partners days later included."""
-    parts_path = f"{path}/parts"
+    """Keep every date's agreement row current as readings arrive, partners days later included.
+
+    Per-element state (:mod:`weighline.streaming.agreement_state`) turns each
+    batch into per-date deltas; each batch's deltas, summed per date, are
+    written under the batch id (a replayed batch overwrites its own), and the
+    agreement table is rebuilt from the per-date sums, one row per date.
+    """
+    from pyspark import cloudpickle
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    from weighline.streaming import agreement_state
+    from weighline.streaming.agreement_state import DELTA_SCHEMA, STATE_SCHEMA, agreement_deltas
+
+    # Ship the state function with its module's code, so executors need not
+    # have this package installed.
+    cloudpickle.register_pickle_by_value(agreement_state)
+
+    deltas_path = f"{path}/deltas"
     result_path = f"{path}/agreement"
+    readings = stream.where(
+        F.col("element_id").isNotNull()
+        & F.col("created_at").isNotNull()
+        & F.col("scale_id").isin(scale_a, scale_b)
+    ).select("element_id", "scale_id", "mode", "net_weight", "created_at")
+    deltas = readings.groupBy("element_id").applyInPandasWithState(
+        agreement_deltas(scale_a, scale_b, mode, tolerance),
+        DELTA_SCHEMA,
+        STATE_SCHEMA,
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        _overwrite(agreement_parts(batch, scale_a, scale_b, mode), _batch_folder(parts_path, batch_id))
-        parts = spark.read.parquet(parts_path).drop("batch_id")
-        _overwrite(agreement_from_parts(parts, tolerance), result_path)
+        _overwrite(_daily_sums(batch), _batch_folder(deltas_path, batch_id))
+        totals = _daily_sums(read_folder(spark, deltas_path, DELTA_SCHEMA))
+        _overwrite(agreement_from_totals(totals), result_path)
 
-    return _start(stream.writeStream.foreachBatch(publish), checkpoint, once)
+    return _start(deltas.writeStream.outputMode("append").foreachBatch(publish), checkpoint, once)
+
+
+def _daily_sums(deltas: DataFrame) -> DataFrame:
+    return deltas.groupBy("report_date").agg(
+        F.sum("pairs").alias("pairs"),
+        F.sum("diff_sum_milli").alias("diff_sum_milli"),
+        F.sum("weighed_pairs").alias("weighed_pairs"),
+        F.sum("elements").alias("elements"),
+    )
+
+
+def agreement_from_totals(totals: DataFrame) -> DataFrame:
+    """Agreement rows from per-date totals; a date without pairs of a qualifying element has none."""
+    sums = totals.where(F.col("pairs") > 0)
+    counts = totals.select("report_date", F.col("elements").alias("element_count"))
+    return agreement_figures(sums.drop("elements"), counts, ["report_date"])
 
 
 def read_agreement(spark: SparkSession, path: str) -> DataFrame:
