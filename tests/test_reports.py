@@ -87,3 +87,22 @@ def test_lookback_bounds_side_b(spark):
     assert r.scale_agreement(w, AS_OF, b_lookback_days=1).collect() == r.scale_agreement(w, AS_OF).collect()
     early = r.scale_agreement(w.where("weighing_id <> 15"), AS_OF, b_lookback_days=0)
     assert early.first().pair_count == 9
+
+
+def test_duplicate_readings(spark):
+    from weighline.plans.quality import duplicate_readings
+
+    # Invented readings: a repeat 1.5 s later, one 2.5 s later, one across a bucket
+    # edge, a later reading with a lower id, and a different weight.
+    rows = """weighing_id,element_id,scale_id,mode,net_weight,tare,created_at
+1,5,48,3,80.000,1.000,2021-04-14 09:00:00.500
+2,5,48,3,80.000,1.000,2021-04-14 09:00:02.000
+3,5,48,3,80.000,1.000,2021-04-14 09:00:04.500
+4,6,48,3,70.000,1.000,2021-04-14 09:00:01.900
+5,6,48,3,70.000,1.000,2021-04-14 09:00:02.100
+7,7,49,3,60.000,1.000,2021-04-14 09:00:03.000
+6,7,49,3,60.000,1.000,2021-04-14 09:00:03.500
+8,5,48,3,80.001,1.000,2021-04-14 09:00:02.100
+"""
+    out = {(x.weighing_id, x.repeats_id, x.delay_us) for x in duplicate_readings(weighings(spark, rows)).collect()}
+    assert out == {(2, 1, 1_500_000), (5, 4, 200_000)}

@@ -18,6 +18,7 @@ from weighline.functions.time import date_lit, instant, report_day
 from weighline.plans import history as h
 from weighline.plans import reports as r
 from weighline.schemas import MISSING_CODE_DAILY, MODE_SHARE, SCALE_AGREEMENT, TARE_BOARD
+from weighline.session import ensure_checkpoint_dir
 from weighline.sources.sinks import append, read_folder, replace_day
 from weighline.sources.tables import read_parquet
 
@@ -131,6 +132,7 @@ def tare_board_backfill(weighings: DataFrame, first, last, board_path: str, n: i
     the board it is adding to; a rerun finds them on the board and adds nothing.
     """
     spark = weighings.sparkSession
+    ensure_checkpoint_dir(spark)
     board = read_parquet(spark, board_path, "tare_board")
     samples = h.tare_sample_windows(weighings, n=n, first=instant(first), last=instant(last))
     new = (
@@ -145,6 +147,7 @@ def tare_board_backfill(weighings: DataFrame, first, last, board_path: str, n: i
 
 def tare_board_dedupe(board_path: str, spark: SparkSession) -> DataFrame:
     """Rewrite the board with each distinct row once (NULLs equal to each other)."""
+    ensure_checkpoint_dir(spark)
     distinct = read_parquet(spark, board_path, "tare_board").distinct().checkpoint()
     distinct.write.mode("overwrite").parquet(board_path)
     return read_parquet(spark, board_path, "tare_board")

@@ -335,3 +335,9 @@ def check_scale_outliers(spark: SparkSession, folder: str, as_of=None) -> DataFr
 
 def tare_drift_daily(spark: SparkSession, folder: str) -> DataFrame:
     return r.tare_drift_daily(t.weighings(spark, folder))
+
+
+def duplicate_readings(spark: SparkSession, folder: str) -> DataFrame:
+    from weighline.plans.quality import duplicate_readings as repeats
+
+    return repeats(t.weighings(spark, folder))

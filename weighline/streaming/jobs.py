@@ -20,6 +20,7 @@ from weighline.operators.round_robin import round_robin
 from weighline.plans import reports as r
 from weighline.plans.history import WINDOW_COLUMNS
 from weighline.schemas import MISSING_CODE_DAILY, MODE_SHARE, SCALE_AGREEMENT, TARE_BOARD
+from weighline.session import ensure_checkpoint_dir
 from weighline.sources.sinks import read_folder
 
 
@@ -167,6 +168,7 @@ def tare_sample_stream(
     history. ``on_samples(samples)`` receives the rewritten dates' samples.
     """
     samples_path = f"{path}/samples"
+    ensure_checkpoint_dir(stream.sparkSession)
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
         spark = batch.sparkSession
