@@ -14,10 +14,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weighline.functions.time import instant, report_day
+from weighline.functions.time import in_days, instant, report_day
 from weighline.plans import history as h
+from weighline.plans import jobs, quality
 from weighline.plans import reports as r
 from weighline.plans.clock import daily_runs, history_clock, history_span
+from weighline.session import fresh_dir
+from weighline.sources import landing, quarantine
 from weighline.sources import tables as t
 
 
@@ -102,8 +105,6 @@ def exports_for_days(spark: SparkSession, folder: str, first_day=None, last_day=
     lo, hi = history_span(e)
     first = first_day if first_day is not None else (lo or dt.datetime.now()).date()
     last = last_day if last_day is not None else (hi or dt.datetime.now()).date()
-    from weighline.functions.time import in_days
-
     return in_days(e, first, last).withColumn("created_date", F.to_date("created_at"))
 
 
@@ -176,42 +177,30 @@ def report_completeness(spark: SparkSession, folder: str, as_of=None) -> DataFra
 
 
 def _out(spark: SparkSession, name: str) -> str:
-    from weighline.session import fresh_dir
-
     return fresh_dir(spark, name)
 
 
 def cbs_diff_job(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
-    from weighline.plans import jobs
-
     w = t.weighings(spark, folder)
     base = _out(spark, "cbs_diff_job")
     return jobs.cbs_diff_job(w, _clock(w, as_of), f"{base}/cbs_diff", f"{base}/motion_scales")
 
 
 def cbs_motion_publish(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
-    from weighline.plans import jobs
-
     w = t.weighings(spark, folder)
     return jobs.cbs_motion_publish(w, _clock(w, as_of), f"{_out(spark, 'cbs_motion_publish')}/motion_scales")
 
 
 def matrix_code_job(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
-    from weighline.plans import jobs
-
     e = t.carcass_exports(spark, folder)
     return jobs.matrix_code_job(t.live_matrix_counts(spark, folder), e, _clock(e, as_of))
 
 
 def land_weighings(spark: SparkSession, folder: str) -> DataFrame:
-    from weighline.sources import landing
-
     return landing.land_weighings(t.weighings(spark, folder), _out(spark, "land_weighings"))
 
 
 def land_carcass_exports(spark: SparkSession, folder: str) -> DataFrame:
-    from weighline.sources import landing
-
     return landing.land_carcass_exports(
         spark, t.table_path(folder, "carcass_exports"), _out(spark, "land_carcass_exports")
     )
@@ -219,8 +208,6 @@ def land_carcass_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 def weighings_incremental_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Brings ``target`` (a fresh, empty table unless given) up to date; a second pass must add nothing."""
-    from weighline.sources import landing
-
     path = target or _out(spark, "weighings_incremental_load")
     source = t.weighings(spark, folder)
     landing.weighings_incremental_load(source, path)
@@ -228,8 +215,6 @@ def weighings_incremental_load(spark: SparkSession, folder: str, target: str | N
 
 
 def carcass_exports_incremental_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    from weighline.sources import landing
-
     path = target or _out(spark, "carcass_exports_incremental_load")
     source = t.table_path(folder, "carcass_exports")
     landing.carcass_exports_incremental_load(spark, source, path)
@@ -238,8 +223,6 @@ def carcass_exports_incremental_load(spark: SparkSession, folder: str, target: s
 
 def snapshot_live_matrix_counts(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Snapshots the live view as of the export history's clock, twice: the rerun replaces the first."""
-    from weighline.plans import jobs
-
     clock = _clock(t.carcass_exports(spark, folder), as_of)
     path = _out(spark, "snapshot_live_matrix_counts")
     live = t.live_matrix_counts(spark, folder)
@@ -248,15 +231,11 @@ def snapshot_live_matrix_counts(spark: SparkSession, folder: str, as_of=None) ->
 
 
 def weighings_quarantine(spark: SparkSession, folder: str, max_weight=1000) -> DataFrame:
-    from weighline.sources import quarantine
-
     base = _out(spark, "weighings_quarantine")
     return quarantine.weighings_quarantine(t.weighings(spark, folder), f"{base}/clean", f"{base}/quarantine", max_weight)
 
 
 def carcass_exports_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    from weighline.sources import quarantine
-
     base = _out(spark, "carcass_exports_quarantine")
     return quarantine.carcass_exports_quarantine(t.carcass_exports(spark, folder), f"{base}/clean", f"{base}/quarantine")
 
@@ -268,40 +247,30 @@ def _rerun_sequence(clock: dt.datetime) -> list[dt.datetime]:
 
 
 def publish_scale_agreement_by_day(spark: SparkSession, folder: str, runs=None) -> DataFrame:
-    from weighline.plans import jobs
-
     w = t.weighings(spark, folder)
     runs = runs if runs is not None else _rerun_sequence(history_clock(w))
     return jobs.publish_scale_agreement_by_day(w, runs, _out(spark, "publish_scale_agreement_by_day"))
 
 
 def publish_mode_share_by_day(spark: SparkSession, folder: str, runs=None) -> DataFrame:
-    from weighline.plans import jobs
-
     w = t.weighings(spark, folder)
     runs = runs if runs is not None else _rerun_sequence(history_clock(w))
     return jobs.publish_mode_share_by_day(w, runs, _out(spark, "publish_mode_share_by_day"))
 
 
 def publish_missing_code_history_by_day(spark: SparkSession, folder: str, runs=None) -> DataFrame:
-    from weighline.plans import jobs
-
     e = t.carcass_exports(spark, folder)
     runs = runs if runs is not None else _rerun_sequence(history_clock(e))
     return jobs.publish_missing_code_history_by_day(e, runs, _out(spark, "publish_missing_code_history_by_day"))
 
 
 def tarra_job(spark: SparkSession, folder: str, board_path: str, as_of=None) -> DataFrame:
-    from weighline.plans import jobs
-
     w = t.weighings(spark, folder)
     return jobs.tarra_job(w, _clock(w, as_of), board_path)
 
 
 def tare_board_merge(spark: SparkSession, folder: str, board_path: str, as_of=None) -> DataFrame:
     """Merges the current sample twice: the second run must add nothing."""
-    from weighline.plans import jobs
-
     w = t.weighings(spark, folder)
     clock = _clock(w, as_of)
     jobs.tare_board_merge(w, clock, board_path)
@@ -309,15 +278,11 @@ def tare_board_merge(spark: SparkSession, folder: str, board_path: str, as_of=No
 
 
 def tare_board_dedupe(spark: SparkSession, board_path: str) -> DataFrame:
-    from weighline.plans import jobs
-
     return jobs.tare_board_dedupe(board_path, spark)
 
 
 def tare_board_backfill(spark: SparkSession, folder: str, board_path: str, first=None, last=None) -> DataFrame:
     """Backfills every half hour of the history (unless given a period), twice: the rerun adds nothing."""
-    from weighline.plans import jobs
-
     w = t.weighings(spark, folder)
     if first is None or last is None:
         lo, hi = history_span(w)
@@ -338,6 +303,4 @@ def tare_drift_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_readings(spark: SparkSession, folder: str) -> DataFrame:
-    from weighline.plans.quality import duplicate_readings as repeats
-
-    return repeats(t.weighings(spark, folder))
+    return quality.duplicate_readings(t.weighings(spark, folder))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from weighline.sources.jdbc import append_jdbc
+from weighline.sources.paths import exists
 
 
 @dataclass(frozen=True)
@@ -29,9 +30,7 @@ def append(df: DataFrame, target) -> None:
 
 def read_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet table folder; an empty table when nothing was written yet."""
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+    if not exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 

@@ -21,6 +21,7 @@ from weighline.plans import reports as r
 from weighline.plans.history import WINDOW_COLUMNS
 from weighline.schemas import MISSING_CODE_DAILY, MODE_SHARE, SCALE_AGREEMENT, TARE_BOARD
 from weighline.session import ensure_checkpoint_dir
+from weighline.sources.paths import exists
 from weighline.sources.sinks import read_folder
 
 
@@ -281,7 +282,7 @@ def tare_board_stream_merge(
     """
     spark = board.sparkSession
     before = f"{path}/board_ids"
-    if not _exists(spark, f"{before}/_SUCCESS"):
+    if not exists(spark, f"{before}/_SUCCESS"):
         board.select("weighing_id").where(F.col("weighing_id").isNotNull()).distinct().write.mode("overwrite").parquet(
             before
         )
@@ -297,11 +298,6 @@ def tare_board_stream_merge(
     return tare_sample_stream(stream, f"{path}/tare", checkpoint, on_samples=publish, once=once, **sample_options)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)
-
-
 PUBLISHED_SCHEMA = StructType(
     [*TARE_BOARD.fields, StructField("on_board", BooleanType()), StructField("window_date", DateType())]
 )

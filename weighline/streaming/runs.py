@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from weighline.session import fresh_dir
-from weighline.sources.tables import table_path, tare_board
+from weighline.sources.paths import is_dir
+from weighline.sources.tables import read_parquet, table_path, tare_board
 from weighline.streaming import jobs
 from weighline.streaming.sources import table_stream
 
@@ -18,16 +19,11 @@ from weighline.streaming.sources import table_stream
 def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table's files: a folder ``<name>.parquet`` of parts, or one file of that name among others."""
     path = table_path(folder, name)
-    if _is_dir(spark, path):
+    if is_dir(spark, path):
         return table_stream(spark, path, name)
     return table_stream(spark, folder, name, file_glob=f"{name}.parquet")
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isDirectory()
-
 
 def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
     base = fresh_dir(spark, name)
@@ -72,8 +68,6 @@ def scale_agreement_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def tare_board_stream_merge(spark: SparkSession, folder: str, board_path: str | None = None) -> DataFrame:
     """Publishes samples next to the board at ``board_path`` (the folder's board unless given)."""
-    from weighline.sources.tables import read_parquet
-
     board = read_parquet(spark, board_path, "tare_board") if board_path else tare_board(spark, folder)
     out, ck = _folders(spark, "tare_board_stream_merge")
     jobs.tare_board_stream_merge(_stream(spark, folder, "weighings"), board, out, ck).awaitTermination()
