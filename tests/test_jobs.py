@@ -201,3 +201,30 @@ def test_jdbc_query_source(spark):
     append_jdbc(w, url, "HIST", props)
     back = read_jdbc_query(spark, url, 'SELECT * FROM HIST WHERE "scale_id" = 48', WEIGHINGS, props)
     assert bag(back) == bag(w.where(F.col("scale_id") == 48))
+
+
+def test_jobs_between_databases(spark):
+    from weighline.plans import databases
+    from weighline.sources.sinks import JdbcTable
+
+    driver = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    history_url = "jdbc:derby:memory:history;create=true"
+    live_url = "jdbc:derby:memory:live;create=true"
+    dash_url = "jdbc:derby:memory:dashboards;create=true"
+    append_jdbc(weighings(spark), history_url, "WEIGHT_HISTORY", driver)
+    append_jdbc(exports(spark), history_url, "EXPORT_HISTORY", driver)
+    append_jdbc(live(spark), live_url, "LIVE_CODES", driver)
+
+    history = databases.Source(history_url, "WEIGHT_HISTORY", driver, "weighing_id", 1, 22, 3)
+    out = databases.cbs_diff_job(
+        spark, history, AS_OF, JdbcTable(dash_url, "CBS_DIFF", driver), JdbcTable(dash_url, "MOTION", driver)
+    )
+    assert out.count() == 1
+    stored = read_jdbc_table(spark, dash_url, "CBS_DIFF", properties=driver)
+    assert [tuple(x) for x in stored.collect()] == [tuple(x) for x in out.collect()]
+    assert read_jdbc_table(spark, dash_url, "MOTION", properties=driver).count() == 6
+
+    line = databases.matrix_code_job(
+        spark, databases.Source(live_url, "LIVE_CODES", driver), databases.Source(history_url, "EXPORT_HISTORY", driver), AS_OF
+    ).first()
+    assert line.report_line == "12 | 6 | 4 | 66 | 2021-04-14"
