@@ -112,3 +112,9 @@ def test_report_completeness_counts(spark, odd, data_dir):
 def test_empty_day_gives_no_agreement_row(spark):
     w = weighings(spark)
     assert h.scale_agreement_backfill(w, d("2021-04-10"), d("2021-04-12"), AS_OF).count() == 0
+
+
+def test_replay_without_runs_is_empty(spark):
+    out = h.scale_agreement_replay(weighings(spark), [])
+    assert out.count() == 0
+    assert out.columns[:2] == ["run_at", "report_date"]

@@ -28,6 +28,7 @@ from weighline.operators.agreement import (
 from weighline.operators.completeness import null_profile
 from weighline.operators.round_robin import round_robin
 from weighline.plans import reports as r
+from weighline.schemas import SCALE_AGREEMENT_RUN
 
 # A replay takes its run instants as a list; its size is checked before the
 # list is shipped to the executors inside the plan.
@@ -56,10 +57,10 @@ def scale_agreement_backfill(
     element); a day without a qualifying element has no row.
     """
     days = in_days(weighings, first_day, last_day)
-    a = element_stats(r._scale(_dated(days), scale_a), ["report_date"], mode)
-    b = element_stats(r._scale(at_or_before(weighings, as_of), scale_b), mode=mode)
+    a = element_stats(r.on_scale(_dated(days), scale_a), ["report_date"], mode)
+    b = element_stats(r.on_scale(at_or_before(weighings, as_of), scale_b), mode=mode)
     pairs = joined_stats(a, b).where(qualifies(tolerance))
-    counts = distinct_elements(_dated(r._scales(days, [scale_a, scale_b])), ["report_date"])
+    counts = distinct_elements(_dated(r.on_scales(days, [scale_a, scale_b])), ["report_date"])
     return agreement_figures(pair_sums(pairs, ["report_date"]), counts, ["report_date"])
 
 
@@ -72,10 +73,10 @@ def all_days_agreement(
 ) -> DataFrame:
     """The agreement row of every date of a scale-A reading, side B the whole table."""
     rows = weighings.where(F.col("created_at").isNotNull())
-    a = element_stats(r._scale(_dated(rows), scale_a), ["report_date"], mode)
-    b = element_stats(r._scale(rows, scale_b), mode=mode)
+    a = element_stats(r.on_scale(_dated(rows), scale_a), ["report_date"], mode)
+    b = element_stats(r.on_scale(rows, scale_b), mode=mode)
     pairs = joined_stats(a, b).where(qualifies(tolerance))
-    counts = distinct_elements(_dated(r._scales(rows, [scale_a, scale_b])), ["report_date"])
+    counts = distinct_elements(_dated(r.on_scales(rows, [scale_a, scale_b])), ["report_date"])
     return agreement_figures(pair_sums(pairs, ["report_date"]), counts, ["report_date"])
 
 
@@ -83,7 +84,7 @@ def mode_share_backfill(
     weighings: DataFrame, first_day, last_day, scales: Sequence[int] = r.REPORTED_SCALES
 ) -> DataFrame:
     """The mode-share rows of every day in ``[first_day, last_day]``."""
-    rows = _dated(r._scales(in_days(weighings, first_day, last_day), scales))
+    rows = _dated(r.on_scales(in_days(weighings, first_day, last_day), scales))
     return mode_share_rows(rows)
 
 
@@ -190,7 +191,7 @@ def scale_agreement_replay(
     spark = weighings.sparkSession
     instants, run_df = _runs(spark, runs)
     if not instants:
-        return spark.createDataFrame([], r.SCALE_AGREEMENT_RUN)
+        return spark.createDataFrame([], SCALE_AGREEMENT_RUN)
     run_df = run_df.withColumn("report_date", F.date_sub(F.to_date("run_at"), 1))
     first = min(instants).date() - dt.timedelta(days=1)
     last = max(instants).date() - dt.timedelta(days=1)
@@ -198,12 +199,12 @@ def scale_agreement_replay(
     days = _dated(in_days(weighings, first, last)).join(
         run_df.select("report_date").distinct(), "report_date", "left_semi"
     )
-    a_day = element_stats(r._scale(days, scale_a), ["report_date"], mode)
+    a_day = element_stats(r.on_scale(days, scale_a), ["report_date"], mode)
     a = a_day.join(run_df, "report_date")
-    counts = distinct_elements(r._scales(days, [scale_a, scale_b]), ["report_date"]).join(run_df, "report_date")
+    counts = distinct_elements(r.on_scales(days, [scale_a, scale_b]), ["report_date"]).join(run_df, "report_date")
 
     run_times = F.array(*[F.lit(x.isoformat(" ")).cast("timestamp_ntz") for x in instants])
-    b_rows = r._scale(at_or_before(weighings, max(instants)), scale_b).withColumn(
+    b_rows = r.on_scale(at_or_before(weighings, max(instants)), scale_b).withColumn(
         "run_index", (F.size(F.filter(run_times, lambda x: x < F.col("created_at"))) + 1).cast("int")
     )
     b_parts = element_stats(b_rows, ["run_index"], mode)
@@ -270,7 +271,7 @@ def scale_agreement_tolerance_sweep(
         .withColumn("report_date", date_lit(day))
     )
     counts = distinct_elements(
-        r._scales(on_day(weighings, day), [scale_a, scale_b]).withColumn("report_date", date_lit(day)),
+        r.on_scales(on_day(weighings, day), [scale_a, scale_b]).withColumn("report_date", date_lit(day)),
         ["report_date"],
     )
     figures = agreement_figures(sums, counts, ["report_date"], extra=["tolerance"])
@@ -296,9 +297,9 @@ def scale_pair_agreement_matrix(
     """
     scales = list(scales)
     day = report_day(as_of)
-    day_rows = r._scales(on_day(weighings, day), scales)
+    day_rows = r.on_scales(on_day(weighings, day), scales)
     a = element_stats(day_rows, ["scale_id"], mode).withColumnRenamed("scale_id", "scale_a")
-    b = element_stats(r._scales(at_or_before(weighings, as_of), scales), ["scale_id"], mode).withColumnRenamed(
+    b = element_stats(r.on_scales(at_or_before(weighings, as_of), scales), ["scale_id"], mode).withColumnRenamed(
         "scale_id", "scale_b"
     )
     pairs = (

@@ -34,11 +34,7 @@ from weighline.operators.agreement import (
 )
 from weighline.operators.round_robin import round_robin
 from weighline.operators.shares import share_of_partition
-from weighline.schemas import SCALE_AGREEMENT, WEIGHINGS
-
-SCALE_AGREEMENT_RUN = "run_at timestamp_ntz, " + ", ".join(
-    f"{f.name} {f.dataType.simpleString()}" for f in SCALE_AGREEMENT.fields
-)
+from weighline.schemas import WEIGHINGS
 
 # The check scales CBS1 and CBS2, and the scales on the mode and tare dashboards.
 CHECK_SCALE_A = 48
@@ -51,11 +47,13 @@ TARE_SAMPLE_SIZE = 5
 MISSING_LIVE_CODE = 0
 
 
-def _scale(df: DataFrame, scale: int) -> DataFrame:
+def on_scale(df: DataFrame, scale: int) -> DataFrame:
+    """Readings of one scale."""
     return df.where(F.col("scale_id") == F.lit(scale))
 
 
-def _scales(df: DataFrame, scales: Sequence[int]) -> DataFrame:
+def on_scales(df: DataFrame, scales: Sequence[int]) -> DataFrame:
+    """Readings of the listed scales (a NULL scale is in no list)."""
     return df.where(F.col("scale_id").isin(list(scales)))
 
 
@@ -76,11 +74,11 @@ def agreement_sides(
     change the figures, so it is off unless asked for.
     """
     day = report_day(as_of)
-    a = element_stats(_scale(on_day(weighings, day), scale_a), mode=mode)
+    a = element_stats(on_scale(on_day(weighings, day), scale_a), mode=mode)
     b_rows = at_or_before(weighings, as_of)
     if b_lookback_days is not None:
         b_rows = in_days(b_rows, day - dt.timedelta(days=b_lookback_days), instant(as_of).date())
-    b = element_stats(_scale(b_rows, scale_b), mode=mode)
+    b = element_stats(on_scale(b_rows, scale_b), mode=mode)
     return a, b
 
 
@@ -105,7 +103,7 @@ def scale_agreement(
     a, b = agreement_sides(weighings, as_of, scale_a, scale_b, mode, b_lookback_days)
     pairs = joined_stats(a, b).where(qualifies(tolerance)).withColumn("report_date", date_lit(day))
     counts = distinct_elements(
-        _scales(on_day(weighings, day), [scale_a, scale_b]).withColumn("report_date", date_lit(day)),
+        on_scales(on_day(weighings, day), [scale_a, scale_b]).withColumn("report_date", date_lit(day)),
         ["report_date"],
     )
     return agreement_figures(pair_sums(pairs, ["report_date"]), counts, ["report_date"])
@@ -171,7 +169,7 @@ def mode_share(weighings: DataFrame, as_of, scales: Sequence[int] = REPORTED_SCA
     with NULL first.
     """
     day = report_day(as_of)
-    shares = mode_counts(_scales(on_day(weighings, day), scales))
+    shares = mode_counts(on_scales(on_day(weighings, day), scales))
     return shares.select(
         date_lit(day).alias("report_date"),
         "reading_count",
@@ -185,7 +183,7 @@ def tare_candidates(
     weighings: DataFrame, scales: Sequence[int] = REPORTED_SCALES, mode: int = AUTOMATIC_MODE
 ) -> DataFrame:
     """Readings that may enter a tare sample: automatic mode on a reported scale."""
-    return _scales(weighings, scales).where(F.col("mode") == F.lit(mode))
+    return on_scales(weighings, scales).where(F.col("mode") == F.lit(mode))
 
 
 def tare_sample(
@@ -280,7 +278,7 @@ def daily_element_counts(
     weighings: DataFrame, scales: Sequence[int] = (CHECK_SCALE_A, CHECK_SCALE_B)
 ) -> DataFrame:
     """Exact distinct elements seen on ``scales`` per calendar date, over the whole history."""
-    rows = _scales(weighings, scales).where(F.col("created_at").isNotNull())
+    rows = on_scales(weighings, scales).where(F.col("created_at").isNotNull())
     return distinct_elements(rows.withColumn("report_date", F.to_date("created_at")), ["report_date"])
 
 
@@ -296,7 +294,7 @@ def daily_element_counts_approx(
     standard error keeps estimates well inside 5% of the exact count.
     """
     rows = (
-        _scales(weighings, scales)
+        on_scales(weighings, scales)
         .where(F.col("created_at").isNotNull() & F.col("element_id").isNotNull())
         .withColumn("report_date", F.to_date("created_at"))
     )

@@ -67,6 +67,8 @@ SCALE_AGREEMENT = StructType(
     ]
 )
 
+SCALE_AGREEMENT_RUN = StructType([StructField("run_at", TimestampNTZType()), *SCALE_AGREEMENT.fields])
+
 MODE_SHARE = StructType(
     [
         StructField("report_date", DateType()),
