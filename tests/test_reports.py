@@ -106,3 +106,15 @@ def test_duplicate_readings(spark):
 """
     out = {(x.weighing_id, x.repeats_id, x.delay_us) for x in duplicate_readings(weighings(spark, rows)).collect()}
     assert out == {(2, 1, 1_500_000), (5, 4, 200_000)}
+
+
+def test_duplicate_readings_do_not_depend_on_the_bucket_width(spark, data_dir):
+    import os
+
+    from weighline.plans.quality import duplicate_readings
+    from weighline.sources.tables import weighings as read_weighings
+
+    w = read_weighings(spark, os.path.join(data_dir, "odd"))
+    wide = {tuple(x) for x in duplicate_readings(w).collect()}
+    assert wide == {tuple(x) for x in duplicate_readings(w, bucket_seconds=2).collect()}
+    assert wide == {tuple(x) for x in duplicate_readings(w, bucket_seconds=7).collect()}

@@ -8,24 +8,33 @@ from pyspark.sql import functions as F
 REPEAT_KEY = ["element_id", "scale_id", "mode", "net_weight"]
 
 
-def duplicate_readings(weighings: DataFrame, seconds: int = 2) -> DataFrame:
+def duplicate_readings(weighings: DataFrame, seconds: int = 2, bucket_seconds: int = 60) -> DataFrame:
     """Readings stored twice: the previous reading of the same element, scale, mode and weight
     has a lower id and was taken at most ``seconds`` earlier.
 
-    One row per repeat, with the id of the reading it repeats and the delay.
-    Rows are bucketed by ``seconds``-wide windows and each row is also copied
-    into the following bucket, so ordering within (key, bucket) sees every
-    possible predecessor. No pairs are formed, and each ordered group spans
-    two buckets of one element's identical weights, however hot the element.
+    One row per repeat, with the id of the reading it repeats and the delay in
+    microseconds. Rows are ordered within (key, ``bucket_seconds`` window);
+    a reading in the last ``seconds`` of its window is also copied into the
+    next window, where it may be the predecessor of that window's first
+    readings. So every possible predecessor is seen, no pairs are formed, only
+    about ``seconds / bucket_seconds`` of the rows are copied, and each
+    ordered group holds one scale's identical weights of one element in one
+    window, however hot the element.
     """
-    width = f"{seconds} seconds"
+    if bucket_seconds < seconds:
+        raise ValueError("bucket_seconds must be at least seconds")
+    width = f"{bucket_seconds} seconds"
     rows = weighings.where(
         F.col("created_at").isNotNull() & F.col("element_id").isNotNull() & F.col("scale_id").isNotNull()
         & F.col("mode").isNotNull() & F.col("net_weight").isNotNull()
     ).select("weighing_id", *REPEAT_KEY, "created_at")
     own = rows.withColumn("bucket", F.window("created_at", width).start).withColumn("own", F.lit(True))
-    carried = own.withColumn("bucket", F.col("bucket") + F.make_dt_interval(secs=F.lit(seconds))).withColumn(
-        "own", F.lit(False)
+    step = F.make_dt_interval(secs=F.lit(bucket_seconds))
+    reach = F.make_dt_interval(secs=F.lit(bucket_seconds - seconds))
+    carried = (
+        own.where(F.col("created_at") >= F.col("bucket") + reach)
+        .withColumn("bucket", F.col("bucket") + step)
+        .withColumn("own", F.lit(False))
     )
     order = Window.partitionBy(*REPEAT_KEY, "bucket").orderBy("created_at", "weighing_id")
     framed = own.unionByName(carried).select(
