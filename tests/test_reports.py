@@ -118,3 +118,13 @@ def test_duplicate_readings_do_not_depend_on_the_bucket_width(spark, data_dir):
     wide = {tuple(x) for x in duplicate_readings(w).collect()}
     assert wide == {tuple(x) for x in duplicate_readings(w, bucket_seconds=2).collect()}
     assert wide == {tuple(x) for x in duplicate_readings(w, bucket_seconds=7).collect()}
+
+
+def test_side_b_restriction_falls_back_beyond_the_bound(spark):
+    from weighline.operators import agreement
+
+    w = weighings(spark)
+    keys = w.where("scale_id = 48")
+    assert agreement.restrict_to_keys(w, keys, max_keys=0).count() == w.count()
+    kept = {x.element_id for x in agreement.restrict_to_keys(w, keys).collect()}
+    assert kept == {1, 2, 3, 4, 5, 7, 8}

@@ -24,6 +24,7 @@ from weighline.operators.agreement import (
     max_diff,
     pair_sums,
     qualifies,
+    restrict_to_keys,
 )
 from weighline.operators.completeness import null_profile
 from weighline.operators.round_robin import round_robin
@@ -299,9 +300,8 @@ def scale_pair_agreement_matrix(
     day = report_day(as_of)
     day_rows = r.on_scales(on_day(weighings, day), scales)
     a = element_stats(day_rows, ["scale_id"], mode).withColumnRenamed("scale_id", "scale_a")
-    b = element_stats(r.on_scales(at_or_before(weighings, as_of), scales), ["scale_id"], mode).withColumnRenamed(
-        "scale_id", "scale_b"
-    )
+    b_rows = restrict_to_keys(r.on_scales(at_or_before(weighings, as_of), scales), day_rows.where(F.col("element_id").isNotNull()))
+    b = element_stats(b_rows, ["scale_id"], mode).withColumnRenamed("scale_id", "scale_b")
     pairs = (
         joined_stats(a, b)
         .where((F.col("scale_a") != F.col("scale_b")) & qualifies(tolerance))

@@ -31,6 +31,7 @@ from weighline.operators.agreement import (
     max_diff,
     pair_sums,
     qualifies,
+    restrict_to_keys,
 )
 from weighline.operators.round_robin import round_robin
 from weighline.operators.shares import share_of_partition
@@ -68,17 +69,21 @@ def agreement_sides(
     """Per-element statistics of side A (scale A on ``day``) and side B (scale B up to ``as_of``).
 
     Side B has no lower time bound: a partner may have been weighed on any
-    earlier date, or after midnight on the next one. Over a long history that
-    makes side B the whole scale-B history; ``b_lookback_days`` bounds it to
+    earlier date, or after midnight on the next one. Only side-B readings of
+    elements seen on side A can matter, so when that day's elements are few
+    enough they are broadcast to drop the others inside the scan. Over a long
+    history side B is still the whole scale-B history; ``b_lookback_days`` bounds it to
     readings from ``day - b_lookback_days`` on, which prunes the scan but can
     change the figures, so it is off unless asked for.
     """
     day = report_day(as_of)
-    a = element_stats(on_scale(on_day(weighings, day), scale_a), mode=mode)
+    a_rows = on_scale(on_day(weighings, day), scale_a).where(F.col("element_id").isNotNull())
+    a = element_stats(a_rows, mode=mode)
     b_rows = at_or_before(weighings, as_of)
     if b_lookback_days is not None:
         b_rows = in_days(b_rows, day - dt.timedelta(days=b_lookback_days), instant(as_of).date())
-    b = element_stats(on_scale(b_rows, scale_b), mode=mode)
+    b_rows = restrict_to_keys(on_scale(b_rows, scale_b), a_rows)
+    b = element_stats(b_rows, mode=mode)
     return a, b
 
 
