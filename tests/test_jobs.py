@@ -228,3 +228,20 @@ def test_jobs_between_databases(spark):
         spark, databases.Source(live_url, "LIVE_CODES", driver), databases.Source(history_url, "EXPORT_HISTORY", driver), AS_OF
     ).first()
     assert line.report_line == "12 | 6 | 4 | 66 | 2021-04-14"
+
+
+def test_landing_and_snapshot_from_databases(spark, scratch):
+    from weighline.plans import databases
+
+    driver = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    url = "jdbc:derby:memory:source;create=true"
+    w = weighings(spark)
+    append_jdbc(w.where(F.col("weighing_id") <= 12), url, "HIST", driver)
+    source = databases.Source(url, "HIST", driver, "weighing_id", 1, 22, 2)
+    databases.land_weighings(spark, source, f"{scratch}/landed")
+    append_jdbc(w.where(F.col("weighing_id") > 12), url, "HIST", driver)
+    out = databases.weighings_incremental_load(spark, source, f"{scratch}/landed")
+    assert bag(out.drop("created_date")) == bag(w)
+    append_jdbc(live(spark), url, "LIVE", driver)
+    snap = databases.snapshot_live_matrix_counts(spark, databases.Source(url, "LIVE", driver), AS_OF, f"{scratch}/snap")
+    assert snap.count() == 3

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weighline.plans import jobs
 from weighline.schemas import CARCASS_EXPORTS, LIVE_MATRIX_COUNTS, WEIGHINGS
+from weighline.sources import landing
 from weighline.sources.jdbc import read_jdbc_table
 from weighline.sources.sinks import JdbcTable
 
@@ -53,3 +54,18 @@ def cbs_diff_job(spark: SparkSession, history: Source, as_of, agreement: JdbcTab
 def matrix_code_job(spark: SparkSession, live: Source, history: Source, as_of) -> DataFrame:
     """The missing-code report line from the live database and the history database."""
     return jobs.matrix_code_job(live.read(spark, LIVE_MATRIX_COUNTS), history.read(spark, CARCASS_EXPORTS), as_of)
+
+
+def land_weighings(spark: SparkSession, history: Source, path: str) -> DataFrame:
+    """Land the weighing history from its database into a date-partitioned table (replacing it)."""
+    return landing.land_weighings(history.read(spark, WEIGHINGS), path)
+
+
+def weighings_incremental_load(spark: SparkSession, history: Source, path: str) -> DataFrame:
+    """Land the readings not landed yet, by id; the id filter runs in the database."""
+    return landing.weighings_incremental_load(history.read(spark, WEIGHINGS), path)
+
+
+def snapshot_live_matrix_counts(spark: SparkSession, live: Source, as_of, path: str) -> DataFrame:
+    """Copy the live per-code view into the snapshot table, stamped with the run instant."""
+    return jobs.snapshot_live_matrix_counts(live.read(spark, LIVE_MATRIX_COUNTS), as_of, path)
