@@ -173,7 +173,7 @@ def report_completeness(spark: SparkSession, folder: str, as_of=None) -> DataFra
 
 
 # Jobs that write tables. Each run writes below a fresh folder of the shared
-# folder (``spark.checkpoint.dir``) and returns what the contract reports.
+# folder (``spark.checkpoint.dir``) and returns the rows the job reports.
 
 
 def _out(spark: SparkSession, name: str) -> str:
