@@ -128,3 +128,21 @@ def test_side_b_restriction_falls_back_beyond_the_bound(spark):
     assert agreement.restrict_to_keys(w, keys, max_keys=0).count() == w.count()
     kept = {x.element_id for x in agreement.restrict_to_keys(w, keys).collect()}
     assert kept == {1, 2, 3, 4, 5, 7, 8}
+
+
+def test_empty_inputs(spark):
+    w, e, lv = weighings(spark).limit(0), exports(spark).limit(0), live(spark).limit(0)
+    assert r.scale_agreement(w, AS_OF).count() == 0
+    assert r.mode_share(w, AS_OF).count() == 0
+    assert r.tare_sample(w, AS_OF).count() == 0
+    assert r.missing_code_live(lv, AS_OF).count() == 0
+    assert r.missing_code_report(lv, e, AS_OF).count() == 0
+    assert [tuple(x) for x in r.missing_code_history(e, AS_OF).collect()] == [(0, 0, None)]
+
+
+def test_one_reading_of_thirty_two_is_3_13_percent(spark):
+    rows = "weighing_id,element_id,scale_id,mode,net_weight,tare,created_at\n" + "".join(
+        f"{i},{i},22,{1 if i == 1 else 3},90.000,2.000,2021-04-14 10:{i:02d}:00\n" for i in range(1, 33)
+    )
+    shares = {x.mode: x.share_pct for x in r.mode_share(weighings(spark, rows), AS_OF).collect()}
+    assert shares == {1: Decimal("3.13"), 3: Decimal("96.88")}
