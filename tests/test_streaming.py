@@ -128,3 +128,24 @@ def test_tare_stream_replayed_batches_change_nothing(spark, scratch, odd):
     first = bag(jobs.read_tare_samples(spark, out))
     run(jobs.tare_sample_stream(table_stream(spark, src, "weighings", max_files_per_trigger=2), out, f"{scratch}/ck2"))
     assert bag(jobs.read_tare_samples(spark, out)) == first == bag(h.tare_sample_windows(w))
+
+
+def test_totals_slots_add_each_batch_once(spark, scratch):
+    import datetime as dt
+    from decimal import Decimal
+
+    from weighline.streaming.agreement_state import DELTA_SCHEMA
+
+    def deltas(pairs):
+        return spark.createDataFrame(
+            [(dt.date(2021, 4, 14), Decimal(pairs), Decimal(0), Decimal(pairs), 1)], DELTA_SCHEMA
+        )
+
+    path = f"{scratch}/totals"
+    jobs.add_to_totals(spark, path, deltas(3), 0)
+    again = jobs.add_to_totals(spark, path, deltas(3), 0)
+    assert [(x.pairs, x.elements) for x in again.collect()] == [(Decimal(3), 1)]
+    later = jobs.add_to_totals(spark, path, deltas(4), 1)
+    assert [(x.pairs, x.elements) for x in later.collect()] == [(Decimal(7), 2)]
+    replayed = jobs.add_to_totals(spark, path, deltas(4), 1)
+    assert [(x.pairs, x.elements) for x in replayed.collect()] == [(Decimal(7), 2)]

@@ -10,10 +10,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, DateType, IntegerType, StructField, StructType, TimestampNTZType
+from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import (
+    BooleanType,
+    DateType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from weighline.functions.numeric import truncated_percent
 from weighline.operators.agreement import agreement_figures
@@ -25,6 +36,8 @@ from weighline.schemas import MISSING_CODE_DAILY, MODE_SHARE, SCALE_AGREEMENT, T
 from weighline.session import ensure_checkpoint_dir
 from weighline.sources.paths import exists
 from weighline.sources.sinks import read_folder
+from weighline.streaming import agreement_state
+from weighline.streaming.agreement_state import DELTA_SCHEMA, STATE_SCHEMA, agreement_deltas
 
 
 def _start(writer, checkpoint: str, once: bool) -> StreamingQuery:
@@ -105,10 +118,6 @@ def read_missing_code_history(spark: SparkSession, path: str) -> DataFrame:
     return read_folder(spark, path, MISSING_CODE_DAILY)
 
 
-def _batch_folder(path: str, batch_id: int) -> str:
-    return f"{path}/batch_id={batch_id}"
-
-
 def tare_candidates_of(rows: DataFrame, scales, mode, n, minutes) -> DataFrame:
     """A batch's readings that can still be in their window's sample: the n lowest ids per (window, scale)."""
     eligible = r.tare_candidates(rows.where(F.col("created_at").isNotNull()), scales, mode).withColumn(
@@ -209,21 +218,14 @@ def scale_agreement_stream(
     """Keep every date's agreement row current as readings arrive, partners days later included.
 
     Per-element state (:mod:`weighline.streaming.agreement_state`) turns each
-    batch into per-date deltas; each batch's deltas, summed per date, are
-    written under the batch id (a replayed batch overwrites its own), and the
-    agreement table is rebuilt from the per-date sums, one row per date.
+    batch into per-date deltas, which are added to the per-date totals
+    (:func:`add_to_totals`, safe to replay), and the agreement table is
+    rebuilt from those totals, one row per date.
     """
-    from pyspark import cloudpickle
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    from weighline.streaming import agreement_state
-    from weighline.streaming.agreement_state import DELTA_SCHEMA, STATE_SCHEMA, agreement_deltas
-
     # Ship the state function with its module's code, so executors need not
     # have this package installed.
     cloudpickle.register_pickle_by_value(agreement_state)
 
-    deltas_path = f"{path}/deltas"
     result_path = f"{path}/agreement"
     readings = stream.where(
         F.col("element_id").isNotNull()
@@ -240,19 +242,72 @@ def scale_agreement_stream(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        _overwrite(_daily_sums(batch), _batch_folder(deltas_path, batch_id))
-        totals = _daily_sums(read_folder(spark, deltas_path, DELTA_SCHEMA))
+        totals = add_to_totals(spark, f"{path}/totals", batch, batch_id)
         _overwrite(agreement_from_totals(totals), result_path)
 
     return _start(deltas.writeStream.outputMode("append").foreachBatch(publish), checkpoint, once)
 
 
+TOTALS_SCHEMA = StructType(
+    [
+        StructField("report_date", DateType()),
+        StructField("pairs", DecimalType(38, 0)),
+        StructField("diff_sum_milli", DecimalType(38, 0)),
+        StructField("weighed_pairs", DecimalType(38, 0)),
+        StructField("elements", LongType()),
+        StructField("through_batch", LongType()),
+    ]
+)
+
+
+def _slots(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+    """The complete totals slots with the last batch each includes, newest first."""
+    found = []
+    for slot in ("0", "1"):
+        folder = f"{path}/slot={slot}"
+        if exists(spark, f"{folder}/_SUCCESS"):
+            through = spark.read.schema(TOTALS_SCHEMA).parquet(folder).agg(F.max("through_batch")).first()[0]
+            found.append((through, folder))
+    return sorted(found, reverse=True)
+
+
+def add_to_totals(spark: SparkSession, path: str, deltas: DataFrame, batch_id: int) -> DataFrame:
+    """Per-date totals including ``batch_id``'s deltas, kept in two alternating slots.
+
+    Each slot holds the totals through some batch, marked by a row without a
+    date. A batch reads the newest complete slot; if that already includes
+    the batch (a replay after a stop), it is returned as is, otherwise the
+    sums with this batch's deltas are written to the other slot. A stop
+    while writing leaves the older slot complete, so nothing is lost or
+    counted twice, and the folder holds two small tables however long the
+    stream runs.
+    """
+    slots = _slots(spark, path)
+    if slots and slots[0][0] >= batch_id:
+        current = spark.read.schema(TOTALS_SCHEMA).parquet(slots[0][1])
+        return current.where(F.col("report_date").isNotNull()).drop("through_batch")
+    base = (
+        spark.read.schema(TOTALS_SCHEMA).parquet(slots[0][1]).where(F.col("report_date").isNotNull()).drop("through_batch")
+        if slots
+        else spark.createDataFrame([], DELTA_SCHEMA)
+    )
+    summed = _daily_sums(base.unionByName(deltas.select(DELTA_SCHEMA.fieldNames())))
+    marker = spark.createDataFrame([(None, None, None, None, None, batch_id)], TOTALS_SCHEMA)
+    target = f"{path}/slot={'1' if slots and slots[0][1].endswith('slot=0') else '0'}"
+    summed.withColumn("through_batch", F.lit(None).cast("bigint")).unionByName(marker).write.mode("overwrite").parquet(
+        target
+    )
+    return spark.read.schema(TOTALS_SCHEMA).parquet(target).where(F.col("report_date").isNotNull()).drop(
+        "through_batch"
+    )
+
+
 def _daily_sums(deltas: DataFrame) -> DataFrame:
     return deltas.groupBy("report_date").agg(
-        F.sum("pairs").alias("pairs"),
-        F.sum("diff_sum_milli").alias("diff_sum_milli"),
-        F.sum("weighed_pairs").alias("weighed_pairs"),
-        F.sum("elements").alias("elements"),
+        F.sum("pairs").cast("decimal(38,0)").alias("pairs"),
+        F.sum("diff_sum_milli").cast("decimal(38,0)").alias("diff_sum_milli"),
+        F.sum("weighed_pairs").cast("decimal(38,0)").alias("weighed_pairs"),
+        F.sum("elements").cast("bigint").alias("elements"),
     )
 
 
