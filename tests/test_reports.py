@@ -146,3 +146,23 @@ def test_one_reading_of_thirty_two_is_3_13_percent(spark):
     )
     shares = {x.mode: x.share_pct for x in r.mode_share(weighings(spark, rows), AS_OF).collect()}
     assert shares == {1: Decimal("3.13"), 3: Decimal("96.88")}
+
+
+def test_late_readings_across_id_ranges(spark):
+    from weighline.plans.quality import late_readings, late_readings_daily
+
+    # Invented readings in id order; 3 and 6 are stamped before earlier ids' times.
+    rows = """weighing_id,element_id,scale_id,mode,net_weight,tare,created_at
+1,1,48,3,90.000,2.000,2021-04-14 10:00:00
+2,1,49,3,90.000,2.000,2021-04-14 10:05:00
+3,2,48,3,90.000,2.000,2021-04-14 09:00:00
+4,2,49,3,90.000,2.000,2021-04-14 10:06:00
+5,3,48,3,90.000,2.000,2021-04-14 11:00:00
+6,3,49,3,90.000,2.000,2021-04-13 23:00:00
+"""
+    w = weighings(spark, rows)
+    for width in (1, 2, 4, 1 << 20):
+        got = {(x.weighing_id, x.lateness_us) for x in late_readings(w, width).collect()}
+        assert got == {(3, 65 * 60 * 10**6), (6, 12 * 3600 * 10**6)}, width
+    daily = {x.report_date: tuple(x)[1:] for x in late_readings_daily(w, 2).collect()}
+    assert daily == {d("2021-04-14"): (5, 1, 65 * 60 * 10**6), d("2021-04-13"): (1, 1, 12 * 3600 * 10**6)}

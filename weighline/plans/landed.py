@@ -304,3 +304,7 @@ def tare_drift_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_readings(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_readings(t.weighings(spark, folder))
+
+
+def late_readings_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.late_readings_daily(t.weighings(spark, folder))

@@ -46,3 +46,58 @@ def duplicate_readings(weighings: DataFrame, seconds: int = 2, bucket_seconds: i
     return framed.where(
         F.col("own") & (F.col("repeats_id") < F.col("weighing_id")) & (delay <= F.lit(seconds * 1_000_000))
     ).select("weighing_id", "repeats_id", *REPEAT_KEY, "created_at", delay.alias("delay_us"))
+
+
+def late_readings(weighings: DataFrame, id_range: int = 1 << 20) -> DataFrame:
+    """Readings that arrived late: some reading with a lower id has a later ``created_at``.
+
+    ``lateness_us`` is how far the reading lies behind the latest time
+    stamped before it in id order. That running maximum over the whole
+    history is computed without ordering the table in one task: ids are cut
+    into ranges of ``id_range`` consecutive ids (ids are unique, so no range
+    holds more rows than that), each range's latest time is combined into a
+    running maximum over the ranges (one small row per range), and within a
+    range a window ordered by id adds the earlier rows of the same range.
+    """
+    rows = weighings.where(F.col("created_at").isNotNull()).select(
+        "weighing_id", "scale_id", "created_at", F.floor(F.col("weighing_id") / F.lit(id_range)).alias("id_block")
+    )
+    blocks = rows.groupBy("id_block").agg(F.max("created_at").alias("block_latest"))
+    before_block = blocks.select(
+        "id_block",
+        F.max("block_latest").over(Window.orderBy("id_block").rowsBetween(Window.unboundedPreceding, -1)).alias(
+            "latest_before_block"
+        ),
+    )
+    in_block = Window.partitionBy("id_block").orderBy("weighing_id").rowsBetween(Window.unboundedPreceding, -1)
+    latest = F.greatest(F.col("latest_before_block"), F.max("created_at").over(in_block))
+    return (
+        rows.join(before_block, "id_block")
+        .select("weighing_id", "scale_id", "created_at", latest.alias("latest_before"))
+        .where(F.col("created_at") < F.col("latest_before"))
+        .select(
+            "weighing_id",
+            "scale_id",
+            "created_at",
+            "latest_before",
+            F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("latest_before")).alias("lateness_us"),
+        )
+    )
+
+
+def late_readings_daily(weighings: DataFrame, id_range: int = 1 << 20) -> DataFrame:
+    """Per date of ``created_at``: readings, how many arrived late, and the largest lateness."""
+    per_day = weighings.where(F.col("created_at").isNotNull()).groupBy(
+        F.to_date("created_at").alias("report_date")
+    ).agg(F.count(F.lit(1)).alias("readings"))
+    late = (
+        late_readings(weighings, id_range)
+        .groupBy(F.to_date("created_at").alias("report_date"))
+        .agg(F.count(F.lit(1)).alias("late_readings"), F.max("lateness_us").alias("max_lateness_us"))
+    )
+    return per_day.join(late, "report_date", "left").select(
+        "report_date",
+        "readings",
+        F.coalesce("late_readings", F.lit(0)).cast("bigint").alias("late_readings"),
+        "max_lateness_us",
+    )
