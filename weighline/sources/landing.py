@@ -75,8 +75,7 @@ def _write_load(df: DataFrame, path: str, overwrite_all: bool) -> None:
     writer = ordered.write.partitionBy("created_date", "load_id").mode("overwrite").option(
         "maxRecordsPerFile", MAX_ROWS_PER_FILE
     )
-    if not overwrite_all:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer = writer.option("partitionOverwriteMode", "static" if overwrite_all else "dynamic")
     writer.parquet(path)
 
 
