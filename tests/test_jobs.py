@@ -245,3 +245,16 @@ def test_landing_and_snapshot_from_databases(spark, scratch):
     append_jdbc(live(spark), url, "LIVE", driver)
     snap = databases.snapshot_live_matrix_counts(spark, databases.Source(url, "LIVE", driver), AS_OF, f"{scratch}/snap")
     assert snap.count() == 3
+
+
+def test_readings_without_time_land_with_no_date(spark, scratch):
+    import datetime as dt
+
+    w = weighings(spark).unionByName(
+        spark.createDataFrame([(99, 1, 48, 3, None, None, None)], WEIGHINGS)
+    )
+    out = landing.land_weighings(w, f"{scratch}/landed")
+    assert out.count() == 23
+    row = out.where(F.col("weighing_id") == 99).first()
+    assert row.created_at is None and row.created_date is None
+    assert out.where(F.col("weighing_id") == 8).first().created_date == dt.date(2021, 4, 15)
