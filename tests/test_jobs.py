@@ -258,3 +258,16 @@ def test_readings_without_time_land_with_no_date(spark, scratch):
     row = out.where(F.col("weighing_id") == 99).first()
     assert row.created_at is None and row.created_date is None
     assert out.where(F.col("weighing_id") == 8).first().created_date == dt.date(2021, 4, 15)
+
+
+def test_publish_by_day_into_a_database_table(spark):
+    from weighline.sources.sinks import JdbcTable
+
+    driver = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    target = JdbcTable("jdbc:derby:memory:dash_days;create=true", "AGREEMENT_DAYS", driver)
+    w = weighings(spark)
+    runs = ["2021-04-15 16:00:00", "2021-04-14 08:00:00", "2021-04-15 17:00:00"]
+    out = jobs.publish_scale_agreement_by_day(w, runs, target)
+    assert bag(out) == bag(r.scale_agreement(w, runs[2])) + bag(r.scale_agreement(w, runs[1]))
+    again = jobs.publish_scale_agreement_by_day(w.where(F.col("scale_id") != 49), [runs[2]], target)
+    assert bag(again) == bag(r.scale_agreement(w, runs[1]))

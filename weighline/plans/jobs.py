@@ -17,9 +17,10 @@ from weighline.functions.text import joined_line
 from weighline.functions.time import date_lit, instant, report_day
 from weighline.plans import history as h
 from weighline.plans import reports as r
-from weighline.schemas import MISSING_CODE_DAILY, MODE_SHARE, SCALE_AGREEMENT, TARE_BOARD
+from weighline.schemas import MISSING_CODE_DAILY, MODE_SHARE, SCALE_AGREEMENT, TARE_BOARD, conform
 from weighline.session import ensure_checkpoint_dir
-from weighline.sources.sinks import append, read_folder, replace_day
+from weighline.sources.jdbc import read_jdbc_table
+from weighline.sources.sinks import JdbcTable, append, read_folder, replace_day, replace_day_jdbc
 from weighline.sources.tables import read_parquet
 
 
@@ -84,28 +85,38 @@ def matrix_code_job(live_matrix_counts: DataFrame, carcass_exports: DataFrame, a
     )
 
 
-def _publish_runs(spark: SparkSession, runs: Iterable, path: str, build, schema) -> DataFrame:
+def _publish_runs(spark: SparkSession, runs: Iterable, target, build, schema) -> DataFrame:
+    """Run ``build`` for each instant in turn, each replacing its day in a Parquet folder or database table."""
     for as_of in runs:
-        replace_day(build(as_of), path, report_day(as_of))
-    return read_folder(spark, path, schema).select(schema.fieldNames())
+        if isinstance(target, JdbcTable):
+            replace_day_jdbc(build(as_of), target, report_day(as_of))
+        else:
+            replace_day(build(as_of), target, report_day(as_of))
+    if isinstance(target, JdbcTable):
+        return conform(read_jdbc_table(spark, target.url, target.table, properties=target.properties), schema)
+    return read_folder(spark, target, schema).select(schema.fieldNames())
 
 
-def publish_scale_agreement_by_day(weighings: DataFrame, runs: Iterable, path: str) -> DataFrame:
-    """Run the agreement report for each instant in turn, each replacing its day's row."""
-    return _publish_runs(weighings.sparkSession, runs, path, lambda a: r.scale_agreement(weighings, a), SCALE_AGREEMENT)
+def publish_scale_agreement_by_day(weighings: DataFrame, runs: Iterable, target) -> DataFrame:
+    """Run the agreement report for each instant in turn, each replacing its day's row.
+
+    ``target`` is a Parquet folder partitioned by ``report_date`` or a
+    :class:`JdbcTable`.
+    """
+    return _publish_runs(weighings.sparkSession, runs, target, lambda a: r.scale_agreement(weighings, a), SCALE_AGREEMENT)
 
 
-def publish_mode_share_by_day(weighings: DataFrame, runs: Iterable, path: str) -> DataFrame:
+def publish_mode_share_by_day(weighings: DataFrame, runs: Iterable, target) -> DataFrame:
     """Run the mode-share report for each instant in turn, each replacing its day's rows."""
-    return _publish_runs(weighings.sparkSession, runs, path, lambda a: r.mode_share(weighings, a), MODE_SHARE)
+    return _publish_runs(weighings.sparkSession, runs, target, lambda a: r.mode_share(weighings, a), MODE_SHARE)
 
 
-def publish_missing_code_history_by_day(carcass_exports: DataFrame, runs: Iterable, path: str) -> DataFrame:
+def publish_missing_code_history_by_day(carcass_exports: DataFrame, runs: Iterable, target) -> DataFrame:
     """Run the missing-code history for each instant in turn, each replacing its day's row."""
     def build(as_of):
         return r.missing_code_history(carcass_exports, as_of).withColumn("report_date", date_lit(report_day(as_of)))
 
-    return _publish_runs(carcass_exports.sparkSession, runs, path, build, MISSING_CODE_DAILY)
+    return _publish_runs(carcass_exports.sparkSession, runs, target, build, MISSING_CODE_DAILY)
 
 
 def tare_board_merge(weighings: DataFrame, as_of, board_path: str) -> DataFrame:

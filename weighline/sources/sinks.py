@@ -56,3 +56,54 @@ def replace_days(df: DataFrame, path: str, partition: str = "report_date") -> No
         .partitionBy(partition)
         .parquet(path)
     )
+
+
+def _connection(spark: SparkSession, target: JdbcTable):
+    jvm = spark.sparkContext._jvm
+    driver = target.properties.get("driver")
+    if driver:
+        jvm.java.lang.Class.forName(driver)
+    props = jvm.java.util.Properties()
+    for key, value in target.properties.items():
+        if key != "driver":
+            props.setProperty(key, str(value))
+    return jvm.java.sql.DriverManager.getConnection(target.url, props)
+
+
+def _table_exists(connection, table: str) -> bool:
+    meta = connection.getMetaData()
+    for name in {table, table.upper(), table.lower()}:
+        found = meta.getTables(None, None, name, None)
+        try:
+            if found.next():
+                return True
+        finally:
+            found.close()
+    return False
+
+
+def replace_day_jdbc(df: DataFrame, target: JdbcTable, day, column: str = "report_date") -> None:
+    """Make a database table hold exactly ``df``'s rows for ``day``.
+
+    The day's old rows are deleted with one statement on a connection of the
+    Spark driver (the column quoted as Spark's JDBC dialect for the database
+    quotes it when it creates the table), then the new rows are appended by
+    the executors. The two
+    steps are not one transaction: a run stopped in between leaves the day
+    empty or partial, and rerunning the day repairs it.
+    """
+    spark = df.sparkSession
+    connection = _connection(spark, target)
+    try:
+        if _table_exists(connection, target.table):
+            dialect = spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(target.url)
+            quoted = dialect.quoteIdentifier(column)
+            statement = connection.prepareStatement(f"DELETE FROM {target.table} WHERE {quoted} = ?")
+            try:
+                statement.setDate(1, spark.sparkContext._jvm.java.sql.Date.valueOf(day.isoformat()))
+                statement.executeUpdate()
+            finally:
+                statement.close()
+    finally:
+        connection.close()
+    append_jdbc(df, target.url, target.table, target.properties)
