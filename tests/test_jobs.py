@@ -271,3 +271,18 @@ def test_publish_by_day_into_a_database_table(spark):
     assert bag(out) == bag(r.scale_agreement(w, runs[2])) + bag(r.scale_agreement(w, runs[1]))
     again = jobs.publish_scale_agreement_by_day(w.where(F.col("scale_id") != 49), [runs[2]], target)
     assert bag(again) == bag(r.scale_agreement(w, runs[1]))
+
+
+def test_tare_jobs_on_a_database_board(spark):
+    from weighline.sources.sinks import JdbcTable
+
+    driver = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    target = JdbcTable("jdbc:derby:memory:tare_dash;create=true", "TARE_BOARD", driver)
+    append_jdbc(board(spark, BOARD), target.url, target.table, driver)
+    w = weighings(spark, F2)
+    jobs.tare_board_merge(w, AS_OF, target)
+    merged = jobs.tare_board_merge(w, AS_OF, target)
+    assert Counter(x.weighing_id for x in merged.collect()) == Counter({103: 2, 5: 3, 102: 1, 109: 1, 104: 1, 107: 1})
+    before = merged.count()
+    blind = jobs.tarra_job(w, AS_OF, target)
+    assert blind.count() == before + 5

@@ -66,14 +66,22 @@ def cbs_diff_job(weighings: DataFrame, as_of, agreement_table, mode_table) -> Da
     return rows
 
 
-def tarra_job(weighings: DataFrame, as_of, board_path: str) -> DataFrame:
+def read_board(spark: SparkSession, board) -> DataFrame:
+    """The tare board from a Parquet folder or a :class:`JdbcTable`."""
+    if isinstance(board, JdbcTable):
+        return read_jdbc_table(spark, board.url, board.table, TARE_BOARD, board.properties)
+    return read_parquet(spark, board, "tare_board")
+
+
+def tarra_job(weighings: DataFrame, as_of, board) -> DataFrame:
     """The half-hourly tare job: append the current sample to the board as it is.
 
-    Returns the board after the run.
+    ``board`` is a Parquet folder or a :class:`JdbcTable`. Returns the board
+    after the run.
     """
     spark = weighings.sparkSession
-    append(r.tare_sample(weighings, as_of), board_path)
-    return read_parquet(spark, board_path, "tare_board")
+    append(r.tare_sample(weighings, as_of), board)
+    return read_board(spark, board)
 
 
 def matrix_code_job(live_matrix_counts: DataFrame, carcass_exports: DataFrame, as_of) -> DataFrame:
@@ -119,21 +127,22 @@ def publish_missing_code_history_by_day(carcass_exports: DataFrame, runs: Iterab
     return _publish_runs(carcass_exports.sparkSession, runs, target, build, MISSING_CODE_DAILY)
 
 
-def tare_board_merge(weighings: DataFrame, as_of, board_path: str) -> DataFrame:
+def tare_board_merge(weighings: DataFrame, as_of, board) -> DataFrame:
     """Add the current sample's readings that are not on the board yet; returns the board.
 
     The sample has at most ``n`` rows, so its ids are fetched and looked up on
-    the board with a filter that reaches the board's Parquet scan.
+    the board with a filter that reaches the board's Parquet scan or, for a
+    :class:`JdbcTable`, the database's query.
     """
     spark = weighings.sparkSession
     sample = r.tare_sample(weighings, as_of).collect()
     ids = [x["weighing_id"] for x in sample]
-    board = read_parquet(spark, board_path, "tare_board")
-    on_board = {x[0] for x in board.where(F.col("weighing_id").isin(ids)).select("weighing_id").distinct().collect()}
+    current = read_board(spark, board)
+    on_board = {x[0] for x in current.where(F.col("weighing_id").isin(ids)).select("weighing_id").distinct().collect()}
     new = [tuple(x) for x in sample if x["weighing_id"] not in on_board]
     if new:
-        append(spark.createDataFrame(new, TARE_BOARD), board_path)
-    return read_parquet(spark, board_path, "tare_board")
+        append(spark.createDataFrame(new, TARE_BOARD), board)
+    return read_board(spark, board)
 
 
 def tare_board_backfill(weighings: DataFrame, first, last, board_path: str, n: int = r.TARE_SAMPLE_SIZE) -> DataFrame:
