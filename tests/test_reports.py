@@ -166,3 +166,33 @@ def test_late_readings_across_id_ranges(spark):
         assert got == {(3, 65 * 60 * 10**6), (6, 12 * 3600 * 10**6)}, width
     daily = {x.report_date: tuple(x)[1:] for x in late_readings_daily(w, 2).collect()}
     assert daily == {d("2021-04-14"): (5, 1, 65 * 60 * 10**6), d("2021-04-13"): (1, 1, 12 * 3600 * 10**6)}
+
+
+def test_export_lag_against_brute_force(spark, data_dir):
+    import os
+    from collections import defaultdict
+
+    from weighline.plans.quality import export_lag_daily
+    from weighline.sources.tables import carcass_exports as read_exports
+    from weighline.sources.tables import weighings as read_weighings
+
+    folder = os.path.join(data_dir, "odd")
+    w, e = read_weighings(spark, folder), read_exports(spark, folder)
+    first_w, first_e = {}, {}
+    for x in w.where("scale_id = 49 and element_id is not null and created_at is not null").collect():
+        first_w[x.element_id] = min(first_w.get(x.element_id, x.created_at), x.created_at)
+    for x in e.where("element_id is not null and created_at is not null").collect():
+        first_e[x.element_id] = min(first_e.get(x.element_id, x.created_at), x.created_at)
+    by_day = defaultdict(list)
+    for element, at in first_e.items():
+        by_day[at.date()].append(None if element not in first_w else (at - first_w[element]))
+    got = {x.report_date: x for x in export_lag_daily(w, e).collect()}
+    assert set(got) == set(by_day)
+    for day, lags in by_day.items():
+        known = [x for x in lags if x is not None]
+        row = got[day]
+        assert (row.exported, row.weighed) == (len(lags), len(known))
+        assert row.exported_before_weighing == sum(1 for x in known if x.total_seconds() < 0)
+        if known:
+            mean = sum(x.total_seconds() for x in known) / len(known)
+            assert abs(row.mean_lag_s - mean) < 1e-3

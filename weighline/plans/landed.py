@@ -308,3 +308,7 @@ def duplicate_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_readings_daily(spark: SparkSession, folder: str) -> DataFrame:
     return quality.late_readings_daily(t.weighings(spark, folder))
+
+
+def export_lag_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.export_lag_daily(t.weighings(spark, folder), t.carcass_exports(spark, folder))

@@ -101,3 +101,41 @@ def late_readings_daily(weighings: DataFrame, id_range: int = 1 << 20) -> DataFr
         F.coalesce("late_readings", F.lit(0)).cast("bigint").alias("late_readings"),
         "max_lateness_us",
     )
+
+
+def export_lag_daily(weighings: DataFrame, carcass_exports: DataFrame, scale: int = 49) -> DataFrame:
+    """Per date of a carcass's first export: how long after its first reading on ``scale`` it was exported.
+
+    Both sides are first reduced to one row per element (its first reading,
+    its first export), so the join is one row to one row whatever the
+    element. ``exported`` counts elements first exported that day,
+    ``weighed`` those of them with a reading on the scale, ``mean_lag_s`` is
+    the exact mean lag in seconds, ``median_lag_s`` and ``p90_lag_s`` are
+    approximate percentiles, and ``exported_before_weighing`` counts elements
+    whose export precedes their first reading.
+    """
+    first_reading = (
+        weighings.where(
+            (F.col("scale_id") == F.lit(scale)) & F.col("element_id").isNotNull() & F.col("created_at").isNotNull()
+        )
+        .groupBy("element_id")
+        .agg(F.min("created_at").alias("weighed_at"))
+    )
+    first_export = (
+        carcass_exports.where(F.col("element_id").isNotNull() & F.col("created_at").isNotNull())
+        .groupBy("element_id")
+        .agg(F.min("created_at").alias("exported_at"))
+    )
+    lag = F.timestamp_diff("MICROSECOND", F.col("weighed_at"), F.col("exported_at"))
+    joined = first_export.join(first_reading, "element_id", "left").select(
+        F.to_date("exported_at").alias("report_date"), "weighed_at", lag.alias("lag_us")
+    )
+    seconds = F.col("lag_us") / F.lit(1_000_000)
+    return joined.groupBy("report_date").agg(
+        F.count(F.lit(1)).alias("exported"),
+        F.count("weighed_at").alias("weighed"),
+        (F.sum("lag_us") / F.count("lag_us") / F.lit(1_000_000)).cast("double").alias("mean_lag_s"),
+        F.percentile_approx(seconds, 0.5, 10_000).cast("double").alias("median_lag_s"),
+        F.percentile_approx(seconds, 0.9, 10_000).cast("double").alias("p90_lag_s"),
+        F.count_if(F.col("lag_us") < 0).alias("exported_before_weighing"),
+    )
