@@ -196,3 +196,12 @@ def test_export_lag_against_brute_force(spark, data_dir):
         if known:
             mean = sum(x.total_seconds() for x in known) / len(known)
             assert abs(row.mean_lag_s - mean) < 1e-3
+
+
+def test_hourly_missing_codes_add_up_to_the_day(spark):
+    hours = r.missing_code_by_hour(exports(spark), AS_OF).collect()
+    day = r.missing_code_history(exports(spark), AS_OF).first()
+    assert sum(x.hist_total for x in hours) == day.hist_total
+    assert sum(x.hist_missing for x in hours) == day.hist_missing
+    by_hour = {x.hour: x.pair_count for x in r.scale_agreement_by_hour(weighings(spark), AS_OF).collect()}
+    assert by_hour == {8: 2, 23: 1, 9: 4, 12: 2}

@@ -312,3 +312,13 @@ def late_readings_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_lag_daily(spark: SparkSession, folder: str) -> DataFrame:
     return quality.export_lag_daily(t.weighings(spark, folder), t.carcass_exports(spark, folder))
+
+
+def scale_agreement_by_hour(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    w = t.weighings(spark, folder)
+    return r.scale_agreement_by_hour(w, _clock(w, as_of))
+
+
+def missing_code_by_hour(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    e = t.carcass_exports(spark, folder)
+    return r.missing_code_by_hour(e, _clock(e, as_of))

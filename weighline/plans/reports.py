@@ -396,3 +396,39 @@ def tare_drift_daily(
             "max_tare",
         )
     )
+
+
+def scale_agreement_by_hour(
+    weighings: DataFrame,
+    as_of,
+    scale_a: int = CHECK_SCALE_A,
+    scale_b: int = CHECK_SCALE_B,
+    mode: int = AUTOMATIC_MODE,
+    tolerance=TOLERANCE_KG,
+) -> DataFrame:
+    """The agreement figures per hour of the report day, to see when in a shift the scales drift apart.
+
+    Side A is the hour's scale-A readings and side B, as in the daily report,
+    all scale-B readings up to ``as_of``; an element qualifies within an hour
+    on that hour's mode maximum. ``element_count`` counts the distinct
+    elements seen on either scale in the hour. An hour without a qualifying
+    element has no row.
+    """
+    day = report_day(as_of)
+    day_rows = on_day(weighings, day).withColumn("hour", F.hour("created_at"))
+    a_rows = on_scale(day_rows, scale_a).where(F.col("element_id").isNotNull())
+    a = element_stats(a_rows, ["hour"], mode)
+    b = element_stats(restrict_to_keys(on_scale(at_or_before(weighings, as_of), scale_b), a_rows), mode=mode)
+    pairs = joined_stats(a, b).where(qualifies(tolerance))
+    counts = distinct_elements(on_scales(day_rows, [scale_a, scale_b]), ["hour"])
+    figures = agreement_figures(pair_sums(pairs, ["hour"]), counts, ["hour"])
+    return figures.select(date_lit(day).alias("report_date"), "hour", *[c for c in figures.columns if c != "hour"])
+
+
+def missing_code_by_hour(carcass_exports: DataFrame, as_of) -> DataFrame:
+    """Yesterday's missing-code figures per hour of the export time, to tie missing codes to line stops."""
+    day = report_day(as_of)
+    rows = on_day(carcass_exports, day).withColumn("hour", F.hour("created_at"))
+    return missing_code_figures(rows, ["hour"]).select(
+        date_lit(day).alias("report_date"), "hour", "hist_total", "hist_missing", "hist_missing_pct"
+    )
