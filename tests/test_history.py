@@ -118,3 +118,17 @@ def test_replay_without_runs_is_empty(spark):
     out = h.scale_agreement_replay(weighings(spark), [])
     assert out.count() == 0
     assert out.columns[:2] == ["run_at", "report_date"]
+
+
+def test_weekly_sketch_counts_within_five_percent(spark, odd):
+    from pyspark.sql import functions as F
+
+    exact = dict(
+        odd.where(F.col("scale_id").isin(48, 49) & F.col("element_id").isNotNull() & F.col("created_at").isNotNull())
+        .groupBy(F.date_trunc("week", "created_at").cast("date").alias("w"))
+        .agg(F.count_distinct("element_id"))
+        .collect()
+    )
+    approx = {x.week_start: x.element_count for x in r.weekly_element_counts_approx(r.element_count_sketches(odd)).collect()}
+    assert set(approx) == set(exact)
+    assert all(abs(approx[k] - v) <= 0.05 * v for k, v in exact.items())

@@ -322,3 +322,7 @@ def scale_agreement_by_hour(spark: SparkSession, folder: str, as_of=None) -> Dat
 def missing_code_by_hour(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     e = t.carcass_exports(spark, folder)
     return r.missing_code_by_hour(e, _clock(e, as_of))
+
+
+def weekly_element_counts_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return r.weekly_element_counts_approx(r.element_count_sketches(t.weighings(spark, folder)))

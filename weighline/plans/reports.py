@@ -287,24 +287,50 @@ def daily_element_counts(
     return distinct_elements(rows.withColumn("report_date", F.to_date("created_at")), ["report_date"])
 
 
-def daily_element_counts_approx(
+SKETCH_LG_K = 14
+
+
+def element_count_sketches(
     weighings: DataFrame,
     scales: Sequence[int] = (CHECK_SCALE_A, CHECK_SCALE_B),
-    relative_sd: float = 0.01,
+    lg_k: int = SKETCH_LG_K,
 ) -> DataFrame:
-    """Estimated distinct elements per date from a HyperLogLog++ sketch.
+    """One HyperLogLog sketch of the distinct elements on ``scales`` per calendar date.
 
-    Each task keeps one fixed-size sketch per date instead of the set of ids,
-    so the cost does not grow with the number of distinct carcasses. A 1%
-    standard error keeps estimates well inside 5% of the exact count.
+    A sketch has a fixed size (``2**lg_k`` registers; 14 gives about 0.8%
+    standard error) and sketches merge, so a table of daily sketches answers
+    distinct counts over any range of days without reading the readings again.
     """
     rows = (
         on_scales(weighings, scales)
         .where(F.col("created_at").isNotNull() & F.col("element_id").isNotNull())
         .withColumn("report_date", F.to_date("created_at"))
     )
-    return rows.groupBy("report_date").agg(
-        F.approx_count_distinct("element_id", relative_sd).cast("double").alias("element_count")
+    return rows.groupBy("report_date").agg(F.hll_sketch_agg("element_id", lg_k).alias("sketch"))
+
+
+def daily_element_counts_approx(
+    weighings: DataFrame,
+    scales: Sequence[int] = (CHECK_SCALE_A, CHECK_SCALE_B),
+    lg_k: int = SKETCH_LG_K,
+) -> DataFrame:
+    """Estimated distinct elements per date, read from each date's sketch.
+
+    Each task keeps one fixed-size sketch per date instead of the set of ids,
+    so the cost does not grow with the number of distinct carcasses.
+    """
+    return element_count_sketches(weighings, scales, lg_k).select(
+        "report_date", F.hll_sketch_estimate("sketch").cast("double").alias("element_count")
+    )
+
+
+def weekly_element_counts_approx(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct elements per week (starting Monday), by merging the daily sketches."""
+    week = F.date_trunc("week", F.col("report_date")).cast("date")
+    return (
+        sketches.groupBy(week.alias("week_start"))
+        .agg(F.hll_union_agg("sketch", True).alias("sketch"), F.count(F.lit(1)).alias("days"))
+        .select("week_start", "days", F.hll_sketch_estimate("sketch").cast("double").alias("element_count"))
     )
 
 
