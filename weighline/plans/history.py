@@ -204,12 +204,18 @@ def scale_agreement_replay(
     a = a_day.join(run_df, "report_date")
     counts = distinct_elements(r.on_scales(days, [scale_a, scale_b]), ["report_date"]).join(run_df, "report_date")
 
+    # Each side-B reading belongs to the first run at or after it: its index
+    # is one more than the number of runs before it.
     run_times = F.array(*[F.lit(x.isoformat(" ")).cast("timestamp_ntz") for x in instants])
-    b_rows = r.on_scale(at_or_before(weighings, max(instants)), scale_b).withColumn(
-        "run_index", (F.size(F.filter(run_times, lambda x: x < F.col("created_at"))) + 1).cast("int")
-    )
+    b_rows = restrict_to_keys(
+        r.on_scale(at_or_before(weighings, max(instants)), scale_b),
+        r.on_scale(days, scale_a).where(F.col("element_id").isNotNull()),
+    ).withColumn("run_index", (F.size(F.filter(run_times, lambda x: x < F.col("created_at"))) + 1).cast("int"))
     b_parts = element_stats(b_rows, ["run_index"], mode)
 
+    # One ordered list per element: its side-B parts (kind 0) and the runs
+    # asking for it (kind 1, carrying the side-A statistics). Sorted by run
+    # and kind, the running totals at a request are side B up to that run.
     requests = a.select(
         "element_id", "run_index", F.lit(1).alias("kind"),
         *[F.lit(None).cast(b_parts.schema[c].dataType).alias(c) for c in STATS],
