@@ -205,3 +205,16 @@ def test_hourly_missing_codes_add_up_to_the_day(spark):
     assert sum(x.hist_missing for x in hours) == day.hist_missing
     by_hour = {x.hour: x.pair_count for x in r.scale_agreement_by_hour(weighings(spark), AS_OF).collect()}
     assert by_hour == {8: 2, 23: 1, 9: 4, 12: 2}
+
+
+def test_tare_board_freshness(spark):
+    from tests.fixtures import board
+    from weighline.plans.quality import tare_board_freshness
+
+    published = board(spark, "weighing_id,scale_id,tare,created_at\n103,48,4.100,2021-04-15 15:35:00\n")
+    row = tare_board_freshness(published, weighings(spark, F2), AS_OF).first()
+    assert row.readings_latest == ts("2021-04-15 15:50:00")
+    assert row.behind_us == 15 * 60 * 10**6
+    assert row.newer_readings == 3
+    empty = tare_board_freshness(published.limit(0), weighings(spark, F2), AS_OF).first()
+    assert empty.board_latest is None and empty.newer_readings == 8

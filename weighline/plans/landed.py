@@ -326,3 +326,8 @@ def missing_code_by_hour(spark: SparkSession, folder: str, as_of=None) -> DataFr
 
 def weekly_element_counts_approx(spark: SparkSession, folder: str) -> DataFrame:
     return r.weekly_element_counts_approx(r.element_count_sketches(t.weighings(spark, folder)))
+
+
+def tare_board_freshness(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    w = t.weighings(spark, folder)
+    return quality.tare_board_freshness(t.tare_board(spark, folder), w, _clock(w, as_of))

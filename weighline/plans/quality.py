@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from weighline.functions.time import at_or_before, ntz
+from weighline.plans.reports import tare_candidates
+
 REPEAT_KEY = ["element_id", "scale_id", "mode", "net_weight"]
 
 
@@ -139,3 +142,28 @@ def export_lag_daily(weighings: DataFrame, carcass_exports: DataFrame, scale: in
         F.percentile_approx(seconds, 0.9, 10_000).cast("double").alias("p90_lag_s"),
         F.count_if(F.col("lag_us") < 0).alias("exported_before_weighing"),
     )
+
+
+def tare_board_freshness(tare_board: DataFrame, weighings: DataFrame, as_of) -> DataFrame:
+    """How far the tare board lags the readings at ``as_of``, to catch a stalled tare job.
+
+    ``board_latest`` is the newest reading time on the board, ``readings_latest``
+    the newest eligible tare reading (automatic mode, reported scale) up to
+    ``as_of``, ``behind_us`` the gap between them and ``newer_readings`` how
+    many eligible readings are newer than anything on the board. The board's
+    newest time is one value read first; the rest is one ungrouped aggregate.
+    """
+    latest = tare_board.agg(F.max("created_at")).first()[0]
+    board_latest = ntz(latest) if latest is not None else F.lit(None).cast("timestamp_ntz")
+    eligible = tare_candidates(at_or_before(weighings, as_of))
+    newer = F.coalesce(F.col("created_at") > board_latest, F.lit(True))
+    return eligible.agg(
+        F.max("created_at").alias("readings_latest"),
+        F.count_if(newer).alias("newer_readings"),
+    ).select(
+        ntz(as_of).alias("run_at"),
+        board_latest.alias("board_latest"),
+        "readings_latest",
+        F.timestamp_diff("MICROSECOND", board_latest, F.col("readings_latest")).alias("behind_us"),
+        "newer_readings",
+    )
