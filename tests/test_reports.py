@@ -218,3 +218,15 @@ def test_tare_board_freshness(spark):
     assert row.newer_readings == 3
     empty = tare_board_freshness(published.limit(0), weighings(spark, F2), AS_OF).first()
     assert empty.board_latest is None and empty.newer_readings == 8
+
+
+def test_mode_changes_do_not_depend_on_the_block(spark, data_dir):
+    import os
+
+    from weighline.plans.quality import mode_changes_daily
+    from weighline.sources.tables import weighings as read_weighings
+
+    w = read_weighings(spark, os.path.join(data_dir, "odd"))
+    minute = {tuple(x) for x in mode_changes_daily(w).collect()}
+    assert minute == {tuple(x) for x in mode_changes_daily(w, block="1 second").collect()}
+    assert minute == {tuple(x) for x in mode_changes_daily(w, block="1 hour").collect()}

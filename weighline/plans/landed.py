@@ -331,3 +331,7 @@ def weekly_element_counts_approx(spark: SparkSession, folder: str) -> DataFrame:
 def tare_board_freshness(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     w = t.weighings(spark, folder)
     return quality.tare_board_freshness(t.tare_board(spark, folder), w, _clock(w, as_of))
+
+
+def mode_changes_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.mode_changes_daily(t.weighings(spark, folder))

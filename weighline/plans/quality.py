@@ -167,3 +167,42 @@ def tare_board_freshness(tare_board: DataFrame, weighings: DataFrame, as_of) ->
         F.timestamp_diff("MICROSECOND", board_latest, F.col("readings_latest")).alias("behind_us"),
         "newer_readings",
     )
+
+
+def mode_changes_daily(weighings: DataFrame, mode: int = 3, block: str = "1 minute") -> DataFrame:
+    """Per scale and day: readings in and out of ``mode`` and how often the scale left it.
+
+    An exit is a reading not in ``mode`` whose predecessor on the same scale
+    that day (in time order, ties by id; readings without a mode are left out)
+    was in ``mode``. A scale-day can be large, so it is never ordered in one
+    task: readings are ordered within ``block``-wide time blocks, and each
+    block's last mode reaches the next block through a per-day window over
+    the block summaries (at most 1,440 one-minute blocks a day).
+    """
+    rows = weighings.where(
+        F.col("created_at").isNotNull() & F.col("mode").isNotNull() & F.col("scale_id").isNotNull()
+    ).select(
+        "weighing_id", "scale_id", "mode", "created_at",
+        F.to_date("created_at").alias("report_date"),
+        F.window("created_at", block).start.alias("block"),
+    )
+    order = F.struct("created_at", "weighing_id")
+    blocks = rows.groupBy("scale_id", "report_date", "block").agg(F.max_by("mode", order).alias("last_mode"))
+    carried = blocks.select(
+        "scale_id", "report_date", "block",
+        F.lag("last_mode").over(Window.partitionBy("scale_id", "report_date").orderBy("block")).alias("before_block"),
+    )
+    in_block = Window.partitionBy("scale_id", "report_date", "block").orderBy("created_at", "weighing_id")
+    previous = F.coalesce(F.lag("mode").over(in_block), F.col("before_block"))
+    exits = (previous == F.lit(mode)) & (F.col("mode") != F.lit(mode))
+    return (
+        rows.join(carried, ["scale_id", "report_date", "block"])
+        .select("report_date", "scale_id", "mode", exits.alias("exit"))
+        .groupBy("report_date", "scale_id")
+        .agg(
+            F.count(F.lit(1)).alias("readings"),
+            F.count_if(F.col("mode") == F.lit(mode)).alias("in_mode"),
+            F.count_if(F.col("mode") != F.lit(mode)).alias("out_of_mode"),
+            F.count_if(F.col("exit")).alias("exits"),
+        )
+    )
