@@ -306,7 +306,9 @@ def scale_pair_agreement_matrix(
     day = report_day(as_of)
     day_rows = r.on_scales(on_day(weighings, day), scales)
     a = element_stats(day_rows, ["scale_id"], mode).withColumnRenamed("scale_id", "scale_a")
-    b_rows = restrict_to_keys(r.on_scales(at_or_before(weighings, as_of), scales), day_rows.where(F.col("element_id").isNotNull()))
+    b_rows = restrict_to_keys(
+        r.on_scales(at_or_before(weighings, as_of), scales), day_rows.where(F.col("element_id").isNotNull())
+    )
     b = element_stats(b_rows, ["scale_id"], mode).withColumnRenamed("scale_id", "scale_b")
     pairs = (
         joined_stats(a, b)

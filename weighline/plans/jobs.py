@@ -89,7 +89,9 @@ def matrix_code_job(live_matrix_counts: DataFrame, carcass_exports: DataFrame, a
     row = r.missing_code_report(live_matrix_counts, carcass_exports, as_of)
     return row.withColumn(
         "report_line",
-        joined_line([F.col(c) for c in ("live_missing", "hist_total", "hist_missing", "hist_missing_pct", "report_date")]),
+        joined_line(
+            [F.col(c) for c in ("live_missing", "hist_total", "hist_missing", "hist_missing_pct", "report_date")]
+        ),
     )
 
 
@@ -111,7 +113,9 @@ def publish_scale_agreement_by_day(weighings: DataFrame, runs: Iterable, target)
     ``target`` is a Parquet folder partitioned by ``report_date`` or a
     :class:`JdbcTable`.
     """
-    return _publish_runs(weighings.sparkSession, runs, target, lambda a: r.scale_agreement(weighings, a), SCALE_AGREEMENT)
+    return _publish_runs(
+        weighings.sparkSession, runs, target, lambda a: r.scale_agreement(weighings, a), SCALE_AGREEMENT
+    )
 
 
 def publish_mode_share_by_day(weighings: DataFrame, runs: Iterable, target) -> DataFrame:

@@ -40,21 +40,26 @@ from weighline.streaming import agreement_state
 from weighline.streaming.agreement_state import DELTA_SCHEMA, STATE_SCHEMA, agreement_deltas
 
 
-def _start(writer, checkpoint: str, once: bool) -> StreamingQuery:
+def _start(writer, checkpoint: str, once: bool, interval: str = "1 minute") -> StreamingQuery:
+    """Start with ``availableNow`` (process what is there, then stop) or a batch every ``interval``."""
     writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
     return writer.start()
 
 
-def land_stream(stream: DataFrame, path: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+def land_stream(
+    stream: DataFrame, path: str, checkpoint: str, once: bool = True, interval: str = "1 minute"
+) -> StreamingQuery:
     """Append arriving rows, plus ``created_date``, to a date-partitioned Parquet table.
 
     The file sink commits each batch in its metadata log, so a replayed batch
     is never landed twice; rows land in their own date however late they are.
+    Every batch writes new files, so a longer ``interval`` gives fewer and
+    larger files.
     """
     rows = stream.withColumn("created_date", F.to_date("created_at"))
     writer = rows.writeStream.format("parquet").option("path", path).partitionBy("created_date").outputMode("append")
-    return _start(writer, checkpoint, once)
+    return _start(writer, checkpoint, once, interval)
 
 
 def read_landed_stream(spark: SparkSession, path: str) -> DataFrame:
@@ -66,7 +71,12 @@ def _overwrite(df: DataFrame, path: str) -> None:
 
 
 def mode_share_stream(
-    stream: DataFrame, path: str, checkpoint: str, scales: Sequence[int] = r.REPORTED_SCALES, once: bool = True
+    stream: DataFrame,
+    path: str,
+    checkpoint: str,
+    scales: Sequence[int] = r.REPORTED_SCALES,
+    once: bool = True,
+    interval: str = "1 minute",
 ) -> StreamingQuery:
     """Keep per-date mode shares current: streaming counts per (date, scale, mode), shares per batch.
 
@@ -83,7 +93,7 @@ def mode_share_stream(
         _overwrite(_share_rows(batch.select("report_date", "scale_id", "mode", "n")), path)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
-    return _start(writer, checkpoint, once)
+    return _start(writer, checkpoint, once, interval)
 
 
 def _share_rows(grouped: DataFrame) -> DataFrame:
@@ -95,7 +105,9 @@ def read_mode_share(spark: SparkSession, path: str) -> DataFrame:
     return read_folder(spark, path, MODE_SHARE)
 
 
-def missing_code_history_stream(stream: DataFrame, path: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+def missing_code_history_stream(
+    stream: DataFrame, path: str, checkpoint: str, once: bool = True, interval: str = "1 minute"
+) -> StreamingQuery:
     """Keep per-date export totals and missing-code counts current from streaming counts."""
     counts = (
         stream.where(F.col("created_at").isNotNull())
@@ -111,7 +123,7 @@ def missing_code_history_stream(stream: DataFrame, path: str, checkpoint: str, o
         _overwrite(rows.select(MISSING_CODE_DAILY.fieldNames()), path)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
-    return _start(writer, checkpoint, once)
+    return _start(writer, checkpoint, once, interval)
 
 
 def read_missing_code_history(spark: SparkSession, path: str) -> DataFrame:
@@ -161,6 +173,7 @@ def tare_sample_stream(
     minutes: int = r.TARE_MINUTES,
     on_samples=None,
     once: bool = True,
+    interval: str = "1 minute",
 ) -> StreamingQuery:
     """Keep every window's tare sample current, late readings included.
 
@@ -198,7 +211,7 @@ def tare_sample_stream(
         if on_samples is not None:
             on_samples(merged)
 
-    return _start(stream.writeStream.foreachBatch(publish), checkpoint, once)
+    return _start(stream.writeStream.foreachBatch(publish), checkpoint, once, interval)
 
 
 def read_tare_samples(spark: SparkSession, path: str) -> DataFrame:
@@ -214,6 +227,7 @@ def scale_agreement_stream(
     mode: int = r.AUTOMATIC_MODE,
     tolerance=r.TOLERANCE_KG,
     once: bool = True,
+    interval: str = "1 minute",
 ) -> StreamingQuery:
     """Keep every date's agreement row current as readings arrive, partners days later included.
 
@@ -245,7 +259,7 @@ def scale_agreement_stream(
         totals = add_to_totals(spark, f"{path}/totals", batch, batch_id)
         _overwrite(agreement_from_totals(totals), result_path)
 
-    return _start(deltas.writeStream.outputMode("append").foreachBatch(publish), checkpoint, once)
+    return _start(deltas.writeStream.outputMode("append").foreachBatch(publish), checkpoint, once, interval)
 
 
 TOTALS_SCHEMA = StructType(
@@ -323,7 +337,13 @@ def read_agreement(spark: SparkSession, path: str) -> DataFrame:
 
 
 def tare_board_stream_merge(
-    stream: DataFrame, board: DataFrame, path: str, checkpoint: str, once: bool = True, **sample_options
+    stream: DataFrame,
+    board: DataFrame,
+    path: str,
+    checkpoint: str,
+    once: bool = True,
+    interval: str = "1 minute",
+    **sample_options,
 ) -> StreamingQuery:
     """Publish the current samples' readings that were not on the board when the job started.
 
@@ -348,7 +368,9 @@ def tare_board_stream_merge(
         )
         _replace_dates(rows, published_path)
 
-    return tare_sample_stream(stream, f"{path}/tare", checkpoint, on_samples=publish, once=once, **sample_options)
+    return tare_sample_stream(
+        stream, f"{path}/tare", checkpoint, on_samples=publish, once=once, interval=interval, **sample_options
+    )
 
 
 PUBLISHED_SCHEMA = StructType(
