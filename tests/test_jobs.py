@@ -286,3 +286,22 @@ def test_tare_jobs_on_a_database_board(spark):
     before = merged.count()
     blind = jobs.tarra_job(w, AS_OF, target)
     assert blind.count() == before + 5
+
+
+def test_report_filters_reach_the_database_query(spark):
+    driver = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    url = "jdbc:derby:memory:pushdown;create=true"
+    append_jdbc(weighings(spark, F2), url, "READINGS", driver)
+    source = read_jdbc_table(spark, url, "READINGS", WEIGHINGS, driver)
+    sample = r.tare_sample(source, AS_OF)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    text = sample._jdf.queryExecution().executedPlan().toString()
+    for pushed in (
+        "*GreaterThanOrEqual(created_at,2021-04-15T15:30)",
+        "*LessThanOrEqual(created_at,2021-04-15T16:00)",
+        "*In(scale_id, [22,26,27,48,49])",
+        "*EqualTo(mode,3)",
+    ):
+        assert pushed in text
+    assert "ReadSchema: struct<weighing_id:bigint,scale_id:int,tare:decimal(12,3),created_at:timestamp_ntz>" in text
+    assert [x.weighing_id for x in sample.collect()] == [102, 109, 103, 104, 107]
