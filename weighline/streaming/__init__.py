@@ -1,8 +1,9 @@
 """Continuous versions of the landing and reporting jobs on Structured Streaming.
 
 No job drops late data: there is no watermark. Counts per date live in
-Spark's streaming state (one row per date and group); the tare samples and
-the check-scale agreement, whose inputs are not additive counts, keep small
-per-batch partial results written idempotently under their batch id and
-recompute their result tables from those.
+Spark's streaming state (one row per date and group). The tare samples are
+their own state: each batch merges its candidates into the window dates it
+touches, idempotently. The check-scale agreement keeps per-carcass state in
+the state store and adds per-date deltas to totals kept in two alternating
+slots, so a replayed batch is recognised and never counted twice.
 """

@@ -184,9 +184,9 @@ def tare_sample_stream(
     them together with the current samples of the window dates it touches,
     and rewrites only those date partitions. A reading is kept once by its
     id, so merging the same batch twice gives the same samples and a
-    replayed batch is harmless. The per-batch
-    work is the batch plus the samples of its dates, however long the
-    history. ``on_samples(samples)`` receives the rewritten dates' samples.
+    replayed batch is harmless. The per-batch work is the batch plus the
+    samples of its dates, however long the history. ``on_samples(samples)``
+    receives the rewritten dates' samples.
     """
     samples_path = f"{path}/samples"
     ensure_checkpoint_dir(stream.sparkSession)
