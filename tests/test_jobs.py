@@ -305,3 +305,20 @@ def test_report_filters_reach_the_database_query(spark):
         assert pushed in text
     assert "ReadSchema: struct<weighing_id:bigint,scale_id:int,tare:decimal(12,3),created_at:timestamp_ntz>" in text
     assert [x.weighing_id for x in sample.collect()] == [102, 109, 103, 104, 107]
+
+
+def test_stored_sketches_answer_weekly_counts(spark, scratch, data_dir):
+    import os
+
+    from weighline.sources.tables import weighings as read_weighings
+
+    w = read_weighings(spark, os.path.join(data_dir, "odd"))
+    stored = jobs.publish_element_count_sketches(w, f"{scratch}/sketches")
+    stored = jobs.publish_element_count_sketches(w, f"{scratch}/sketches")
+    assert stored.count() == r.element_count_sketches(w).count()
+    fresh = {x.week_start: x for x in r.weekly_element_counts_approx(r.element_count_sketches(w)).collect()}
+    again = {x.week_start: x for x in r.weekly_element_counts_approx(stored).collect()}
+    assert set(again) == set(fresh)
+    # Merged sketch estimates may differ slightly with the order of merging.
+    assert all(again[k].days == fresh[k].days for k in fresh)
+    assert all(abs(again[k].element_count - fresh[k].element_count) <= 0.01 * fresh[k].element_count for k in fresh)

@@ -187,3 +187,17 @@ def snapshot_live_matrix_counts(live_matrix_counts: DataFrame, as_of, path: str)
     )
     rows.write.mode("overwrite").parquet(f"{path}/snapshot_id={key}")
     return spark.read.parquet(f"{path}/snapshot_id={key}").select("matrix_code", "carcass_count", "snapshot_at")
+
+
+def publish_element_count_sketches(weighings: DataFrame, path: str) -> DataFrame:
+    """Store each date's distinct-element sketch, replacing the dates present in ``weighings``.
+
+    Dashboards then count distinct carcasses over any range of days from the
+    stored sketches (``reports.weekly_element_counts_approx`` or an
+    ``hll_union_agg`` of their own) without reading the readings again.
+    Returns the stored sketches.
+    """
+    from weighline.sources.sinks import replace_days
+
+    replace_days(r.element_count_sketches(weighings), path)
+    return weighings.sparkSession.read.parquet(path)
