@@ -20,7 +20,7 @@ from weighline.plans import reports as r
 from weighline.schemas import MISSING_CODE_DAILY, MODE_SHARE, SCALE_AGREEMENT, TARE_BOARD, conform
 from weighline.session import ensure_checkpoint_dir
 from weighline.sources.jdbc import read_jdbc_table
-from weighline.sources.sinks import JdbcTable, append, read_folder, replace_day, replace_day_jdbc
+from weighline.sources.sinks import JdbcTable, append, read_folder, replace_day, replace_day_jdbc, replace_days
 from weighline.sources.tables import read_parquet
 
 
@@ -197,7 +197,5 @@ def publish_element_count_sketches(weighings: DataFrame, path: str) -> DataFrame
     ``hll_union_agg`` of their own) without reading the readings again.
     Returns the stored sketches.
     """
-    from weighline.sources.sinks import replace_days
-
     replace_days(r.element_count_sketches(weighings), path)
     return weighings.sparkSession.read.parquet(path)
