@@ -194,6 +194,7 @@ def tare_sample_stream(
     def publish(batch: DataFrame, _batch_id: int) -> None:
         spark = batch.sparkSession
         candidates = tare_candidates_of(batch, scales, mode, n, minutes).select(WINDOW_COLUMNS[:1] + WINDOW_COLUMNS[2:])
+        # The batch's distinct dates: as many as the days it spans, not its rows.
         dates = [x[0] for x in candidates.select(F.to_date("window_start")).distinct().collect()]
         if not dates:
             return
