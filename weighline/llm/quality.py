@@ -128,32 +128,47 @@ def repeated_lines(texts: Words) -> np.ndarray:
     return np.bincount(owner, minlength=texts.count) - np.bincount(distinct, minlength=texts.count)
 
 
+def _verdicts(batch: pa.RecordBatch, log_ratios: np.ndarray, least_ratio: float) -> list[np.ndarray]:
+    """The columns of ``VERDICTS`` after the id, for some texts."""
+    texts = Words(batch.column("text"))
+    data, start, end = texts.data, texts.text_offsets[:-1], texts.text_offsets[1:]
+    words, repeated = texts.counts, repeated_words(texts)
+    in_words = np.zeros(len(data) + 1, np.int8)
+    in_words[texts.starts] += 1
+    in_words[texts.ends] -= 1
+    letters = (np.cumsum(in_words[:-1], dtype=np.int8) > 0) & ((data & 0xC0) != 0x80)
+    weights = log_ratios[trigram_buckets(data)] if len(data) > 2 else np.zeros(0)
+    last = np.minimum(np.maximum(end - 2, start), len(weights))
+    ratio = _range_sums(weights, np.minimum(start, last), last) / np.maximum(end - start - 2, 1)
+    failed = (words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * words)
+    return [
+        words, _range_sums(letters, start, end), _range_sums(_IS_SYMBOL[data], start, end),
+        repeated_lines(texts), repeated, failed, ratio, ~failed & (ratio >= least_ratio),
+    ]
+
+
 def judge(documents: DataFrame, log_ratios: np.ndarray, least_ratio: float = LEAST_RATIO) -> DataFrame:
-    """The counts and the verdict of every document, without a shuffle."""
+    """The counts and the verdict of every document (doc_id, text), without a shuffle."""
+    names = [part.split()[0] for part in VERDICTS.split(", ")]
 
     def verdicts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            texts = Words(batch.column("text"))
-            data, start, end = texts.data, texts.text_offsets[:-1], texts.text_offsets[1:]
-            words, repeated = texts.counts, repeated_words(texts)
-            in_words = np.zeros(len(data) + 1, np.int8)
-            in_words[texts.starts] += 1
-            in_words[texts.ends] -= 1
-            letters = (np.cumsum(in_words[:-1], dtype=np.int8) > 0) & ((data & 0xC0) != 0x80)
-            weights = log_ratios[trigram_buckets(data)] if len(data) > 2 else np.zeros(0)
-            last = np.minimum(np.maximum(end - 2, start), len(weights))
-            ratio = _range_sums(weights, np.minimum(start, last), last) / np.maximum(end - start - 2, 1)
-            failed = (words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * words)
-            columns = [
-                batch.column("doc_id"), words, _range_sums(letters, start, end), _range_sums(_IS_SYMBOL[data], start, end),
-                repeated_lines(texts), repeated, failed, ratio, ~failed & (ratio >= least_ratio),
-            ]
-            yield pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], _names)
-
-    _names = [part.split()[0] for part in VERDICTS.split(", ")]
+            columns = _verdicts(batch, log_ratios, least_ratio)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, columns)], names)
+
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(verdicts, VERDICTS)
 
 
+def keep_good(documents: DataFrame, log_ratios: np.ndarray, least_ratio: float = LEAST_RATIO) -> DataFrame:
+    """The documents whose verdict is to keep them, with all their columns."""
+
+    def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield batch.filter(pa.array(_verdicts(batch, log_ratios, least_ratio)[-1]))
+
+    return documents.mapInArrow(good, documents.schema)
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, log ratio and verdict of each document of the folder."""
     documents = read(spark, folder, "documents")
