@@ -35,31 +35,40 @@ from weighline.llm.words import Words, mix, slices
 SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 )
-SLICE = 8 << 20
+SLICE = 4 << 20
 STATES = 6
 CLASSES = 1 << 14
 ROUNDS = 4
 #: Longest word in bytes that is a class of its own, before hashing.
 SHORT_WORD = 5
 SUFFIX = 4
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
 END = np.uint64(0x5DEECE66D)
 
 
 class Tokens:
     """Word hashes and classes of some texts, each text followed by the end token."""
 
-    def __init__(self, texts: pa.Array):
-        words = Words(texts, lower=True)
-        self.lengths = words.counts + 1
+    def __init__(self, texts: pa.Array | pa.ChunkedArray):
+        if isinstance(texts, pa.ChunkedArray):
+            texts = texts.combine_chunks()
+        parts = [self._tokens(part.column(0)) for part in slices(iter([pa.record_batch([texts], ["text"])]))]
+        empty = (np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int32))
+        self.lengths, self.hashes, self.classes = (np.concatenate(x) for x in zip(empty, *parts, strict=True))
         self.first = np.concatenate([[0], np.cumsum(self.lengths)])
+
+    @staticmethod
+    def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        words = Words(texts, lower=True)
+        lengths = words.counts + 1
         at = np.arange(len(words.starts)) + words.text_index
-        self.hashes = np.full(self.first[-1], END)
-        self.hashes[at] = words.hashes()
+        hashes = np.full(lengths.sum(), END)
+        hashes[at] = words.hashes()
         size = words.ends - words.starts
         tail = words.hash_ranges(np.where(size > SHORT_WORD, words.ends - SUFFIX, words.starts), words.ends)
-        self.classes = np.zeros(self.first[-1], np.int32)
-        self.classes[at] = 1 + (mix(tail + (size > SHORT_WORD).astype(np.uint64)) % np.uint64(CLASSES - 1)).astype(np.int32)
+        classes = np.zeros(len(hashes), np.int32)
+        classes[at] = 1 + (mix(tail + (size > SHORT_WORD).astype(np.uint64)) % np.uint64(CLASSES - 1)).astype(np.int32)
+        return lengths, hashes, classes
 
 
 class Model:

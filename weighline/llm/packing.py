@@ -109,6 +109,14 @@ class WordTokenizer:
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text's followed by the end token, and where each text's ids begin."""
+        ids, lengths = [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)]
+        for part in slices(iter([pa.record_batch([column], ["text"])])):
+            found, offsets = self._encode_slice(part.column(0))
+            ids.append(found)
+            lengths.append(np.diff(offsets))
+        return np.concatenate(ids), np.cumsum(np.concatenate(lengths))
+
+    def _encode_slice(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         texts = Words(column)
         codes, first, place = np.unique(texts.hashes(), return_index=True, return_inverse=True)
         new = ~np.isin(codes, self.words, assume_unique=True)
