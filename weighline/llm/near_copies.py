@@ -37,6 +37,8 @@ BANDS, BAND_VALUES = 24, 5
 SKETCH_BITS = 256
 #: Bits in which the sketches of two similar texts may differ: 40 are expected at 80 %, with a deviation of 6.
 MOST_APART = 70
+#: Members of a band that the others are compared with when its first one leaves some apart.
+MORE_HUBS = 6
 
 SKETCHES = "doc_id long, n_shingles long, sum_a long, sum_b long, bands array<long>, sketch array<long>"
 
@@ -135,6 +137,14 @@ def _confirm(pairs: DataFrame, sets: DataFrame, least_percent: float) -> DataFra
     )
 
 
+def _parted(members: DataFrame, joined: DataFrame) -> DataFrame:
+    """The members of bands whose texts aren't all in one component yet."""
+    text = F.struct("id", "n_shingles", "sketch").alias("text")
+    placed = members.join(joined, "id", "left").select("band", text, F.coalesce("component", "id").alias("component"))
+    parted = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return keep(placed.join(parted, "band", "left_semi"), "parted_bands")
+
+
 def link_texts(documents: DataFrame, words: int = SHINGLE_WORDS, least_percent: float = LEAST_PERCENT) -> DataFrame:
     """Set size, component and whether it is kept, for each document (doc_id, text)."""
     sketched = keep(sketch_texts(documents, words), "sketches")
@@ -154,13 +164,24 @@ def link_texts(documents: DataFrame, words: int = SHINGLE_WORDS, least_percent:
     links = keep(_confirm(near_hub.distinct(), sets, least_percent), "hub_links")
     joined = components(links)
 
-    placed = members.join(joined, "id", "left").select("band", text.alias("text"), F.coalesce("component", "id").alias("component"))
-    parted = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    left = keep(placed.join(parted, "band", "left_semi"), "parted_bands")
-    apart = left.alias("x").join(left.toDF(*left.columns).alias("y"), F.expr("x.band = y.band and x.component < y.component"))
-    apart = apart.where(_may_match("x.text", "y.text", least_percent)).select(F.col("x.text.id").alias("a"), F.col("y.text.id").alias("b"))
-    # Texts already compared with a hub were refused then; confirming them again changes nothing.
-    more = _confirm(apart.distinct(), sets, least_percent)
+    # Copies of one original may be less alike than each is to it: try other members before comparing all that is left.
+    left = _parted(members, joined)
+    picks = [F.min_by(F.struct("text", "component"), F.xxhash64("text.id", "band", F.lit(k))) for k in range(MORE_HUBS)]
+    hubs = left.groupBy("band").agg(F.array(*picks).alias("hubs")).select("band", F.explode("hubs").alias("hub"))
+    near_hub = left.join(hubs, "band").where("component != hub.component").select("text", F.col("hub.text").alias("hub"))
+    near_hub = near_hub.where(_may_match("text", "hub", least_percent)).select(F.col("text.id").alias("a"), F.col("hub.id").alias("b"))
+    links = keep(links.union(_confirm(near_hub.distinct(), sets, least_percent)), "hub_links")
+    joined = components(links)
+
+    # The full sets are compared within the join, so only links leave it, however many texts of a band are alike but not enough.
+    left = _parted(members, joined).join(sets.toDF("set_id", "shingles"), F.expr("text.id = set_id"))
+    shared = "size(array_intersect(x.shingles, y.shingles))"
+    enough = f"100 * {shared} >= {least_percent} * (x.text.n_shingles + y.text.n_shingles - {shared})"
+    apart = left.alias("x").join(
+        left.toDF(*left.columns).alias("y"),
+        F.expr("x.band = y.band and x.component < y.component") & _may_match("x.text", "y.text", least_percent) & F.expr(enough),
+    )
+    more = apart.select(F.col("x.text.id").alias("a"), F.col("y.text.id").alias("b"))
     joined = components(links.union(more))
 
     found = classes.join(joined, "id", "left").select(*same, F.coalesce("component", "id").alias("component"))
