@@ -163,7 +163,10 @@ def normalise_archives(records: DataFrame, folder: str, target: str) -> DataFram
         record, offsets, lengths = zip(*members, strict=True)
         return pa.table({"archive": [new] * len(members), "record": pa.array(record, pa.int64()), "offset": offsets, "length": lengths})
 
-    return records.select("archive", "record", "original", "is_revisit").groupBy("archive").applyInArrow(rewrite, INDEX)
+    # The rows are few and small, so Spark would give all archives to one task.
+    archives = max(1, records.select("archive").distinct().count())
+    chosen = records.select("archive", "record", "original", "is_revisit").repartition(archives, "archive")
+    return chosen.groupBy("archive").applyInArrow(rewrite, INDEX)
 
 
 def read_archives(index: DataFrame, folder: str) -> DataFrame:
@@ -189,7 +192,8 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, [part.split()[0] for part in PAGES.split(", ")])
 
-    return index.mapInArrow(load, PAGES)
+    archives = max(1, index.select("archive").distinct().count())
+    return index.repartition(archives, "archive").sortWithinPartitions("archive", "offset").mapInArrow(load, PAGES)
 
 
 def archive_pages(pages: DataFrame, folder: str, least_revisit_bytes: int = LEAST_REVISIT_BYTES) -> DataFrame:
