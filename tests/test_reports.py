@@ -82,11 +82,14 @@ def test_tare_drift_mean_is_exact(spark):
     assert (d("2021-04-15"), 27) not in rows
 
 
-def test_lookback_bounds_side_b(spark):
-    w = weighings(spark)
-    assert r.scale_agreement(w, AS_OF, b_lookback_days=1).collect() == r.scale_agreement(w, AS_OF).collect()
-    early = r.scale_agreement(w.where("weighing_id <> 15"), AS_OF, b_lookback_days=0)
-    assert early.first().pair_count == 9
+def test_agreement_survives_figures_beyond_their_type(spark):
+    # Invented readings: one carcass, 10,001 readings on each check scale.
+    both = spark.range(20_002).selectExpr(
+        "id as weighing_id", "7L as element_id", "if(id % 2 = 0, 48, 49) as scale_id", "3 as mode", "cast(80 as decimal(12,3)) as net_weight",
+        "cast(2 as decimal(12,3)) as tare", "timestamp_ntz'2021-04-15 10:00:00' as created_at",
+    )
+    row = r.scale_agreement(both, "2021-04-16 06:00:00").first()
+    assert (row.pair_count, row.element_count, row.pair_pct, row.avg_diff) == (10_001**2, 1, None, 0)
 
 
 def test_duplicate_readings(spark):
@@ -120,16 +123,6 @@ def test_duplicate_readings_do_not_depend_on_the_bucket_width(spark, data_dir):
     assert wide == {tuple(x) for x in duplicate_readings(w, bucket_seconds=7).collect()}
 
 
-def test_side_b_restriction_falls_back_beyond_the_bound(spark):
-    from weighline.operators import agreement
-
-    w = weighings(spark)
-    keys = w.where("scale_id = 48")
-    assert agreement.restrict_to_keys(w, keys, max_keys=0).count() == w.count()
-    kept = {x.element_id for x in agreement.restrict_to_keys(w, keys).collect()}
-    assert kept == {1, 2, 3, 4, 5, 7, 8}
-
-
 def test_empty_inputs(spark):
     w, e, lv = weighings(spark).limit(0), exports(spark).limit(0), live(spark).limit(0)
     assert r.scale_agreement(w, AS_OF).count() == 0

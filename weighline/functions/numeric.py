@@ -22,7 +22,8 @@ def _div(a: Column, b: Column) -> Column:
 def rounded_ratio(num: Column, den: Column, places: int = 2, precision: int = 10) -> Column:
     """``num / den`` rounded half away from zero to ``places`` as ``DECIMAL(precision, places)``.
 
-    ``num`` and ``den`` must hold whole numbers. NULL when ``den`` is 0 or NULL.
+    ``num`` and ``den`` must hold whole numbers. NULL when ``den`` is 0 or NULL,
+    and where the type can't hold the result.
     """
     n = num.cast(WHOLE)
     d = den.cast(WHOLE)
@@ -31,7 +32,7 @@ def rounded_ratio(num: Column, den: Column, places: int = 2, precision: int = 10
     steps = _div(F.abs(n) * unit * two + d, two * d)
     signed = F.when(n < 0, -steps).otherwise(steps)
     value = signed.cast(WHOLE) / unit
-    return F.when(d != 0, value.cast(f"decimal({precision},{places})"))
+    return F.when(d != 0, value.try_cast(f"decimal({precision},{places})"))
 
 
 def truncated_percent(part: Column, whole: Column) -> Column:

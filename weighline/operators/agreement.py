@@ -101,13 +101,14 @@ def agreement_figures(
     """The report row per ``keys`` (and ``extra`` keys of the sums) from pair sums and element counts.
 
     ``pair_pct`` and ``avg_diff`` are rounded half away from zero to two places
-    from the exact ratios.
+    from the exact ratios. A figure too large for its column's type is NULL; the
+    row and its other figures stay.
     """
     joined = sums.join(element_counts, list(keys), "inner")
     return joined.select(
         *extra,
         *keys,
-        F.col("pairs").cast("bigint").alias("pair_count"),
+        F.col("pairs").try_cast("bigint").alias("pair_count"),
         F.col("element_count").cast("bigint").alias("element_count"),
         rounded_ratio(F.col("pairs") * F.lit(100).cast(WHOLE), F.col("element_count")).alias("pair_pct"),
         rounded_ratio(
@@ -123,22 +124,3 @@ def distinct_elements(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
         .groupBy(*keys)
         .agg(F.count_distinct("element_id").alias("element_count"))
     )
-
-
-# Largest key set shipped to every task as a broadcast semi-join: 2M ids are
-# about 16 MB of longs, well inside the broadcast limit.
-MAX_BROADCAST_KEYS = 2_000_000
-
-
-def restrict_to_keys(rows: DataFrame, keys: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """Keep ``rows`` whose ``element_id`` is among ``keys`` when that set is small enough to broadcast.
-
-    The key set is counted first; within the bound it is broadcast and the
-    semi-join drops unmatched rows inside the scan's tasks, before any
-    shuffle. Beyond it the rows are returned unchanged and the later join
-    does the matching, so the result is the same either way.
-    """
-    distinct = keys.select("element_id").distinct()
-    if distinct.count() > max_keys:
-        return rows
-    return rows.join(F.broadcast(distinct), "element_id", "left_semi")

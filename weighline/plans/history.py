@@ -24,7 +24,6 @@ from weighline.operators.agreement import (
     max_diff,
     pair_sums,
     qualifies,
-    restrict_to_keys,
 )
 from weighline.operators.completeness import null_profile
 from weighline.operators.round_robin import round_robin
@@ -207,10 +206,7 @@ def scale_agreement_replay(
     # Each side-B reading belongs to the first run at or after it: its index
     # is one more than the number of runs before it.
     run_times = F.array(*[F.lit(x.isoformat(" ")).cast("timestamp_ntz") for x in instants])
-    b_rows = restrict_to_keys(
-        r.on_scale(at_or_before(weighings, max(instants)), scale_b),
-        r.on_scale(days, scale_a).where(F.col("element_id").isNotNull()),
-    ).withColumn("run_index", (F.size(F.filter(run_times, lambda x: x < F.col("created_at"))) + 1).cast("int"))
+    b_rows = r.on_scale(at_or_before(weighings, max(instants)), scale_b).withColumn("run_index", (F.size(F.filter(run_times, lambda x: x < F.col("created_at"))) + 1).cast("int"))
     b_parts = element_stats(b_rows, ["run_index"], mode)
 
     # One ordered list per element: its side-B parts (kind 0) and the runs
@@ -306,9 +302,7 @@ def scale_pair_agreement_matrix(
     day = report_day(as_of)
     day_rows = r.on_scales(on_day(weighings, day), scales)
     a = element_stats(day_rows, ["scale_id"], mode).withColumnRenamed("scale_id", "scale_a")
-    b_rows = restrict_to_keys(
-        r.on_scales(at_or_before(weighings, as_of), scales), day_rows.where(F.col("element_id").isNotNull())
-    )
+    b_rows = r.on_scales(at_or_before(weighings, as_of), scales)
     b = element_stats(b_rows, ["scale_id"], mode).withColumnRenamed("scale_id", "scale_b")
     pairs = (
         joined_stats(a, b)

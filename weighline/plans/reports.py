@@ -7,7 +7,6 @@ calendar day before ``as_of``.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -17,7 +16,6 @@ from weighline.functions.numeric import truncated_percent
 from weighline.functions.time import (
     at_or_before,
     date_lit,
-    in_days,
     in_trailing_minutes,
     instant,
     on_day,
@@ -31,7 +29,6 @@ from weighline.operators.agreement import (
     max_diff,
     pair_sums,
     qualifies,
-    restrict_to_keys,
 )
 from weighline.operators.round_robin import round_robin
 from weighline.operators.shares import share_of_partition
@@ -64,25 +61,17 @@ def agreement_sides(
     scale_a: int = CHECK_SCALE_A,
     scale_b: int = CHECK_SCALE_B,
     mode: int = AUTOMATIC_MODE,
-    b_lookback_days: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Per-element statistics of side A (scale A on ``day``) and side B (scale B up to ``as_of``).
 
     Side B has no lower time bound: a partner may have been weighed on any
-    earlier date, or after midnight on the next one. Only side-B readings of
-    elements seen on side A can matter, so when that day's elements are few
-    enough they are broadcast to drop the others inside the scan. Over a long
-    history side B is still the whole scale-B history; ``b_lookback_days`` bounds it to
-    readings from ``day - b_lookback_days`` on, which prunes the scan but can
-    change the figures, so it is off unless asked for.
+    earlier date, or after midnight on the next one. AQE broadcasts the day's
+    side when it is measured to be small.
     """
     day = report_day(as_of)
     a_rows = on_scale(on_day(weighings, day), scale_a).where(F.col("element_id").isNotNull())
     a = element_stats(a_rows, mode=mode)
-    b_rows = at_or_before(weighings, as_of)
-    if b_lookback_days is not None:
-        b_rows = in_days(b_rows, day - dt.timedelta(days=b_lookback_days), instant(as_of).date())
-    b_rows = restrict_to_keys(on_scale(b_rows, scale_b), a_rows)
+    b_rows = on_scale(at_or_before(weighings, as_of), scale_b)
     b = element_stats(b_rows, mode=mode)
     return a, b
 
@@ -94,7 +83,6 @@ def scale_agreement(
     scale_b: int = CHECK_SCALE_B,
     mode: int = AUTOMATIC_MODE,
     tolerance=TOLERANCE_KG,
-    b_lookback_days: int | None = None,
 ) -> DataFrame:
     """How well two scales agreed on the day before ``as_of``; no row if no element qualifies.
 
@@ -105,7 +93,7 @@ def scale_agreement(
     mean A - B weight over pairs with both weights.
     """
     day = report_day(as_of)
-    a, b = agreement_sides(weighings, as_of, scale_a, scale_b, mode, b_lookback_days)
+    a, b = agreement_sides(weighings, as_of, scale_a, scale_b, mode)
     pairs = joined_stats(a, b).where(qualifies(tolerance)).withColumn("report_date", date_lit(day))
     counts = distinct_elements(
         on_scales(on_day(weighings, day), [scale_a, scale_b]).withColumn("report_date", date_lit(day)),
@@ -444,7 +432,7 @@ def scale_agreement_by_hour(
     day_rows = on_day(weighings, day).withColumn("hour", F.hour("created_at"))
     a_rows = on_scale(day_rows, scale_a).where(F.col("element_id").isNotNull())
     a = element_stats(a_rows, ["hour"], mode)
-    b = element_stats(restrict_to_keys(on_scale(at_or_before(weighings, as_of), scale_b), a_rows), mode=mode)
+    b = element_stats(on_scale(at_or_before(weighings, as_of), scale_b), mode=mode)
     pairs = joined_stats(a, b).where(qualifies(tolerance))
     counts = distinct_elements(on_scales(day_rows, [scale_a, scale_b]), ["hour"])
     figures = agreement_figures(pair_sums(pairs, ["hour"]), counts, ["hour"])

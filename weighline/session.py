@@ -39,16 +39,13 @@ def apply_scale_settings(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for job tables and checkpoints.
 
-    Read from ``spark.checkpoint.dir`` (the folder every executor can reach),
-    falling back to the context's checkpoint directory and then to the SQL
-    warehouse, which a cluster keeps on shared storage too. A machine-local
-    folder is never chosen: on a cluster it would lose work with its executor.
+    Read from ``spark.checkpoint.dir`` or else the context's checkpoint directory.
+    There is no other default: a machine-local folder would lose work with its
+    executor.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = spark.conf.get("spark.sql.warehouse.dir")
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return base.rstrip("/")
 
 
