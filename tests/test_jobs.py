@@ -7,10 +7,10 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tests.fixtures import AS_OF, F2, board, d, exports, live, weighings
-from weighline.plans import jobs
+from weighline.plans import jobs, landed
 from weighline.plans import reports as r
 from weighline.schemas import CARCASS_EXPORTS, WEIGHINGS
-from weighline.sources import landing, quarantine
+from weighline.sources import landing, quarantine, tables
 from weighline.sources.jdbc import append_jdbc, read_jdbc_query, read_jdbc_table
 
 
@@ -139,44 +139,67 @@ def test_quarantine_splits_every_row_once(spark, scratch, data_dir):
     assert bag(eclean) + bag(eq.drop("reason")) == bag(e)
 
 
-def test_land_and_incremental_load_exactly_once(spark, scratch):
-    # Invented readings: ids in insert order, one late reading dated a day earlier.
+def _stopped_load(rows, schema, path):
+    """Part of a load: some of its rows are in the table, the others never arrived."""
+    landed = rows.select(schema.fieldNames()).withColumn("created_date", F.to_date("created_at"))
+    landed.withColumn("load_id", F.lit(1)).write.partitionBy("created_date", "load_id").mode("append").parquet(path)
+
+
+def test_readings_land_once_however_late_and_after_a_stop(spark, scratch):
+    # Invented readings: reading 5 is stored late, under an id below those landed before.
     w = weighings(spark)
-    first = w.where(F.col("weighing_id") <= 10)
     path = f"{scratch}/landed"
-    landing.land_weighings(first, path)
-    late = spark.createDataFrame(
-        [(23, 11, 48, 3, None, None, dt.datetime(2021, 4, 13, 5, 0))], WEIGHINGS
-    )
+    landing.land_weighings(w.where("weighing_id <= 10 and weighing_id <> 5"), path)
+    late = spark.createDataFrame([(23, 11, 48, 3, None, None, dt.datetime(2021, 4, 13, 5, 0))], WEIGHINGS)
     source = w.unionByName(late)
-    # A stopped load 1: part of its rows written, no commit in the log.
-    partial = landing._with_partitions(source.where(F.col("weighing_id").between(11, 14)), WEIGHINGS, 1)
-    partial.write.partitionBy("created_date", "load_id").mode("append").parquet(path)
-    out = landing.weighings_incremental_load(source, path)
-    out = landing.weighings_incremental_load(source, path)
-    ids = Counter(x.weighing_id for x in out.collect())
-    assert ids == Counter(range(1, 24))
-    assert out.where(F.col("weighing_id") == 23).first().created_date == d("2021-04-13")
-    again = landing.land_weighings(source, path)
-    assert again.count() == 23
+    _stopped_load(source.where("weighing_id between 11 and 14"), WEIGHINGS, path)
+    for _ in range(2):
+        out = landing.weighings_incremental_load(source, path)
+        assert Counter(x.weighing_id for x in out.collect()) == Counter(range(1, 24))
+    assert out.where("weighing_id = 23").first().created_date == d("2021-04-13")
+    assert landing.land_weighings(source, path).count() == 23
 
 
-def test_exports_incremental_load_keeps_repeats_and_resumes(spark, scratch):
-    src = f"{scratch}/source"
-    e = exports(spark)
-    e.coalesce(1).write.mode("append").parquet(src)
+def test_exports_land_as_often_as_they_occur(spark, scratch):
     path = f"{scratch}/landed"
-    landing.carcass_exports_incremental_load(spark, src, path)
-    e.limit(3).coalesce(1).write.mode("append").parquet(src)
-    new_file = [f for f in spark.read.parquet(src).inputFiles() if f not in set(landing.load_log(spark, path).select("source_file").rdd.map(lambda x: x[0]).collect())]
-    # A stopped load 1 that wrote its rows but never committed them.
-    stopped = landing._with_partitions(spark.read.parquet(*new_file), CARCASS_EXPORTS, 1)
-    stopped.write.partitionBy("created_date", "load_id").mode("append").parquet(path)
-    out = landing.carcass_exports_incremental_load(spark, src, path)
-    out = landing.carcass_exports_incremental_load(spark, src, path)
-    want = bag(spark.read.parquet(src).withColumn("created_date", F.to_date("created_at")))
-    assert bag(out) == want
-    assert sum(want.values()) == 12
+    undated = spark.createDataFrame([(9, 7, None)] * 2, CARCASS_EXPORTS)
+    first = exports(spark)
+    grown = first.unionByName(first.limit(3)).unionByName(undated)
+
+    def land(name, rows):
+        rows.coalesce(1).write.mode("overwrite").parquet(f"{scratch}/{name}")
+        source = spark.read.parquet(f"{scratch}/{name}")
+        out = landing.carcass_exports_incremental_load(source, path)
+        assert bag(out) == bag(source.withColumn("created_date", F.to_date("created_at")))
+        return out.count()
+
+    assert land("exports", first) == 9
+    _stopped_load(first.limit(2), CARCASS_EXPORTS, path)
+    assert land("exports", grown) == 14
+    assert land("renamed", grown) == 14
+
+
+def test_reports_read_only_the_dates_they_need(spark, scratch):
+    landing.land_weighings(weighings(spark), f"{scratch}/weighings.parquet")
+    landing.land_carcass_exports(exports(spark), f"{scratch}/carcass_exports.parquet")
+    w, e = tables.weighings(spark, scratch), tables.carcass_exports(spark, scratch)
+    for report in (r.mode_share(w, AS_OF), r.tare_sample(w, AS_OF), r.scale_agreement(w, AS_OF),
+                   r.missing_code_history(e, AS_OF)):
+        plan = report._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(created_date" in plan
+    assert bag(r.scale_agreement(w, AS_OF)) == bag(r.scale_agreement(weighings(spark), AS_OF))
+
+
+def test_backfill_replaces_its_days_and_clears_those_without_rows(spark, scratch):
+    weighings(spark).write.parquet(f"{scratch}/weighings.parquet")
+    target = f"{scratch}/modes"
+    whole = bag(landed.mode_share_backfill(spark, scratch, target=target))
+    assert {x[0] for x in whole} == {d("2021-04-13"), d("2021-04-14"), d("2021-04-15")}
+    assert bag(landed.mode_share_backfill(spark, scratch, target=target)) == whole
+    weighings(spark).where("created_at >= '2021-04-14'").write.mode("overwrite").parquet(f"{scratch}/weighings.parquet")
+    landed.mode_share_backfill(spark, scratch, "2021-04-13", "2021-04-14", target=target)
+    left = bag(spark.read.parquet(target).select("report_date", "reading_count", "share_pct", "mode", "scale_id"))
+    assert left == Counter({x: n for x, n in whole.items() if x[0] != d("2021-04-13")})
 
 
 def test_jdbc_round_trip_on_embedded_derby(spark):

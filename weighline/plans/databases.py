@@ -51,6 +51,11 @@ def cbs_diff_job(spark: SparkSession, history: Source, as_of, agreement: JdbcTab
     return jobs.cbs_diff_job(history.read(spark, WEIGHINGS), as_of, agreement, modes)
 
 
+def tarra_job(spark: SparkSession, history: Source, as_of, board: JdbcTable) -> DataFrame:
+    """The half-hourly tare job from the history database to the tare board; returns the board."""
+    return jobs.tarra_job(history.read(spark, WEIGHINGS), as_of, board)
+
+
 def matrix_code_job(spark: SparkSession, live: Source, history: Source, as_of) -> DataFrame:
     """The missing-code report line from the live database and the history database."""
     return jobs.matrix_code_job(live.read(spark, LIVE_MATRIX_COUNTS), history.read(spark, CARCASS_EXPORTS), as_of)
@@ -62,10 +67,20 @@ def land_weighings(spark: SparkSession, history: Source, path: str) -> DataFrame
 
 
 def weighings_incremental_load(spark: SparkSession, history: Source, path: str) -> DataFrame:
-    """Land the readings not landed yet, by id; the id filter runs in the database."""
+    """Land the readings not landed yet, by id."""
     return landing.weighings_incremental_load(history.read(spark, WEIGHINGS), path)
 
 
+def land_carcass_exports(spark: SparkSession, history: Source, path: str) -> DataFrame:
+    """Land the export history from its database into a date-partitioned table (replacing it)."""
+    return landing.land_carcass_exports(history.read(spark, CARCASS_EXPORTS), path)
+
+
+def carcass_exports_incremental_load(spark: SparkSession, history: Source, path: str) -> DataFrame:
+    """Land the export records that the table lacks."""
+    return landing.carcass_exports_incremental_load(history.read(spark, CARCASS_EXPORTS), path)
+
+
 def snapshot_live_matrix_counts(spark: SparkSession, live: Source, as_of, path: str) -> DataFrame:
     """Copy the live per-code view into the snapshot table, stamped with the run instant."""
     return jobs.snapshot_live_matrix_counts(live.read(spark, LIVE_MATRIX_COUNTS), as_of, path)

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weighline.functions.time import in_days, instant, report_day
+from weighline.functions.time import day_of, in_days, instant, midnight, report_day
 from weighline.plans import history as h
 from weighline.plans import jobs, quality
 from weighline.plans import reports as r
@@ -22,6 +22,7 @@ from weighline.plans.clock import daily_runs, history_clock, history_span
 from weighline.session import fresh_dir
 from weighline.sources import landing, quarantine
 from weighline.sources import tables as t
+from weighline.sources.sinks import replace_range
 
 
 def _clock(df: DataFrame, as_of) -> dt.datetime:
@@ -91,43 +92,55 @@ def trailing_minutes_readings(spark: SparkSession, folder: str, as_of=None, minu
     return r.trailing_minutes_readings(w, _clock(w, as_of), minutes)
 
 
-def _whole_days(df: DataFrame, first_day, last_day, as_of):
-    """Default range: from the history's first day to the day before its clock."""
-    lo, hi = history_span(df)
-    clock = instant(as_of) if as_of is not None else (hi or dt.datetime.now())
-    first = first_day if first_day is not None else (lo or clock).date()
-    last = last_day if last_day is not None else report_day(clock)
-    return first, last, clock
+def _whole_days(df: DataFrame, first_day, last_day) -> tuple[dt.date, dt.date]:
+    """The given days, by default the first and the last date of the history."""
+    lo, hi = history_span(df) if first_day is None or last_day is None else (None, None)
+    today = dt.datetime.now()
+    return day_of(first_day or lo or today), day_of(last_day or hi or today)
 
 
 def exports_for_days(spark: SparkSession, folder: str, first_day=None, last_day=None) -> DataFrame:
     e = t.carcass_exports(spark, folder)
-    lo, hi = history_span(e)
-    first = first_day if first_day is not None else (lo or dt.datetime.now()).date()
-    last = last_day if last_day is not None else (hi or dt.datetime.now()).date()
-    return in_days(e, first, last).withColumn("created_date", F.to_date("created_at"))
+    return in_days(e, *_whole_days(e, first_day, last_day)).withColumn("created_date", F.to_date("created_at"))
 
 
 def weighing_completeness_daily(spark: SparkSession, folder: str) -> DataFrame:
     return r.weighing_completeness_daily(t.weighings(spark, folder))
 
 
-def scale_agreement_backfill(spark: SparkSession, folder: str, first_day=None, last_day=None, as_of=None) -> DataFrame:
+# Backfills replace the days of their range in the table at ``target`` (a new
+# one unless given) and return the rows that the table then holds for them.
+
+
+def scale_agreement_backfill(
+    spark: SparkSession, folder: str, first_day=None, last_day=None, as_of=None, target: str | None = None
+) -> DataFrame:
+    """Side B reaches up to ``as_of``, by default the end of the last day with readings."""
     w = t.weighings(spark, folder)
-    first, last, clock = _whole_days(w, first_day, last_day, as_of)
-    return h.scale_agreement_backfill(w, first, last, clock)
+    if as_of is not None and last_day is None:
+        last_day = report_day(as_of)
+    first, last = _whole_days(w, first_day, last_day)
+    clock = as_of or max(midnight(last + dt.timedelta(days=1)), history_clock(w))
+    rows = h.scale_agreement_backfill(w, first, last, clock)
+    return replace_range(rows, target or _out(spark, "scale_agreement_backfill"), first, last)
 
 
-def mode_share_backfill(spark: SparkSession, folder: str, first_day=None, last_day=None) -> DataFrame:
+def mode_share_backfill(
+    spark: SparkSession, folder: str, first_day=None, last_day=None, target: str | None = None
+) -> DataFrame:
     w = t.weighings(spark, folder)
-    first, last, _ = _whole_days(w, first_day, last_day, None)
-    return h.mode_share_backfill(w, first, last)
+    first, last = _whole_days(w, first_day, last_day)
+    rows = h.mode_share_backfill(w, first, last)
+    return replace_range(rows, target or _out(spark, "mode_share_backfill"), first, last)
 
 
-def missing_code_history_backfill(spark: SparkSession, folder: str, first_day=None, last_day=None) -> DataFrame:
+def missing_code_history_backfill(
+    spark: SparkSession, folder: str, first_day=None, last_day=None, target: str | None = None
+) -> DataFrame:
     e = t.carcass_exports(spark, folder)
-    first, last, _ = _whole_days(e, first_day, last_day, None)
-    return h.missing_code_history_backfill(e, first, last)
+    first, last = _whole_days(e, first_day, last_day)
+    rows = h.missing_code_history_backfill(e, first, last)
+    return replace_range(rows, target or _out(spark, "missing_code_history_backfill"), first, last)
 
 
 def tare_sample_windows(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,9 +214,7 @@ def land_weighings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def land_carcass_exports(spark: SparkSession, folder: str) -> DataFrame:
-    return landing.land_carcass_exports(
-        spark, t.table_path(folder, "carcass_exports"), _out(spark, "land_carcass_exports")
-    )
+    return landing.land_carcass_exports(t.carcass_exports(spark, folder), _out(spark, "land_carcass_exports"))
 
 
 def weighings_incremental_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -216,9 +227,9 @@ def weighings_incremental_load(spark: SparkSession, folder: str, target: str | N
 
 def carcass_exports_incremental_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     path = target or _out(spark, "carcass_exports_incremental_load")
-    source = t.table_path(folder, "carcass_exports")
-    landing.carcass_exports_incremental_load(spark, source, path)
-    return landing.carcass_exports_incremental_load(spark, source, path)
+    source = t.carcass_exports(spark, folder)
+    landing.carcass_exports_incremental_load(source, path)
+    return landing.carcass_exports_incremental_load(source, path)
 
 
 def snapshot_live_matrix_counts(spark: SparkSession, folder: str, as_of=None) -> DataFrame:

@@ -1,10 +1,9 @@
--- Missing-code figures of every day with export rows, first day to the day before the clock.
-WITH r AS (SELECT CAST(min(created_at) AS DATE) AS lo, CAST(max(created_at) AS DATE) AS hi FROM carcass_exports),
-t AS (
+-- Missing-code figures of every day with export rows, first to last.
+WITH t AS (
   SELECT CAST(x.created_at AS DATE) AS day, count(x.element_id) AS total,
          count(CASE WHEN x.matrix_code IS NULL THEN x.element_id END) AS missing
-  FROM carcass_exports x, r
-  WHERE x.created_at >= CAST(r.lo AS TIMESTAMP) AND x.created_at < CAST(r.hi AS TIMESTAMP)
+  FROM carcass_exports x
+  WHERE x.created_at IS NOT NULL
   GROUP BY 1
 )
 SELECT day AS report_date, CAST(total AS BIGINT) AS hist_total, CAST(missing AS BIGINT) AS hist_missing,

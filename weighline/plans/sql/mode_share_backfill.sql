@@ -1,9 +1,8 @@
--- Mode shares of every day from the first day of the history to the day before its clock.
-WITH r AS (SELECT CAST(min(created_at) AS DATE) AS lo, CAST(max(created_at) AS DATE) AS hi FROM weighings),
-g AS (
-  SELECT CAST(w.created_at AS DATE) AS day, w.scale_id, w.mode, count(*) AS n FROM weighings w, r
+-- Mode shares of every day of the history, first to last.
+WITH g AS (
+  SELECT CAST(w.created_at AS DATE) AS day, w.scale_id, w.mode, count(*) AS n FROM weighings w
   WHERE w.scale_id IN (22, 26, 27, 48, 49)
-    AND w.created_at >= CAST(r.lo AS TIMESTAMP) AND w.created_at < CAST(r.hi AS TIMESTAMP)
+    AND w.created_at IS NOT NULL
   GROUP BY 1, 2, 3
 ),
 s AS (SELECT *, sum(n) OVER (PARTITION BY day, scale_id) AS total FROM g)

@@ -1,12 +1,11 @@
--- Agreement of every day from the first day of the history to the day before
--- its clock, side B every scale-49 reading up to the clock; pair join form.
-WITH clock AS (SELECT max(created_at) AS as_of, CAST(min(created_at) AS DATE) AS lo FROM weighings),
-a AS (
-  SELECT w.*, CAST(w.created_at AS DATE) AS day FROM weighings w, clock
+-- Agreement of every day of the history, first to last, side B every scale-49
+-- reading with a time; pair join form.
+WITH a AS (
+  SELECT w.*, CAST(w.created_at AS DATE) AS day FROM weighings w
   WHERE w.scale_id = 48 AND w.element_id IS NOT NULL
-    AND w.created_at >= CAST(clock.lo AS TIMESTAMP) AND w.created_at < CAST(CAST(clock.as_of AS DATE) AS TIMESTAMP)
+    AND w.created_at IS NOT NULL
 ),
-b AS (SELECT w.* FROM weighings w, clock WHERE w.scale_id = 49 AND w.element_id IS NOT NULL AND w.created_at <= clock.as_of),
+b AS (SELECT w.* FROM weighings w WHERE w.scale_id = 49 AND w.element_id IS NOT NULL AND w.created_at IS NOT NULL),
 q AS (
   SELECT a.day, a.element_id FROM a JOIN b ON a.element_id = b.element_id
   WHERE a.mode = 3 AND b.mode = 3
@@ -21,9 +20,9 @@ tot AS (
   GROUP BY a.day
 ),
 cnt AS (
-  SELECT CAST(w.created_at AS DATE) AS day, count(DISTINCT w.element_id) AS e FROM weighings w, clock
+  SELECT CAST(w.created_at AS DATE) AS day, count(DISTINCT w.element_id) AS e FROM weighings w
   WHERE w.scale_id IN (48, 49)
-    AND w.created_at >= CAST(clock.lo AS TIMESTAMP) AND w.created_at < CAST(CAST(clock.as_of AS DATE) AS TIMESTAMP)
+    AND w.created_at IS NOT NULL
   GROUP BY 1
 )
 SELECT tot.day AS report_date, CAST(tot.p AS BIGINT) AS pair_count, CAST(cnt.e AS BIGINT) AS element_count,

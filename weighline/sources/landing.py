@@ -3,67 +3,48 @@
 Layout of a landed table::
 
     <table>/created_date=<d>/load_id=<k>/part-*.parquet
-    <table>/_loads/                       commit log, one row per finished load
-
-Every run is a *load* with its own ``load_id``. A load first writes its rows,
-replacing any partitions ``(d, k)`` a stopped attempt of the same load left,
-and only then records itself in the log. A run reads the log to find what is
-landed: readings above the logged high-water id for the weighings (new by
-id, so late readings with old time stamps still arrive), and source files not
-yet logged for the export history, which has no key and only grows by new
-files. A load that stopped before its log entry is redone under the same id,
-and its rerun is a superset of what it wrote, so nothing lands twice.
+
+Every run is a *load* and writes under a ``load_id`` of its own, so it never
+touches what earlier loads wrote. What is missing is found by comparing the
+rows themselves, not by file names, time stamps or a high-water mark: source
+and table are first counted per group (dates for the exports, id ranges for the
+readings), and only the span in which the source holds more is compared row by
+row. Rows that arrive late, in a file that grew or in one that was renamed land
+once, and a run that was stopped is completed by the next one.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
+from weighline.functions.time import date_lit
 from weighline.schemas import CARCASS_EXPORTS, WEIGHINGS, conform
 from weighline.sources.sinks import read_folder
 
-LOG = "_loads"
-LOG_SCHEMA = StructType(
-    [
-        StructField("load_id", IntegerType()),
-        StructField("high_water_id", LongType()),
-        StructField("source_file", StringType()),
-        StructField("committed_at", TimestampNTZType()),
-    ]
-)
+#: Consecutive ids that are counted together when readings are compared.
+ID_RANGE = 1 << 20
 
+#: Rows per landed file; keeps files near a few hundred MB however large a day is.
+MAX_ROWS_PER_FILE = 5_000_000
 
-def _landed_schema(schema: StructType) -> StructType:
-    return StructType(
-        [*schema.fields, StructField("created_date", DateType()), StructField("load_id", IntegerType())]
-    )
+
+def _landed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    partitions = [StructField("created_date", DateType()), StructField("load_id", IntegerType())]
+    return read_folder(spark, path, StructType([*schema.fields, *partitions]))
 
 
 def read_landed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A landed table with its declared columns plus ``created_date``."""
-    full = _landed_schema(schema)
-    return read_folder(spark, path, full).select(*schema.fieldNames(), "created_date")
-
+    return _landed(spark, path, schema).select(*schema.fieldNames(), "created_date")
 
-def load_log(spark: SparkSession, path: str) -> DataFrame:
-    return read_folder(spark, f"{path}/{LOG}", LOG_SCHEMA)
 
+def _dated(df: DataFrame, schema: StructType) -> DataFrame:
+    return conform(df, schema).withColumn("created_date", F.to_date("created_at"))
 
-def _with_partitions(df: DataFrame, schema: StructType, load_id: int) -> DataFrame:
-    return conform(df, schema).withColumn("created_date", F.to_date("created_at")).withColumn(
-        "load_id", F.lit(load_id).cast("int")
-    )
 
-
-# Rows per landed file; keeps files near a few hundred MB however large a day is.
-MAX_ROWS_PER_FILE = 5_000_000
-
-
-def _write_load(df: DataFrame, path: str, overwrite_all: bool) -> None:
+def _write_load(df: DataFrame, path: str, load_id: int, overwrite_all: bool = False) -> None:
     """Write one load, each task's rows sorted by time within its date.
 
     Sorting by ``created_at`` inside each date gives every Parquet row group a
@@ -71,69 +52,76 @@ def _write_load(df: DataFrame, path: str, overwrite_all: bool) -> None:
     day (the trailing-minutes sample reads a sliver of it). The sort is local
     to each task: the load adds no shuffle.
     """
-    ordered = df.sortWithinPartitions("created_date", "load_id", "created_at")
+    ordered = df.withColumn("load_id", F.lit(load_id)).sortWithinPartitions("created_date", "created_at")
     writer = ordered.write.partitionBy("created_date", "load_id").mode("overwrite").option(
         "maxRecordsPerFile", MAX_ROWS_PER_FILE
     )
-    writer = writer.option("partitionOverwriteMode", "static" if overwrite_all else "dynamic")
-    writer.parquet(path)
+    writer.option("partitionOverwriteMode", "static" if overwrite_all else "dynamic").parquet(path)
+
+
+def _lacking_span(source: DataFrame, landed: DataFrame, group: Column):
+    """Lowest and highest ``group`` of which the source holds more rows, and whether its NULL group does.
+
+    One row reaches the caller, whatever the size of the tables.
+    """
+    rows = source.select(group.alias("part"), F.lit(1).alias("n")).unionByName(
+        landed.select(group.alias("part"), F.lit(-1).alias("n"))
+    )
+    lacking = rows.groupBy("part").agg(F.sum("n").alias("n")).where("n > 0")
+    return lacking.agg(
+        F.min("part").alias("lo"), F.max("part").alias("hi"), F.count_if(F.col("part").isNull()).alias("nulls")
+    ).first()
 
 
-def _commit(spark: SparkSession, path: str, rows: list[tuple]) -> None:
-    now = dt.datetime.now()
-    spark.createDataFrame([(*r, now) for r in rows], LOG_SCHEMA).write.mode("append").parquet(f"{path}/{LOG}")
+def _next_load(landed: DataFrame) -> int:
+    return (landed.agg(F.max("load_id")).first()[0] or 0) + 1
 
 
 def land_weighings(source: DataFrame, path: str) -> DataFrame:
     """Land every reading once, typed as declared, partitioned by date; a rerun replaces the table."""
-    spark = source.sparkSession
-    high = source.agg(F.max("weighing_id")).first()[0]
-    rows = source.where(F.col("weighing_id") <= high) if high is not None else source
-    _write_load(_with_partitions(rows, WEIGHINGS, 0), path, overwrite_all=True)
-    _commit(spark, path, [(0, high, None)])
-    return read_landed(spark, path, WEIGHINGS)
-
-
-def _next_load(log: DataFrame) -> tuple[int, int | None]:
-    row = log.agg(F.max("load_id"), F.max("high_water_id")).first()
-    return (0 if row[0] is None else row[0] + 1), row[1]
+    _write_load(_dated(source, WEIGHINGS), path, 0, overwrite_all=True)
+    return read_landed(source.sparkSession, path, WEIGHINGS)
 
 
 def weighings_incremental_load(source: DataFrame, path: str) -> DataFrame:
-    """Land readings whose id is above the committed high-water mark; safe to rerun at any point."""
+    """Land the readings whose ids are not landed yet; safe to rerun at any point.
+
+    Readings stored late under an id below those already landed arrive too.
+    """
     spark = source.sparkSession
-    load_id, high_water = _next_load(load_log(spark, path))
-    pending = source if high_water is None else source.where(F.col("weighing_id") > F.lit(high_water))
-    upper = pending.agg(F.max("weighing_id")).first()[0]
-    if upper is not None:
-        batch = pending.where(F.col("weighing_id") <= F.lit(upper))
-        _write_load(_with_partitions(batch, WEIGHINGS, load_id), path, overwrite_all=False)
-        _commit(spark, path, [(load_id, upper, None)])
+    landed = _landed(spark, path, WEIGHINGS)
+    span = _lacking_span(source, landed, F.floor(F.col("weighing_id") / F.lit(ID_RANGE)))
+    if span.lo is not None:
+        within = F.col("weighing_id").between(F.lit(span.lo * ID_RANGE), F.lit((span.hi + 1) * ID_RANGE - 1))
+        known = landed.where(within).select("weighing_id")
+        _write_load(
+            _dated(source, WEIGHINGS).where(within).join(known, "weighing_id", "left_anti"), path, _next_load(landed)
+        )
     return read_landed(spark, path, WEIGHINGS)
 
 
-def _files(spark: SparkSession, source_path: str) -> list[str]:
-    return sorted(spark.read.parquet(source_path).inputFiles())
-
-
-def land_carcass_exports(spark: SparkSession, source_path: str, path: str) -> DataFrame:
+def land_carcass_exports(source: DataFrame, path: str) -> DataFrame:
     """Land every export record as often as it occurs, partitioned by date; a rerun replaces the table."""
-    files = _files(spark, source_path)
-    _write_load(_with_partitions(spark.read.parquet(*files), CARCASS_EXPORTS, 0), path, overwrite_all=True)
-    _commit(spark, path, [(0, None, f) for f in files])
-    return read_landed(spark, path, CARCASS_EXPORTS)
+    _write_load(_dated(source, CARCASS_EXPORTS), path, 0, overwrite_all=True)
+    return read_landed(source.sparkSession, path, CARCASS_EXPORTS)
 
 
-def carcass_exports_incremental_load(spark: SparkSession, source_path: str, path: str) -> DataFrame:
-    """Land the source files not landed yet; repeated rows stay repeated, none is landed twice.
+def carcass_exports_incremental_load(source: DataFrame, path: str) -> DataFrame:
+    """Land each export record as often as the table lacks it; safe to rerun at any point.
 
-    Only file names and the small commit log reach the driver, never rows.
+    Export records have no key and may repeat, so the table is made equal to the
+    source as a multiset.
     """
-    log = load_log(spark, path)
-    load_id, _ = _next_load(log)
-    done = {r[0] for r in log.where(F.col("source_file").isNotNull()).select("source_file").distinct().collect()}
-    new = [f for f in _files(spark, source_path) if f not in done]
-    if new:
-        _write_load(_with_partitions(spark.read.parquet(*new), CARCASS_EXPORTS, load_id), path, overwrite_all=False)
-        _commit(spark, path, [(load_id, None, f) for f in new])
+    spark = source.sparkSession
+    landed = _landed(spark, path, CARCASS_EXPORTS)
+    wanted = _dated(source, CARCASS_EXPORTS)
+    span = _lacking_span(wanted, landed, F.col("created_date"))
+    within = F.lit(False)
+    if span.lo is not None:
+        within = within | F.col("created_date").between(date_lit(span.lo), date_lit(span.hi))
+    if span.nulls:
+        within = within | F.col("created_date").isNull()
+    if span.lo is not None or span.nulls:
+        known = landed.where(within).select(wanted.columns)
+        _write_load(wanted.where(within).exceptAll(known), path, _next_load(landed))
     return read_landed(spark, path, CARCASS_EXPORTS)

@@ -5,8 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from weighline.functions.time import date_lit
+from weighline.session import fresh_dir
 from weighline.sources.jdbc import append_jdbc
 from weighline.sources.paths import exists
 
@@ -58,6 +61,26 @@ def replace_days(df: DataFrame, path: str, partition: str = "report_date") -> No
     )
 
 
+def replace_range(df: DataFrame, path: str, first_day, last_day, partition: str = "report_date") -> DataFrame:
+    """Make the days from ``first_day`` to ``last_day`` hold exactly ``df``'s rows; returns the rows of these days.
+
+    The report is computed once, into a folder of its own. Days that have rows in
+    the table but none in ``df`` are emptied, the others overwritten; a run that is
+    stopped in between is completed by running it again. Only the emptied dates
+    reach the driver.
+    """
+    spark = df.sparkSession
+    staged = fresh_dir(spark, "range")
+    df.write.parquet(staged)
+    rows = spark.read.schema(df.schema).parquet(staged)
+    in_range = F.col(partition).between(date_lit(first_day), date_lit(last_day))
+    before = read_folder(spark, path, df.schema).where(in_range).select(partition).distinct()
+    for day in before.join(rows, partition, "left_anti").collect():
+        replace_day(rows.limit(0), path, day[0], partition)
+    replace_days(rows, path, partition)
+    return read_folder(spark, path, df.schema).where(in_range).select(df.columns)
+
+
 def _connection(spark: SparkSession, target: JdbcTable):
     jvm = spark.sparkContext._jvm
     driver = target.properties.get("driver")
