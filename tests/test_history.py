@@ -132,3 +132,13 @@ def test_weekly_sketch_counts_within_five_percent(spark, odd):
     approx = {x.week_start: x.element_count for x in r.weekly_element_counts_approx(r.element_count_sketches(odd)).collect()}
     assert set(approx) == set(exact)
     assert all(abs(approx[k] - v) <= 0.05 * v for k, v in exact.items())
+
+
+def test_replay_takes_any_number_of_runs(spark):
+    w = weighings(spark)
+    start = dt.datetime(2021, 4, 13, 23, 0)
+    runs = [start + dt.timedelta(seconds=5 * i) for i in range(25_000)]
+    out = {x.run_at: tuple(x)[1:] for x in h.scale_agreement_replay(w, runs).collect()}
+    for run in (runs[0], runs[9_000], runs[18_005], runs[-1]):
+        want = r.scale_agreement(w, run).first()
+        assert out.get(run) == (tuple(want) if want else None)

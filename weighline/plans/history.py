@@ -10,9 +10,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Sequence
 from decimal import Decimal
+from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DateType, IntegerType, StructField, StructType, TimestampNTZType
 
 from weighline.functions.time import at_or_before, date_lit, in_days, instant, on_day, report_day
 from weighline.operators.agreement import (
@@ -30,10 +33,13 @@ from weighline.operators.round_robin import round_robin
 from weighline.plans import reports as r
 from weighline.schemas import SCALE_AGREEMENT_RUN
 
-# A replay takes its run instants as a list; its size is checked before the
-# list is shipped to the executors inside the plan.
-MAX_RUNS = 20_000
-
+RUNS_BY_DAY = StructType(
+    [
+        StructField("run_day", DateType()),
+        StructField("earlier_runs", IntegerType()),
+        StructField("day_runs", ArrayType(TimestampNTZType())),
+    ]
+)
 WINDOW_COLUMNS = ["window_start", "position", "weighing_id", "scale_id", "tare", "created_at"]
 
 
@@ -124,12 +130,24 @@ def tare_sample_windows(
 
 def _runs(spark: SparkSession, runs: Iterable) -> tuple[list[dt.datetime], DataFrame]:
     instants = sorted({instant(x) for x in runs})
-    if len(instants) > MAX_RUNS:
-        raise ValueError(f"{len(instants)} run instants; replay at most {MAX_RUNS} per job")
     df = spark.createDataFrame([(x, i + 1) for i, x in enumerate(instants)], "run_at timestamp_ntz, run_index int")
     return instants, df
 
 
+def _runs_by_day(spark: SparkSession, instants: list[dt.datetime]) -> DataFrame:
+    """Per calendar day from the first run to the last: the runs of earlier days, and the day's own runs."""
+    own = {day: list(runs) for day, runs in groupby(instants, dt.datetime.date)}
+    days, earlier = [], 0
+    for offset in range((instants[-1].date() - instants[0].date()).days + 1):
+        day = instants[0].date() + dt.timedelta(days=offset)
+        days.append({"run_day": day, "earlier_runs": earlier, "day_runs": own.get(day, [])})
+        earlier += len(own.get(day, []))
+    kinds = pa.schema(
+        [("run_day", pa.date32()), ("earlier_runs", pa.int32()), ("day_runs", pa.list_(pa.timestamp("us")))]
+    )
+    return spark.createDataFrame(pa.Table.from_pylist(days, kinds), RUNS_BY_DAY)
+
+
 def tare_sample_replay(
     weighings: DataFrame,
     runs: Iterable,
@@ -204,9 +222,13 @@ def scale_agreement_replay(
     counts = distinct_elements(r.on_scales(days, [scale_a, scale_b]), ["report_date"]).join(run_df, "report_date")
 
     # Each side-B reading belongs to the first run at or after it: its index
-    # is one more than the number of runs before it.
-    run_times = F.array(*[F.lit(x.isoformat(" ")).cast("timestamp_ntz") for x in instants])
-    b_rows = r.on_scale(at_or_before(weighings, max(instants)), scale_b).withColumn("run_index", (F.size(F.filter(run_times, lambda x: x < F.col("created_at"))) + 1).cast("int"))
+    # is one more than the number of runs before it. Days before the first run
+    # are not in the table of days and have none.
+    b_rows = r.on_scale(at_or_before(weighings, max(instants)), scale_b).join(
+        _runs_by_day(spark, instants), F.to_date("created_at") == F.col("run_day"), "left"
+    )
+    before = F.col("earlier_runs") + F.size(F.filter("day_runs", lambda x: x < F.col("created_at")))
+    b_rows = b_rows.withColumn("run_index", F.coalesce(before, F.lit(0)) + 1)
     b_parts = element_stats(b_rows, ["run_index"], mode)
 
     # One ordered list per element: its side-B parts (kind 0) and the runs
@@ -312,7 +334,7 @@ def scale_pair_agreement_matrix(
     sums = pair_sums(pairs, ["scale_a", "scale_b", "report_date"])
 
     index = (F.array_position(F.array(*[F.lit(s) for s in scales]), F.col("scale_id")) - 1).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1), index)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), index)
     masks = (
         day_rows.where(F.col("element_id").isNotNull())
         .groupBy("element_id")
@@ -321,7 +343,7 @@ def scale_pair_agreement_matrix(
         .agg(F.count(F.lit(1)).alias("elements"))
     )
     ordered = F.array(*[
-        F.struct(F.lit(x).alias("scale_a"), F.lit(y).alias("scale_b"), F.lit((1 << i) | (1 << j)).alias("bits"))
+        F.struct(F.lit(x).alias("scale_a"), F.lit(y).alias("scale_b"), F.lit((1 << i) | (1 << j)).cast("bigint").alias("bits"))
         for i, x in enumerate(scales) for j, y in enumerate(scales) if i != j
     ])
     counts = (

@@ -16,7 +16,7 @@ def duplicate_readings(weighings: DataFrame, seconds: int = 2, bucket_seconds: i
     has a lower id and was taken at most ``seconds`` earlier.
 
     One row per repeat, with the id of the reading it repeats and the delay in
-    microseconds. Rows are ordered within (key, ``bucket_seconds`` window);
+    microseconds. A missing mode or weight equals another missing one. Rows are ordered within (key, ``bucket_seconds`` window);
     a reading in the last ``seconds`` of its window is also copied into the
     next window, where it may be the predecessor of that window's first
     readings. So every possible predecessor is seen, no pairs are formed, only
@@ -29,7 +29,6 @@ def duplicate_readings(weighings: DataFrame, seconds: int = 2, bucket_seconds: i
     width = f"{bucket_seconds} seconds"
     rows = weighings.where(
         F.col("created_at").isNotNull() & F.col("element_id").isNotNull() & F.col("scale_id").isNotNull()
-        & F.col("mode").isNotNull() & F.col("net_weight").isNotNull()
     ).select("weighing_id", *REPEAT_KEY, "created_at")
     own = rows.withColumn("bucket", F.window("created_at", width).start).withColumn("own", F.lit(True))
     step = F.make_dt_interval(secs=F.lit(bucket_seconds))

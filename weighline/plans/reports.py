@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weighline.functions.numeric import truncated_percent
@@ -55,6 +55,17 @@ def on_scales(df: DataFrame, scales: Sequence[int]) -> DataFrame:
     return df.where(F.col("scale_id").isin(list(scales)))
 
 
+def _among_elements(rows: DataFrame) -> Column:
+    """Whether an element is untagged (0) or within the range of the tagged elements of ``rows``.
+
+    Ids rise with time, so this leaves most of a long history out before it is
+    aggregated; the range is found while the query runs.
+    """
+    tagged = rows.where(F.col("element_id") != 0)
+    lowest, highest = (tagged.select(end("element_id")).scalar() for end in (F.min, F.max))
+    return (F.col("element_id") == 0) | F.col("element_id").between(lowest, highest)
+
+
 def agreement_sides(
     weighings: DataFrame,
     as_of,
@@ -72,7 +83,7 @@ def agreement_sides(
     a_rows = on_scale(on_day(weighings, day), scale_a).where(F.col("element_id").isNotNull())
     a = element_stats(a_rows, mode=mode)
     b_rows = on_scale(at_or_before(weighings, as_of), scale_b)
-    b = element_stats(b_rows, mode=mode)
+    b = element_stats(b_rows.where(_among_elements(a_rows)), mode=mode)
     return a, b
 
 

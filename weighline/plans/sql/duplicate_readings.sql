@@ -5,7 +5,6 @@ WITH k AS (
          lag(weighing_id) OVER w AS repeats_id, lag(created_at) OVER w AS before
   FROM weighings
   WHERE created_at IS NOT NULL AND element_id IS NOT NULL AND scale_id IS NOT NULL
-    AND mode IS NOT NULL AND net_weight IS NOT NULL
   WINDOW w AS (PARTITION BY element_id, scale_id, mode, net_weight ORDER BY created_at, weighing_id)
 )
 SELECT weighing_id, repeats_id, element_id, scale_id, mode, net_weight, created_at,
