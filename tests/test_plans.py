@@ -41,9 +41,10 @@ def test_round_robin_is_cut_before_the_shuffle(w):
     assert plan(h.tare_sample_windows(w)).count("WindowGroupLimit") >= 2
 
 
-def test_side_b_is_restricted_by_a_broadcast_semi_join(w):
+def test_side_b_is_restricted_to_the_days_range_of_elements(w):
     text = plan(r.scale_agreement(w, AS_OF))
-    assert "LeftSemi" in text and "BroadcastExchange" in text
+    bounded = [x for x in text.splitlines() if "Filter" in x and "scale_id" in x and "= 49" in x and "subquery" in x.lower()]
+    assert bounded and all("element_id" in x for x in bounded)
 
 
 def test_batch_reports_run_without_python(spark, data_dir):
