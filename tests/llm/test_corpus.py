@@ -157,6 +157,22 @@ def test_embedding_links_match_all_pairs(spark):
     assert found == expected | dict.fromkeys(range(900, 905), 0)
 
 
+def test_embedding_links_in_a_large_dense_label(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "FULL_ROWS", embeddings.BLOCK_ROWS)  # so that this label is dealt to buckets
+    # Made-up vectors that all lie close to one another, but only each one and its partner close enough to link.
+    random = np.random.default_rng(3)
+    apart = random.standard_normal((2500, 128)) / np.sqrt(128)
+    nearby = apart + 0.6 * random.standard_normal(apart.shape) / np.sqrt(128)
+    vectors = np.concatenate([apart, nearby / np.sqrt(1.36)]) * 0.4
+    vectors[:, 0] += 0.9
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = (units @ units.T >= 0.93).sum(axis=1) - 1
+    assert 2000 < expected.sum() < 6000
+    table = spark.createDataFrame([(i, v, 1) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: r.n_links for r in embeddings.near_duplicates(table).collect()}
+    assert sum(found[i] != n for i, n in enumerate(expected.tolist())) <= 2
+
+
 def test_archives_round_trip(spark, scratch):
     pages = [(3, "http://a", "<p>é</p>"), (1, "http://b\n", "<p>é</p>"), (2, None, None), (4, "c", ""), (5, "d", "x" * 100_000)]
     table = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(2)

@@ -1,11 +1,15 @@
-"""Near duplicates among embeddings with the same label, by sorted projection passes.
+"""Near duplicates among embeddings with the same label, by passes of random projections.
 
-Each pass hashes vectors to the signs of random projections, strings the signs
-together, sorts by them, and compares every vector with the next few in that
-order. Similar vectors share long prefixes of signs in some passes, so the links
-found in all passes join them into components. Links are then counted in full:
-vectors close enough to their component's centre are all linked to one another
-without a comparison, and only the remaining ones are compared, block by block.
+Labels of up to ``FULL_ROWS`` vectors are compared in full. In larger ones, each pass puts
+vectors with the same signs of a few random projections into one bucket and
+compares all vectors of a bucket. The chance that two similar vectors share a
+bucket depends on their angle alone, not on how crowded their surroundings are,
+so the number of passes that keeps misses rare follows from the label's size.
+
+The links found join vectors into components, and links are then counted in full.
+In both steps, vectors close enough to the centre of their group are all linked
+to one another without a comparison, and only the remaining ones are compared,
+block by block.
 
 Vectors that are null, zero, or hold null or non-finite numbers, and those
 without a label, link with nothing. Vectors of different lengths never link. Rows
@@ -14,7 +18,7 @@ that repeat an id count as one vector.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,13 +30,14 @@ from weighline.llm.components import components
 from weighline.llm.tables import keep, read
 
 LEAST_COSINE = 0.93
-PASSES = 16
-#: Following vectors that each one is compared with in each pass.
-NEIGHBOURS = 24
+#: Greatest chance that two vectors at the least cosine never share a bucket.
+MISSED = 1e-4
 BLOCK_ROWS = 2048
+#: Up to this size, comparing a whole label moves fewer rows than passes over its buckets would.
+FULL_ROWS = 8 * BLOCK_ROWS
 
 _UNITS = "vec_id long, label long, size int, unit binary"
-_KEYED = "pass int, label long, size int, code long, vec_id long, unit binary"
+_KEYED = "label long, size int, bits int, crowded boolean, pass int, code long, vec_id long, unit binary"
 
 
 def unit_vectors(embeddings: DataFrame) -> DataFrame:
@@ -59,48 +64,45 @@ def _vectors(column: pa.Array, size: int) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.float64).reshape(-1, size)
 
 
+def passes(bits: int) -> int:
+    """Passes over buckets of so many signs that miss a pair at the least cosine with a chance of ``MISSED`` at most."""
+    shared = (1 - np.arccos(LEAST_COSINE) / np.pi) ** bits
+    return 1 if not bits else int(np.ceil(np.log(MISSED) / np.log1p(-shared)))
+
+
 def _project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each vector and pass, with the pass's 63 signs as one number."""
-    powers = np.int64(1) << np.arange(62, -1, -1, dtype=np.int64)
+    """A row for each vector and pass, with the pass's signs as one number."""
     for batch in batches:
-        sizes = batch.column("size").to_numpy()
-        for size in np.unique(sizes).tolist():
-            part = batch.filter(pa.array(sizes == size))
+        kinds = np.stack([batch.column(c).to_numpy() for c in ("size", "bits")])
+        for size, bits in np.unique(kinds, axis=1).T.tolist():
+            part = batch.filter(pa.array((kinds[0] == size) & (kinds[1] == bits)))
             vectors = _vectors(part.column("unit"), size)
-            for k in range(PASSES):
-                signs = vectors @ np.random.default_rng((k, size)).standard_normal((size, 63)) > 0
-                columns = [pa.array(np.full(len(part), k, np.int32)), *(part.column(c) for c in ("label", "size")), pa.array(signs @ powers)]
+            for k in range(passes(bits)):
+                signs = vectors @ np.random.default_rng((k, size)).standard_normal((size, bits)) > 0
+                codes = signs @ (np.int64(1) << np.arange(bits, dtype=np.int64))
+                columns = [*(part.column(c) for c in ("label", "size", "bits", "crowded")), pa.array(np.full(len(part), k, np.int32)), pa.array(codes, pa.int64())]
                 yield pa.RecordBatch.from_arrays([*columns, part.column("vec_id"), part.column("unit")], [c.split()[0] for c in _KEYED.split(", ")])
 
 
-def _link_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links that join the similar vectors among neighbours of sorted rows, one a row at most."""
-    carried = None
-    for batch in batches:
-        if carried is not None:
-            batch = pa.Table.from_batches([carried, batch]).combine_chunks().to_batches()[0]
-        carried = batch.slice(max(0, len(batch) - NEIGHBOURS))
-        group = np.stack([batch.column(c).to_numpy() for c in ("pass", "label", "size")])
-        ids, ends = batch.column("vec_id").to_numpy(), np.flatnonzero(np.any(group[:, 1:] != group[:, :-1], axis=0)) + 1
-        root = np.arange(len(ids)).tolist()
-        links = []
-
-        def find(i: int, root: list[int] = root) -> int:
-            while root[i] != i:
-                root[i] = i = root[root[i]]
-            return i
-
-        for start, end in zip([0, *ends.tolist()], [*ends.tolist(), len(ids)], strict=True):
-            vectors = _vectors(batch.column("unit").slice(start, end - start), int(group[2, start])) if end > start else np.zeros((0, 1))
-            for shift in range(1, min(NEIGHBOURS + 1, end - start)):
-                near = np.einsum("ij,ij->i", vectors[shift:], vectors[:-shift]) >= LEAST_COSINE
-                for i in (np.flatnonzero(near) + start).tolist():
-                    a, b = find(i), find(i + shift)
-                    if a != b:
-                        root[max(a, b)] = min(a, b)
-                        links.append((ids[i], ids[i + shift]))
-        pairs = np.array(links, np.int64).reshape(-1, 2)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+def _link_block(rim: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
+    """Links that join the similar vectors of one pair of blocks, one a vector at most."""
+    if not len(rim) or not len(members):
+        return pd.DataFrame({"a": [], "b": []}).astype("int64")
+    left, right = (np.frombuffer(b"".join(x["unit"]), np.float64).reshape(len(x), -1) for x in (rim, members))
+    near, ids, others = left @ right.T >= LEAST_COSINE, rim["vec_id"].to_numpy(), members["vec_id"].to_numpy()
+    done, reached = np.zeros(len(ids), bool), np.zeros(len(others), bool)
+    found = [np.zeros((0, 2), np.int64)]
+    for i in range(len(ids)):
+        rows = np.array([] if done[i] else [i], np.int64)
+        while len(rows):
+            done[rows] = True
+            columns = np.flatnonzero(near[rows].any(axis=0) & ~reached)
+            reached[columns] = True
+            rows = np.flatnonzero(near[:, columns].any(axis=1) & ~done)
+            joined = np.concatenate([others[columns], ids[rows]])
+            found.append(np.stack([np.full(len(joined), ids[i]), joined], axis=1))
+    links = np.concatenate(found)
+    return pd.DataFrame(links[links[:, 0] != links[:, 1]], columns=["a", "b"])
 
 
 def _count_block(rim: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
@@ -114,14 +116,17 @@ def _count_block(rim: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"vec_id": ids, "links": np.concatenate([linked.sum(axis=1), linked[:, core].sum(axis=0)])})
 
 
-def count_links(members: DataFrame) -> DataFrame:
-    """Exact number of links of each vector (component, vec_id, size, unit) within its component."""
+def _compare(members: DataFrame, block: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str) -> tuple[DataFrame, DataFrame]:
+    """Core vectors of each component (component, vec_id, unit, crowded), and what ``block`` finds between the others and all.
+
+    Core vectors are all linked to one another. Only crowded components, which may exceed a block, are searched for them.
+    """
     half = float(np.cos(np.arccos(LEAST_COSINE) / 2 - 1e-6))
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sums of the vectors of each component within a batch, by place."""
         for batch in batches:
-            table = pd.DataFrame({"component": batch.column("component").to_numpy(), "unit": batch.column("unit").to_pylist()})
+            table = pd.DataFrame({"component": batch.column("component").to_pylist(), "unit": batch.column("unit").to_pylist()})
             for component, units in table.groupby("component")["unit"]:
                 total = np.frombuffer(b"".join(units), np.float64).reshape(len(units), -1).sum(axis=0)
                 columns = [np.full(len(total), component), np.arange(len(total)), total]
@@ -132,18 +137,18 @@ def count_links(members: DataFrame) -> DataFrame:
         for batch in batches:
             core = []
             for unit, centre in zip(batch.column("unit").to_pylist(), batch.column("centre").to_pylist(), strict=True):
-                middle = np.array(centre)
-                core.append(bool(np.frombuffer(unit, np.float64) @ middle >= half * np.linalg.norm(middle) > 0))
+                middle = np.array(centre or 0.0)
+                core.append(centre is not None and bool(np.frombuffer(unit, np.float64) @ middle >= half * np.linalg.norm(middle) > 0))
             columns = [*(batch.column(c) for c in ("component", "vec_id", "unit")), pa.array(core, pa.bool_())]
             yield pa.RecordBatch.from_arrays(columns, ["component", "vec_id", "unit", "core"])
 
-    sums = members.select("component", "unit").mapInArrow(spread, "component long, place long, total double")
+    sums = members.where("crowded").select("component", "unit").mapInArrow(spread, "component string, place long, total double")
     sums = sums.groupBy("component", "place").agg(F.sum("total").alias("total"))
     centres = sums.groupBy("component").agg(F.expr("transform(array_sort(collect_list(struct(place, total))), x -> x.total)").alias("centre"))
-    marked = keep(members.join(centres, "component").select("component", "vec_id", "unit", "centre").mapInArrow(
-        mark, "component long, vec_id long, unit binary, core boolean"), "marked_vectors")
+    marked = keep(members.join(centres, "component", "left").select("component", "vec_id", "unit", "centre").mapInArrow(
+        mark, "component string, vec_id long, unit binary, core boolean"), "marked_vectors")
     blocks = marked.groupBy("component").agg(
-        F.count_if("core").alias("in_core"), F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"),
+        F.count_if("core").alias("in_core"), F.expr("min(vec_id) filter (where core)").alias("first"), F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"),
         F.ceil(F.count_if(~F.col("core")) / BLOCK_ROWS).alias("rim_blocks"),
     )
     dealt = marked.join(blocks, "component")
@@ -154,17 +159,36 @@ def count_links(members: DataFrame) -> DataFrame:
         "component", F.expr(every.format("rim_blocks")).alias("i"), F.expr(own.format("blocks")).alias("j"), "vec_id", "unit", "core"
     )
     keys = ("component", "i", "j")
-    compared = rim.groupBy(*keys).cogroup(facing.groupBy(*keys)).applyInPandas(_count_block, "vec_id long, links long")
-    certain = dealt.where("core").select("vec_id", (F.col("in_core") - 1).alias("links"))
+    compared = rim.groupBy(*keys).cogroup(facing.groupBy(*keys)).applyInPandas(block, schema)
+    return dealt.where("core"), compared
+
+
+def find_links(units: DataFrame) -> DataFrame:
+    """Links (a, b) that join the similar vectors (vec_id, label, size, unit) of each label."""
+    bits = F.expr(f"if(count(*) > {FULL_ROWS}, cast(ceil(log2(count(*) / {BLOCK_ROWS})) as int), 0)")
+    large = units.groupBy("label", "size").agg(F.count("*").alias("rows"), bits.alias("bits")).where(f"rows > {BLOCK_ROWS}")
+    sized = units.join(large, ["label", "size"], "left").select(
+        "vec_id", "label", "size", F.coalesce("bits", F.lit(0)).alias("bits"), F.expr("rows is not null").alias("crowded"), "unit"
+    )
+    buckets = sized.mapInArrow(_project, _KEYED).select(
+        F.concat_ws(" ", "label", "size", "pass", "code").alias("component"), "vec_id", "unit", "crowded"
+    )
+    core, compared = _compare(keep(buckets, "buckets"), _link_block, "a long, b long")
+    return core.select(F.col("vec_id").alias("a"), F.col("first").alias("b")).union(compared)
+
+
+def count_links(members: DataFrame) -> DataFrame:
+    """Exact number of links of each vector (component, vec_id, unit) within its component."""
+    members = members.select(F.col("component").cast("string"), "vec_id", "unit", F.lit(True).alias("crowded"))
+    core, compared = _compare(members, _count_block, "vec_id long, links long")
+    certain = core.select("vec_id", (F.col("in_core") - 1).alias("links"))
     return certain.union(compared).groupBy("vec_id").agg(F.sum("links").alias("n_links"))
 
 
 def near_duplicates(embeddings: DataFrame) -> DataFrame:
     """Links, component and whether it is kept, for each vector (vec_id, embedding, label)."""
     units = keep(unit_vectors(embeddings), "unit_vectors")
-    order = ["pass", "label", "size", "code"]
-    ordered = units.mapInArrow(_project, _KEYED).repartitionByRange(*order, "vec_id").sortWithinPartitions(*order, "vec_id")
-    found = components(ordered.mapInArrow(_link_neighbours, "a long, b long")).withColumnRenamed("id", "vec_id")
+    found = components(find_links(units)).withColumnRenamed("id", "vec_id")
     links = count_links(units.join(found, "vec_id"))
     return (
         embeddings.select(F.col("vec_id").cast("long")).distinct().join(found, "vec_id", "left").join(links, "vec_id", "left")
