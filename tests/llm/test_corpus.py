@@ -115,6 +115,16 @@ def test_private_data_by_form_and_by_context(spark):
     assert private_data.known_forms("é a@b.cd 1.2.3.400 x 4111 1111 1111 1111") == [(2, 0, 8), (21, 2, 40)]
 
 
+def test_private_data_in_groups_of_digits(spark):
+    # Made-up phone numbers without a plus sign, written in groups.
+    rows = [(i, f"word{i} office phone +1 ({i + 200}) 555-{1000 + i} end") for i in range(60)]
+    grouped = ["555 123 4567", "(212) 555-1234", "212.555 1234", "555-98765"]
+    rows += [(100 + i, f"the office phone {number}, then 3 4x") for i, number in enumerate(grouped)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = {r.doc_id: r.text for r in private_data.redact(documents, private_data.learn_patterns(documents)).collect()}
+    assert [texts[100 + i] for i in range(len(grouped))] == ["the office phone <phone>, then 3 4x"] * len(grouped)
+
+
 def test_quality_counts_and_verdicts(spark, documents):
     labels = spark.createDataFrame([(i, 1) for i in range(0, 20)] + [(None, 1)], "doc_id long, quality int")
     found = {r.doc_id: r for r in quality.judge(documents, quality.trigram_log_ratios(documents, labels)).collect()}

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -31,6 +31,8 @@ ROUNDS = 3
 #: Different known values that a pattern needs, and their least share among all its values.
 LEAST_VALUES = 10
 LEAST_SHARE = 0.9
+#: Digits of the longest phone number; groups beyond that start another number.
+MOST_DIGITS = 15
 #: Patterns kept as the model, best supported first.
 MAX_PATTERNS = 20_000
 
@@ -45,6 +47,9 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 _CANDIDATE = re.compile(r"[^ \x09-\x0D]*[0-9@][^ \x09-\x0D]*")
+_WORD = re.compile(r"[^ ]+")
+#: Groups of digits with a space, bracket, dot or hyphen between them, from the start of a word on.
+_GROUPS = re.compile(r"""(?<![^ \x09-\x0D"'`,;:!?()\[\]{}<>])\(?[0-9]++(?:(?:\)[ .-]?|[ .-]\(?)[0-9]++)++""")
 _EDGE = "\"'`.,;:!?()[]{}<>"
 
 Span = tuple[int, int, int]  # start, kind's place in KINDS, end
@@ -92,19 +97,46 @@ def _patterns(text: str, start: int, end: int) -> list[str]:
     return [*found, f"{before[-1]} _ {after[0]}"] if before and after else found
 
 
-def _unknown(text: str, spans: list[Span]) -> Iterator[tuple[int, int]]:
-    """Words with a digit or an @ that overlap no span."""
+def _free(ranges: Iterable[tuple[int, int]], spans: list[Span]) -> Iterator[tuple[int, int]]:
+    """The ranges that overlap no span; both are in order."""
     i = 0
-    for m in _CANDIDATE.finditer(text):
-        word = m[0]
-        start = m.start() + len(word) - len(word.lstrip(_EDGE))
-        end = m.end() - (len(word) - len(word.rstrip(_EDGE)))
+    for start, end in ranges:
         while i < len(spans) and spans[i][2] <= start:
             i += 1
         if end > start and not any(s[0] < end and start < s[2] for s in spans[i : i + 4]):
             yield start, end
 
 
+def _words(text: str) -> Iterator[tuple[int, int]]:
+    """Words with a digit or an @, without the punctuation around them."""
+    for m in _CANDIDATE.finditer(text):
+        word = m[0]
+        yield m.start() + len(word) - len(word.lstrip(_EDGE)), m.end() - (len(word) - len(word.rstrip(_EDGE)))
+
+
+def _grouped(text: str) -> Iterator[tuple[int, int]]:
+    """Numbers written as several words, such as ``(212) 555-1234``."""
+    for m in _GROUPS.finditer(text):
+        words = [(m.start() + w.start(), m.start() + w.end()) for w in _WORD.finditer(m[0])]
+        if m.end() < len(text) and not text[m.end()].isspace() and text[m.end()] not in _EDGE:
+            words.pop()  # it goes on with other characters
+        while words:
+            digits, n = 0, 0
+            while n < len(words) and (digits := digits + sum(c in "0123456789" for c in text[slice(*words[n])])) <= MOST_DIGITS:
+                n += 1
+            start, end = words[0][0], words[max(n, 1) - 1][1]
+            if n > 1:
+                yield start + (text[start] == "(" and ")" not in text[start:end]), end
+            words = words[max(n, 1) :]
+
+
+def _unknown(text: str, spans: list[Span]) -> Iterator[tuple[int, int]]:
+    """Grouped numbers, and other words with a digit or an @, that overlap no span."""
+    grouped = list(_free(_grouped(text), spans))
+    yield from grouped
+    yield from _free(_words(text), sorted([*spans, *((start, 0, end) for start, end in grouped)]) if grouped else spans)
+
+
 def _fits(value: str, kind: int) -> bool:
     """A value with too little in it to identify anyone is left alone."""
     return "@" in value if kind == 0 else sum(c in "0123456789" for c in value) >= 5
