@@ -134,6 +134,13 @@ def test_quality_counts_and_verdicts(spark, documents):
     assert found[37].n_repeat_words == 30_000
 
 
+def test_private_data_keeps_every_good_pattern(spark):
+    # Made-up phone numbers, each between words of its own.
+    rows = [(i, f"a{i} b{i} +1 (200) 55{i:05} end") for i in range(10_500)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    assert private_data.learn_patterns(documents, least_values=1).count() == 2 * len(rows)
+
+
 def test_main_text_without_menus_and_comments(spark):
     article = "<article><h1>Title</h1><p>A story, told &amp; ended.<br>Twice.</p><p>Short</p></article>"
     pages = [(i, "u", f"<body><nav><a href=x>Menu</a></nav><div class=ad>Buy.</div>{article}<footer>Us</footer>") for i in range(20)]

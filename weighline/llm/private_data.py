@@ -33,8 +33,6 @@ LEAST_VALUES = 10
 LEAST_SHARE = 0.9
 #: Digits of the longest phone number; groups beyond that start another number.
 MOST_DIGITS = 15
-#: Patterns kept as the model, best supported first.
-MAX_PATTERNS = 20_000
 
 SPANS = (
     "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string, n_found long"
@@ -52,6 +50,9 @@ _WORD = re.compile(r"[^ ]+")
 _GROUPS = re.compile(r"""(?<![^ \x09-\x0D"'`,;:!?()\[\]{}<>])\(?[0-9]++(?:(?:\)[ .-]?|[ .-]\(?)[0-9]++)++""")
 _EDGE = "\"'`.,;:!?()[]{}<>"
 
+#: Columns that join texts with what patterns find in them.
+_KEY, _FOUND = "_text_key", "_found_spans"
+
 Span = tuple[int, int, int]  # start, kind's place in KINDS, end
 
 
@@ -162,25 +163,25 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["pattern", "value", "kind"])
 
 
-def learn_patterns(documents: DataFrame, rounds: int = ROUNDS, least_values: int = LEAST_VALUES) -> dict[str, int]:
-    """Patterns whose values are nearly all of one kind, with that kind."""
+def learn_patterns(documents: DataFrame, rounds: int = ROUNDS, least_values: int = LEAST_VALUES) -> DataFrame:
+    """Patterns whose values are nearly all of one kind, with that kind (pattern, kind_found)."""
     found = documents.select("text").mapInArrow(_occurrences, "pattern string, value string, kind int")
     edges = keep(found.groupBy("pattern", "value").agg(F.max("kind").alias("kind")), "pattern_values")
-    best: dict[str, int] = {}
+    before = None
     for _ in range(rounds):
         shares = [F.sum((F.col("kind") == k).cast("int")).alias(kind) for k, kind in enumerate(KINDS)]
         scored = edges.groupBy("pattern").agg(F.count("*").alias("values"), *shares).withColumn("known", F.greatest(*KINDS))
         good = scored.where(f"known >= {least_values} and known >= {LEAST_SHARE} * values").withColumn(
             "kind_found", F.expr(f"array_position(array({', '.join(KINDS)}), known)").cast("int") - 1
         )
-        rows = good.orderBy(F.desc("known"), "pattern").limit(MAX_PATTERNS).select("pattern", "kind_found").collect()
-        now = {r.pattern: r.kind_found for r in rows}
-        if now == best:
+        best = keep(good.select("pattern", "kind_found"), "patterns")
+        now = best.agg(F.count("*"), F.sum(F.xxhash64("pattern", "kind_found").cast("decimal(38,0)"))).first()
+        if now == before or not now[0]:
             break
-        best = now
+        before = now
         # A value is of a kind once good patterns of that kind alone surround it somewhere.
         newly = (
-            edges.where("kind = -1").join(good.select("pattern", "kind_found"), "pattern").groupBy("value")
+            edges.where("kind = -1").join(best, "pattern").groupBy("value")
             .agg(F.min("kind_found").alias("low"), F.max("kind_found").alias("high")).where("low = high").select("value", "low")
         )
         edges = keep(
@@ -190,31 +191,53 @@ def learn_patterns(documents: DataFrame, rounds: int = ROUNDS, least_values: int
     return best
 
 
-def all_spans(text: str, patterns: dict[str, int]) -> tuple[list[Span], list[Span]]:
-    """Spans of known form, and those that only patterns find."""
-    spans = known_forms(text)
-    found = []
-    if patterns:
-        for start, end in _unknown(text, spans):
-            kinds = {patterns[p] for p in _patterns(text, start, end) if p in patterns}
-            if len(kinds) == 1 and _fits(text[start:end], kind := kinds.pop()):
-                found.append((start, kind, end))
-    return spans, found
+def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Patterns of the values of no known form, with the kinds that each value fits as bits."""
+    names = ["text_key", "start", "end", "fits", "pattern"]
+    types = (pa.string(), pa.int32(), pa.int32(), pa.int32(), pa.string())
+    for batch in batches:
+        rows = []
+        for _, text in _with_marks(batch):
+            key = hashlib.sha256(text.encode()).hexdigest()
+            for start, end in _unknown(text, known_forms(text)):
+                if fits := sum(_fits(text[start:end], kind) << kind for kind in range(len(KINDS))):
+                    rows += [(key, start, end, fits, pattern) for pattern in _patterns(text, start, end)]
+        columns = list(zip(*rows, strict=True)) or [()] * len(names)
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
+
+
+def _with_found(documents: DataFrame, patterns: DataFrame) -> DataFrame:
+    """The documents with one more column, last: the spans that only patterns find, null if there are none."""
+    if patterns.isEmpty():
+        return documents.withColumn(_FOUND, F.lit(None).cast("array<struct<start:int,kind:int,end:int>>"))
+    candidates = documents.select("text").mapInArrow(_candidates, "text_key string, start int, end int, fits int, pattern string")
+    agreed = (
+        candidates.join(patterns, "pattern").groupBy("text_key", "start", "end", "fits")
+        .agg(F.min("kind_found").alias("kind"), F.max("kind_found").alias("high"))
+        .where("kind = high and shiftright(fits, kind) % 2 = 1")
+    )
+    found = keep(agreed.groupBy("text_key").agg(F.collect_list(F.struct("start", "kind", "end")).alias("found")), "found_spans")
+    found = found.toDF(_KEY, _FOUND)
+    return documents.withColumn(_KEY, F.sha2("text", 256)).join(found, _KEY, "left").drop(_KEY)
+
+
+def _found(batch: pa.RecordBatch) -> list[list[Span]]:
+    return [[(s["start"], s["kind"], s["end"]) for s in spans or ()] for spans in batch.column(_FOUND).to_pylist()]
 
 
 def _written(spans: list[Span]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
 
 
-def find(documents: DataFrame, patterns: dict[str, int]) -> DataFrame:
+def find(documents: DataFrame, patterns: DataFrame) -> DataFrame:
     """Counts and spans of every text (doc_id, text)."""
     nothing = (0, 0, 0, 0, hashlib.sha256(b"").hexdigest(), "", 0)
 
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [nothing] * len(batch)
+            rows, by_pattern = [nothing] * len(batch), _found(batch)
             for i, text in _with_marks(batch):
-                base, found = all_spans(text, patterns)
+                base, found = known_forms(text), by_pattern[i]
                 counts = [sum(s[1] == k for s in base) for k in range(len(KINDS))]
                 rows[i] = (*counts, hashlib.sha256(_written(base).encode()).hexdigest(), _written(sorted(base + found)), len(found))
             columns = [pa.array(c) for c in zip(*rows, strict=True)]
@@ -222,27 +245,27 @@ def find(documents: DataFrame, patterns: dict[str, int]) -> DataFrame:
                 names = [part.split()[0] for part in SPANS.split(", ")]
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names)
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(spans, SPANS)
+    return _with_found(documents.select(F.col("doc_id").cast("long"), "text"), patterns).mapInArrow(spans, SPANS)
 
 
-def redact(documents: DataFrame, patterns: dict[str, int]) -> DataFrame:
+def redact(documents: DataFrame, patterns: DataFrame) -> DataFrame:
     """The documents with every span replaced by its kind, as in ``<email>``; other columns stay."""
     schema = documents.schema
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text").to_pylist()
+            texts, by_pattern = batch.column("text").to_pylist(), _found(batch)
             for i, text in _with_marks(batch):
                 parts, done = [], 0
-                for start, kind, end in sorted(sum(all_spans(text, patterns), [])):
+                for start, kind, end in sorted(known_forms(text) + by_pattern[i]):
                     if start >= done:
                         parts += [text[done:start], f"<{KINDS[kind]}>"]
                     done = max(done, end)
                 texts[i] = "".join([*parts, text[done:]])
             at = batch.schema.get_field_index("text")
-            yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
+            yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type)).select(schema.names)
 
-    return documents.mapInArrow(replace, schema)
+    return _with_found(documents, patterns).mapInArrow(replace, schema)
 
 
 def private_data_spans(spark: SparkSession, folder: str) -> DataFrame:
