@@ -102,6 +102,12 @@ def test_language_model_counts(spark, documents):
         assert np.isfinite(r.score)
 
 
+def test_language_model_weighs_all_training_texts_alike(spark):
+    texts = [prose(i) for i in range(12)]
+    models = [hmm.train(spark.createDataFrame([(i + shift, t) for i, t in enumerate(texts)], "doc_id long, text string")) for shift in (0, 1000)]
+    assert np.allclose(models[0].emit, models[1].emit, rtol=1e-3, atol=1e-9)
+
+
 def test_private_data_by_form_and_by_context(spark):
     # Made-up phone numbers; the last one lacks its plus sign.
     rows = [(i, f"word{i} office phone +1 ({i + 200}) 555-{1000 + i} end") for i in range(20)]

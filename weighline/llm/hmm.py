@@ -6,9 +6,8 @@ fixed number. Within a class, a word's share is its share of the training
 tokens. States come to stand for languages and registers, which a plain word
 count can't tell apart.
 
-Training is Baum-Welch: every round reads another part of the training texts,
-each task sums its expected counts, and the sums of all tasks are blended into
-the model. Likelihoods come from the exact scaled forward recursion over whole
+Training is Baum-Welch: every round reads all training texts, each task sums its
+expected counts, and the sums of all tasks make the next model. Likelihoods come from the exact scaled forward recursion over whole
 texts; all texts of a block are walked side by side, one token of each at a time.
 
 A word's count in the corpus must reach every text that has the word. Texts are
@@ -161,11 +160,8 @@ def expected_counts(model: Model, tokens: Tokens) -> tuple[np.ndarray, np.ndarra
 
 
 def train(texts: DataFrame, states: int = STATES, rounds: int = ROUNDS) -> Model:
-    """Fit the model to texts (doc_id, text), every round reading another part of them.
-
-    A round's counts outweigh those of earlier rounds, which a rougher model made.
-    """
-    model, total = Model.initial(states), None
+    """Fit the model to texts (text), every round reading all of them."""
+    model = Model.initial(states)
     columns = [f"s{k}" for k in range(states)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,13 +173,11 @@ def train(texts: DataFrame, states: int = STATES, rounds: int = ROUNDS) -> Model
         yield pa.RecordBatch.from_arrays([pa.array(seen), *(pa.array(row) for row in sums[:, seen])], ["row", *columns])
 
     schema = "row long, " + ", ".join(f"{c} double" for c in columns)
-    for k in range(rounds):
-        part = texts.where(F.expr(f"pmod(xxhash64(doc_id), {rounds}) = {k}")).select("text")
-        rows = part.mapInArrow(count, schema).groupBy("row").agg(*(F.sum(c).alias(c) for c in columns)).toPandas()
+    for _ in range(rounds):
+        rows = texts.select("text").mapInArrow(count, schema).groupBy("row").agg(*(F.sum(c).alias(c) for c in columns)).toPandas()
         sums = np.zeros((states, CLASSES + states + 1))
         sums[:, rows["row"]] = rows[columns].to_numpy().T
-        total = sums if total is None else 0.25 * total + sums
-        model = Model.from_counts(total[:, -1], total[:, CLASSES:-1].T, total[:, :CLASSES])
+        model = Model.from_counts(sums[:, -1], sums[:, CLASSES:-1].T, sums[:, :CLASSES])
     return model
 
 
