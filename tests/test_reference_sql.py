@@ -8,6 +8,7 @@ import pytest
 
 from weighline.plans import landed
 from weighline.plans.oracles import reference_sql
+from weighline.streaming import runs
 
 TABLES = ["weighings", "carcass_exports", "live_matrix_counts", "tare_board"]
 FOLDERS = ["sf0.01", "odd"]
@@ -36,6 +37,7 @@ def _duck(folder: str, sql: str):
 @pytest.mark.parametrize("name", sorted(reference_sql()))
 def test_report_matches_reference_sql(spark, data_dir, where, name):
     folder = os.path.join(data_dir, where)
-    got = [tuple(_norm(v) for v in row) for row in getattr(landed, name)(spark, folder).collect()]
+    report = getattr(landed, name, None) or getattr(runs, name)
+    got = [tuple(_norm(v) for v in row) for row in report(spark, folder).collect()]
     want = [tuple(_norm(v) for v in row) for row in _duck(folder, reference_sql()[name])]
     assert sorted(got, key=_key) == sorted(want, key=_key)

@@ -40,7 +40,7 @@ from weighline.streaming import agreement_state
 from weighline.streaming.agreement_state import DELTA_SCHEMA, STATE_SCHEMA, agreement_deltas
 
 
-def _start(writer, checkpoint: str, once: bool, interval: str = "1 minute") -> StreamingQuery:
+def start(writer, checkpoint: str, once: bool, interval: str = "1 minute") -> StreamingQuery:
     """Start with ``availableNow`` (process what is there, then stop) or a batch every ``interval``."""
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
@@ -59,7 +59,7 @@ def land_stream(
     """
     rows = stream.withColumn("created_date", F.to_date("created_at"))
     writer = rows.writeStream.format("parquet").option("path", path).partitionBy("created_date").outputMode("append")
-    return _start(writer, checkpoint, once, interval)
+    return start(writer, checkpoint, once, interval)
 
 
 def read_landed_stream(spark: SparkSession, path: str) -> DataFrame:
@@ -93,7 +93,7 @@ def mode_share_stream(
         _overwrite(_share_rows(batch.select("report_date", "scale_id", "mode", "n")), path)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
-    return _start(writer, checkpoint, once, interval)
+    return start(writer, checkpoint, once, interval)
 
 
 def _share_rows(grouped: DataFrame) -> DataFrame:
@@ -123,7 +123,7 @@ def missing_code_history_stream(
         _overwrite(rows.select(MISSING_CODE_DAILY.fieldNames()), path)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
-    return _start(writer, checkpoint, once, interval)
+    return start(writer, checkpoint, once, interval)
 
 
 def read_missing_code_history(spark: SparkSession, path: str) -> DataFrame:
@@ -212,7 +212,7 @@ def tare_sample_stream(
         if on_samples is not None:
             on_samples(merged)
 
-    return _start(stream.writeStream.foreachBatch(publish), checkpoint, once, interval)
+    return start(stream.writeStream.foreachBatch(publish), checkpoint, once, interval)
 
 
 def read_tare_samples(spark: SparkSession, path: str) -> DataFrame:
@@ -260,7 +260,7 @@ def scale_agreement_stream(
         totals = add_to_totals(spark, f"{path}/totals", batch, batch_id)
         _overwrite(agreement_from_totals(totals), result_path)
 
-    return _start(deltas.writeStream.outputMode("append").foreachBatch(publish), checkpoint, once, interval)
+    return start(deltas.writeStream.outputMode("append").foreachBatch(publish), checkpoint, once, interval)
 
 
 TOTALS_SCHEMA = StructType(

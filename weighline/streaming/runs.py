@@ -14,6 +14,8 @@ from weighline.sources.paths import is_dir
 from weighline.sources.tables import read_parquet, table_path, tare_board
 from weighline.streaming import jobs
 from weighline.streaming.sources import table_stream
+from weighline.streaming.unexported import read_unexported
+from weighline.streaming.unexported import unexported_carcasses_stream as keep_unexported
 
 
 def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -72,3 +74,9 @@ def tare_board_stream_merge(spark: SparkSession, folder: str, board_path: str |
     out, ck = _folders(spark, "tare_board_stream_merge")
     jobs.tare_board_stream_merge(_stream(spark, folder, "weighings"), board, out, ck).awaitTermination()
     return jobs.read_board(board, out)
+
+
+def unexported_carcasses_stream(spark: SparkSession, folder: str) -> DataFrame:
+    out, ck = _folders(spark, "unexported_carcasses_stream")
+    keep_unexported(_stream(spark, folder, "weighings"), _stream(spark, folder, "carcass_exports"), out, ck).awaitTermination()
+    return read_unexported(spark, out)
