@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from weighline.functions.time import day_of, in_days, instant, midnight, report_day
 from weighline.plans import history as h
-from weighline.plans import jobs, quality
+from weighline.plans import carcasses, jobs, outages, quality, restatement
 from weighline.plans import reports as r
 from weighline.plans.clock import daily_runs, history_clock, history_span
 from weighline.session import fresh_dir
@@ -346,3 +346,36 @@ def tare_board_freshness(spark: SparkSession, folder: str, as_of=None) -> DataFr
 
 def mode_changes_daily(spark: SparkSession, folder: str) -> DataFrame:
     return quality.mode_changes_daily(t.weighings(spark, folder))
+
+
+def late_readings_restatement(spark: SparkSession, folder: str, last_id: int | None = None) -> DataFrame:
+    """Publishes both daily tables as of ``last_id``, then restates the days that later readings change.
+
+    By default the tables were last published in the morning of the day before the
+    history's last one: ``last_id`` is the highest id below all readings taken since.
+    """
+    w = t.weighings(spark, folder)
+    if last_id is None:
+        published = restatement.run_after(history_clock(w).date() - dt.timedelta(days=2))
+        since = w.where(F.col("created_at") >= F.lit(published.isoformat(" ")).cast("timestamp_ntz")).agg(F.min("weighing_id")).first()[0]
+        last_id = since - 1 if since is not None else 0
+    base = _out(spark, "late_readings_restatement")
+    tables = f"{base}/mode", f"{base}/agreement"
+    restatement.publish_figures(w.where(F.col("weighing_id") <= last_id), *tables)
+    return restatement.late_readings_restatement(w, last_id, *tables)
+
+
+def carcass_register(spark: SparkSession, folder: str) -> DataFrame:
+    return carcasses.carcass_register(t.weighings(spark, folder), t.carcass_exports(spark, folder))
+
+
+def production_by_code_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return carcasses.production_by_code_daily(carcass_register(spark, folder))
+
+
+def check_scale_calibration_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return carcasses.check_scale_calibration_daily(t.weighings(spark, folder))
+
+
+def scale_outages(spark: SparkSession, folder: str) -> DataFrame:
+    return outages.scale_outages(t.weighings(spark, folder))
