@@ -6,11 +6,13 @@ from collections import Counter
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from weighline.plans import history as h
 from weighline.plans import reports as r
-from weighline.sources.tables import carcass_exports, weighings
+from weighline.schemas import WEIGHINGS
+from weighline.sources.tables import carcass_exports, read_parquet, weighings
 from weighline.streaming import jobs
 from weighline.streaming.sources import table_stream
 
@@ -58,7 +60,7 @@ def test_landing_stream_exactly_once_across_restart(spark, scratch, odd):
     run(jobs.land_stream(table_stream(spark, src, "weighings", max_files_per_trigger=1), out, ck))
     write_batches(w.subtract(half), "weighings", src, 2, start=3)
     run(jobs.land_stream(table_stream(spark, src, "weighings", max_files_per_trigger=1), out, ck))
-    landed = jobs.read_landed_stream(spark, out)
+    landed = jobs.read_landed_stream(spark, out, WEIGHINGS)
     assert bag(landed) == bag(w.withColumn("created_date", F.to_date("created_at")))
 
 
@@ -109,15 +111,49 @@ def test_board_stream_merge_adds_samples_not_on_the_board(spark, scratch, odd, d
 
     w, _ = odd
     board = tare_board(spark, os.path.join(data_dir, "odd"))
-    src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
+    src, out, ck, path = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck", f"{scratch}/board"
+    board.write.parquet(path)
     late = w.where(F.col("weighing_id") % 7 == 0)
     write_batches(w.subtract(late), "weighings", src, 2)
-    run(jobs.tare_board_stream_merge(table_stream(spark, src, "weighings", max_files_per_trigger=1), board, out, ck))
+    run(jobs.tare_board_stream_merge(table_stream(spark, src, "weighings", max_files_per_trigger=1), path, out, ck))
     write_batches(late, "weighings", src, 2, start=2)
-    run(jobs.tare_board_stream_merge(table_stream(spark, src, "weighings", max_files_per_trigger=1), board, out, ck))
+    run(jobs.tare_board_stream_merge(table_stream(spark, src, "weighings", max_files_per_trigger=1), path, out, ck))
     samples = h.tare_sample_windows(w).select("weighing_id", "scale_id", "tare", "created_at")
     new = samples.join(board.select("weighing_id").distinct(), "weighing_id", "left_anti")
-    assert bag(jobs.read_board(board, out)) == bag(board) + bag(new)
+    assert bag(read_parquet(spark, path, "tare_board")) == bag(board) + bag(new)
+
+
+def test_samples_survive_a_stop_while_they_are_replaced(spark, scratch, odd, monkeypatch):
+    w, _ = odd
+    src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
+    late = w.where(F.col("weighing_id") % 6 == 0)
+    write_batches(w.subtract(late), "weighings", src, 2)
+    run(jobs.tare_sample_stream(table_stream(spark, src, "weighings"), out, ck))
+    real = jobs._replace_dates
+
+    def stop(rows, path):
+        """Stops when the old files are gone and the new ones not there yet."""
+        real(rows.limit(0).union(rows.limit(0)), path)
+        rows.limit(0).write.mode("overwrite").partitionBy("window_date").parquet(path)
+        raise InterruptedError
+
+    write_batches(late, "weighings", src, 1, start=2)
+    monkeypatch.setattr(jobs, "_replace_dates", stop)
+    query = jobs.tare_sample_stream(table_stream(spark, src, "weighings"), f"{scratch}/other", f"{scratch}/other_ck")
+    with pytest.raises(StreamingQueryException):
+        query.awaitTermination()
+    assert jobs.read_tare_samples(spark, f"{scratch}/other").count() == 0
+    monkeypatch.undo()
+    run(jobs.tare_sample_stream(table_stream(spark, src, "weighings"), f"{scratch}/other", f"{scratch}/other_ck"))
+    run(jobs.tare_sample_stream(table_stream(spark, src, "weighings"), out, ck))
+    assert bag(jobs.read_tare_samples(spark, out)) == bag(jobs.read_tare_samples(spark, f"{scratch}/other")) == bag(h.tare_sample_windows(w))
+
+
+def test_landing_an_empty_table(spark, scratch, odd):
+    src, out = f"{scratch}/src", f"{scratch}/out"
+    write_batches(odd[0].limit(0), "weighings", src, 1)
+    run(jobs.land_stream(table_stream(spark, src, "weighings"), out, f"{scratch}/ck"))
+    assert jobs.read_landed_stream(spark, out, WEIGHINGS).count() == 0
 
 
 def test_tare_stream_replayed_batches_change_nothing(spark, scratch, odd):

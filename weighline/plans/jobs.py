@@ -8,21 +8,25 @@ to the board only once.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from weighline.functions.text import joined_line
+from weighline.functions.text import joined_line, timestamp_text, ymd
 from weighline.functions.time import date_lit, instant, report_day
 from weighline.plans import history as h
 from weighline.plans import reports as r
 from weighline.schemas import MISSING_CODE_DAILY, MODE_SHARE, SCALE_AGREEMENT, TARE_BOARD, conform
-from weighline.session import ensure_checkpoint_dir
+from weighline.session import ensure_checkpoint_dir, fresh_dir
 from weighline.sources.jdbc import read_jdbc_table
 from weighline.sources.sinks import JdbcTable, append, read_folder, replace_day, replace_day_jdbc, replace_days
+from weighline.sources.slots import finish_replacement, replace_in_place
 from weighline.sources.tables import read_parquet
 
+log = logging.getLogger(__name__)
+
 
 def agreement_table_rows(weighings: DataFrame, as_of) -> DataFrame:
     """The agreement report in the agreement dashboard table's column shape."""
@@ -46,11 +50,25 @@ def mode_table_rows(weighings: DataFrame, as_of) -> DataFrame:
     )
 
 
+def append_report(rows: DataFrame, table, name: str) -> DataFrame:
+    """Compute a report once, append it to its table, log its row and NULL counts and return the rows appended.
+
+    The counts come from the write itself (Spark's ``Observation``).
+    """
+    spark = rows.sparkSession
+    written, staged = Observation(name), fresh_dir(spark, name)
+    nulls = [F.count_if(F.col(c).isNull()).alias(c) for c in rows.columns]
+    rows.observe(written, F.count("*").alias("rows"), *nulls).write.parquet(staged)
+    counts = written.get
+    log.info("%s: %s rows appended; NULLs: %s", name, counts["rows"], {c: counts[c] for c in rows.columns if counts[c]} or "none")
+    stored = spark.read.schema(rows.schema).parquet(staged)
+    append(stored, table)
+    return stored
+
+
 def cbs_motion_publish(weighings: DataFrame, as_of, mode_table) -> DataFrame:
     """Append yesterday's mode shares to the mode table; returns the rows appended."""
-    rows = mode_table_rows(weighings, as_of)
-    append(rows, mode_table)
-    return rows
+    return append_report(mode_table_rows(weighings, as_of), mode_table, "mode_share")
 
 
 def cbs_diff_job(weighings: DataFrame, as_of, agreement_table, mode_table) -> DataFrame:
@@ -60,8 +78,7 @@ def cbs_diff_job(weighings: DataFrame, as_of, agreement_table, mode_table) -> Da
     agreement day does not lose its mode report. Returns the agreement rows
     appended.
     """
-    rows = agreement_table_rows(weighings, as_of)
-    append(rows, agreement_table)
+    rows = append_report(agreement_table_rows(weighings, as_of), agreement_table, "scale_agreement")
     cbs_motion_publish(weighings, as_of, mode_table)
     return rows
 
@@ -84,13 +101,28 @@ def tarra_job(weighings: DataFrame, as_of, board) -> DataFrame:
     return read_board(spark, board)
 
 
+def tare_table_rows(weighings: DataFrame, as_of) -> DataFrame:
+    """The tare sample in the column shape of the original tare dashboard table, with the time as text."""
+    return r.tare_sample(weighings, as_of).select(
+        F.col("weighing_id").alias("ID"),
+        F.col("scale_id").alias("Scales"),
+        F.col("tare").alias("Tarra"),
+        timestamp_text(F.col("created_at")).alias("dtCreated"),
+    )
+
+
+def tare_table_publish(weighings: DataFrame, as_of, tare_table) -> DataFrame:
+    """Append the current tare sample to a table of that shape; returns the rows appended."""
+    return append_report(tare_table_rows(weighings, as_of), tare_table, "tare_sample")
+
+
 def matrix_code_job(live_matrix_counts: DataFrame, carcass_exports: DataFrame, as_of) -> DataFrame:
     """The missing-code report with its printed line; nothing is stored."""
     row = r.missing_code_report(live_matrix_counts, carcass_exports, as_of)
     return row.withColumn(
         "report_line",
         joined_line(
-            [F.col(c) for c in ("live_missing", "hist_total", "hist_missing", "hist_missing_pct", "report_date")]
+            [*[F.col(c) for c in ("live_missing", "hist_total", "hist_missing", "hist_missing_pct")], ymd(F.col("report_date"))]
         ),
     )
 
@@ -169,11 +201,24 @@ def tare_board_backfill(weighings: DataFrame, first, last, board_path: str, n: i
     return read_parquet(spark, board_path, "tare_board")
 
 
+def _overwrite(rows: DataFrame, path: str) -> None:
+    rows.write.mode("overwrite").parquet(path)
+
+
+def replace_board(rows: DataFrame, board_path: str) -> None:
+    """Make ``rows`` the whole board; they are safe in a folder beside it before the board is touched."""
+    replace_in_place(rows, board_path, _overwrite, f"{board_path.rstrip('/')}_replacing")
+
+
+def whole_board(spark: SparkSession, board_path: str) -> DataFrame:
+    """The board, after completing a replacement that was stopped."""
+    finish_replacement(spark, board_path, TARE_BOARD, _overwrite, f"{board_path.rstrip('/')}_replacing")
+    return read_parquet(spark, board_path, "tare_board")
+
+
 def tare_board_dedupe(board_path: str, spark: SparkSession) -> DataFrame:
-    """Rewrite the board with each distinct row once (NULLs equal to each other)."""
-    ensure_checkpoint_dir(spark)
-    distinct = read_parquet(spark, board_path, "tare_board").distinct().checkpoint()
-    distinct.write.mode("overwrite").parquet(board_path)
+    """Rewrite the board with each distinct row once (NULLs equal to each other); a rerun completes a stopped one."""
+    replace_board(whole_board(spark, board_path).distinct(), board_path)
     return read_parquet(spark, board_path, "tare_board")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from weighline.functions.time import day_of, in_days, instant, midnight, report_day
 from weighline.plans import history as h
-from weighline.plans import carcasses, jobs, outages, quality, restatement
+from weighline.plans import carcasses, jobs, outages, quality, rebuild, restatement, totals
 from weighline.plans import reports as r
 from weighline.plans.clock import daily_runs, history_clock, history_span
 from weighline.session import fresh_dir
@@ -29,8 +29,12 @@ def _clock(df: DataFrame, as_of) -> dt.datetime:
     return instant(as_of) if as_of is not None else history_clock(df)
 
 
-def scale_agreement(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+def scale_agreement(spark: SparkSession, folder: str, as_of=None, totals_path: str | None = None) -> DataFrame:
+    """With ``totals_path``, stored carcass totals are brought up to date and spare the report the older readings."""
     w = t.weighings(spark, folder)
+    if totals_path:
+        stored = totals.carcass_totals_update(w, totals_path)
+        return totals.scale_agreement_from_totals(w, stored, _clock(w, as_of))
     return r.scale_agreement(w, _clock(w, as_of))
 
 
@@ -379,3 +383,20 @@ def check_scale_calibration_daily(spark: SparkSession, folder: str) -> DataFrame
 
 def scale_outages(spark: SparkSession, folder: str) -> DataFrame:
     return outages.scale_outages(t.weighings(spark, folder))
+
+
+def carcass_totals_update(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Brings the totals at ``target`` (new ones unless given) up to date with the readings."""
+    return totals.carcass_totals_update(t.weighings(spark, folder), target or _out(spark, "carcass_totals_update"))
+
+
+def element_counts_for_ranges(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Distinct carcasses per week and month, from the daily sets at ``target``, which are first brought up to date."""
+    path = target or _out(spark, "element_counts_for_ranges")
+    totals.update_element_sets(t.weighings(spark, folder), path)
+    return totals.element_counts_for_ranges(spark, path)
+
+
+def dashboard_rebuild(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    path = target or _out(spark, "dashboard_rebuild")
+    return rebuild.dashboard_rebuild(t.weighings(spark, folder), t.carcass_exports(spark, folder), path)

@@ -55,7 +55,7 @@ def on_scales(df: DataFrame, scales: Sequence[int]) -> DataFrame:
     return df.where(F.col("scale_id").isin(list(scales)))
 
 
-def _among_elements(rows: DataFrame) -> Column:
+def among_elements(rows: DataFrame) -> Column:
     """Whether an element is untagged (0) or within the range of the tagged elements of ``rows``.
 
     Ids rise with time, so this leaves most of a long history out before it is
@@ -83,7 +83,7 @@ def agreement_sides(
     a_rows = on_scale(on_day(weighings, day), scale_a).where(F.col("element_id").isNotNull())
     a = element_stats(a_rows, mode=mode)
     b_rows = on_scale(at_or_before(weighings, as_of), scale_b)
-    b = element_stats(b_rows.where(_among_elements(a_rows)), mode=mode)
+    b = element_stats(b_rows.where(among_elements(a_rows)), mode=mode)
     return a, b
 
 

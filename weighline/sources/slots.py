@@ -13,7 +13,8 @@ import json
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from weighline.sources.paths import exists, read_text, write_text
 
@@ -49,3 +50,22 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], None], note:
     write(f"{path}/slot-{slot}")
     write_text(spark, _marker(path, slot), json.dumps({"note": note, "number": number}))
     return Version(number, f"{path}/slot-{slot}", note)
+
+
+def replace_in_place(rows: DataFrame, target: str, replace: Callable[[DataFrame, str], None], pending: str) -> None:
+    """Replace parts of the plain table at ``target`` so that a stop at any moment loses nothing.
+
+    The new rows are complete in the folder ``pending`` before ``replace`` touches the
+    table. If it is stopped midway, :func:`finish_replacement` repeats it from there.
+    """
+    spark = rows.sparkSession
+    publish(spark, pending, lambda folder: rows.write.mode("overwrite").parquet(folder))
+    finish_replacement(spark, target, rows.schema, replace, pending)
+
+
+def finish_replacement(spark: SparkSession, target: str, schema: StructType, replace: Callable[[DataFrame, str], None], pending: str) -> None:
+    """Complete a replacement that was stopped; does nothing if there is none."""
+    held, done = current(spark, pending), f"{pending}/replaced"
+    if held and not (exists(spark, done) and read_text(spark, done) == str(held.number)):
+        replace(spark.read.schema(schema).parquet(held.folder), target)
+        write_text(spark, done, str(held.number))

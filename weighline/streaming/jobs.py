@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import (
-    BooleanType,
     DateType,
     DecimalType,
     IntegerType,
@@ -32,10 +31,11 @@ from weighline.operators.round_robin import round_robin
 from weighline.operators.shares import share_of_partition
 from weighline.plans import reports as r
 from weighline.plans.history import WINDOW_COLUMNS
+from weighline.plans.jobs import replace_board, whole_board
 from weighline.schemas import MISSING_CODE_DAILY, MODE_SHARE, SCALE_AGREEMENT, TARE_BOARD
-from weighline.session import ensure_checkpoint_dir
 from weighline.sources.paths import exists
 from weighline.sources.sinks import read_folder
+from weighline.sources.slots import finish_replacement, replace_in_place
 from weighline.streaming import agreement_state
 from weighline.streaming.agreement_state import DELTA_SCHEMA, STATE_SCHEMA, agreement_deltas
 
@@ -62,8 +62,8 @@ def land_stream(
     return start(writer, checkpoint, once, interval)
 
 
-def read_landed_stream(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_landed_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return read_folder(spark, path, StructType([*schema.fields, StructField("created_date", DateType())]))
 
 
 def _overwrite(df: DataFrame, path: str) -> None:
@@ -156,7 +156,7 @@ SAMPLE_SCHEMA = StructType(
 
 def _replace_dates(df: DataFrame, path: str) -> None:
     (
-        df.write.mode("overwrite")
+        df.repartition("window_date").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("window_date")
         .parquet(path)
@@ -185,11 +185,13 @@ def tare_sample_stream(
     and rewrites only those date partitions. A reading is kept once by its
     id, so merging the same batch twice gives the same samples and a
     replayed batch is harmless. The per-batch work is the batch plus the
-    samples of its dates, however long the history. ``on_samples(samples)``
-    receives the rewritten dates' samples.
+    samples of its dates, however long the history. The merged samples are
+    stored apart before their dates are replaced, and a replacement that was
+    stopped is completed at the next start, so no sample is lost.
+    ``on_samples(samples)`` receives the rewritten dates' samples.
     """
-    samples_path = f"{path}/samples"
-    ensure_checkpoint_dir(stream.sparkSession)
+    samples_path, pending = f"{path}/samples", f"{path}/replacing"
+    finish_replacement(stream.sparkSession, samples_path, SAMPLE_SCHEMA, _replace_dates, pending)
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
         spark = batch.sparkSession
@@ -203,14 +205,11 @@ def tare_sample_stream(
             .where(F.col("window_date").isin(dates))
             .select(candidates.columns)
         )
-        merged = (
-            tare_samples_from(current.unionByName(candidates).dropDuplicates(["weighing_id"]), n)
-            .withColumn("window_date", F.to_date("window_start"))
-            .checkpoint()
-        )
-        _replace_dates(merged, samples_path)
+        merged = tare_samples_from(current.unionByName(candidates).dropDuplicates(["weighing_id"]), n)
+        merged = merged.withColumn("window_date", F.to_date("window_start")).select(SAMPLE_SCHEMA.fieldNames())
+        replace_in_place(merged, samples_path, _replace_dates, pending)
         if on_samples is not None:
-            on_samples(merged)
+            on_samples(read_folder(spark, samples_path, SAMPLE_SCHEMA).where(F.col("window_date").isin(dates)))
 
     return start(stream.writeStream.foreachBatch(publish), checkpoint, once, interval)
 
@@ -339,50 +338,41 @@ def read_agreement(spark: SparkSession, path: str) -> DataFrame:
 
 def tare_board_stream_merge(
     stream: DataFrame,
-    board: DataFrame,
+    board_path: str,
     path: str,
     checkpoint: str,
     once: bool = True,
     interval: str = "1 minute",
     **sample_options,
 ) -> StreamingQuery:
-    """Publish the current samples' readings that were not on the board when the job started.
+    """Add the samples' readings to the board at ``board_path`` as they arrive, each once.
 
-    The board's ids are saved once at the first start. After every batch the
-    job's own rows of the rewritten window dates are replaced by those dates'
-    current samples, each flagged with whether the board already had it, so a
-    reading a late one pushed out of its window is taken off again while the
-    earlier board rows are never touched.
+    The ids on the board are saved at the first start; their rows are never touched.
+    A record of the readings that this job added tells which ones a late reading has
+    pushed out of their window, so that they are taken off again. After a stop the batch
+    is replayed: it takes off what it may have added and adds it again, so nothing
+    is there twice. The board is rewritten with each batch, and is small beside the readings.
     """
-    spark = board.sparkSession
-    before = f"{path}/board_ids"
+    spark = stream.sparkSession
+    before, added_path = f"{path}/board_ids", f"{path}/added"
     if not exists(spark, f"{before}/_SUCCESS"):
-        board.select("weighing_id").where(F.col("weighing_id").isNotNull()).distinct().write.mode("overwrite").parquet(
-            before
-        )
-    published_path = f"{path}/published"
-
-    def publish(samples: DataFrame) -> None:
-        ids = spark.read.parquet(before).withColumn("on_board", F.lit(True))
-        rows = samples.join(ids, "weighing_id", "left").select(
-            *TARE_BOARD.fieldNames(), F.coalesce("on_board", F.lit(False)).alias("on_board"), "window_date"
-        )
-        _replace_dates(rows, published_path)
+        ids = whole_board(spark, board_path).select("weighing_id").where(F.col("weighing_id").isNotNull())
+        ids.distinct().write.mode("overwrite").parquet(before)
+
+    def merge(samples: DataFrame) -> None:
+        spark = samples.sparkSession
+        new = samples.join(spark.read.parquet(before), "weighing_id", "left_anti").select(ADDED.fieldNames())
+        earlier = read_folder(spark, added_path, ADDED).join(samples.select("window_date").distinct(), "window_date", "left_semi")
+        taken_off = earlier.select("weighing_id").union(new.select("weighing_id")).distinct()
+        kept = whole_board(spark, board_path).join(taken_off, "weighing_id", "left_anti")
+        replace_board(kept.select(TARE_BOARD.fieldNames()).union(new.select(TARE_BOARD.fieldNames())), board_path)
+        # The flag row keeps a date's folder when all of its readings were on the board before.
+        dates = samples.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in TARE_BOARD], "window_date").distinct()
+        _replace_dates(new.union(dates), added_path)
 
     return tare_sample_stream(
-        stream, f"{path}/tare", checkpoint, on_samples=publish, once=once, interval=interval, **sample_options
+        stream, f"{path}/tare", checkpoint, on_samples=merge, once=once, interval=interval, **sample_options
     )
 
 
-PUBLISHED_SCHEMA = StructType(
-    [*TARE_BOARD.fields, StructField("on_board", BooleanType()), StructField("window_date", DateType())]
-)
-
-
-def read_board(board: DataFrame, path: str) -> DataFrame:
-    """The board as published: the rows it had before the job, then the job's rows."""
-    published = read_folder(board.sparkSession, f"{path}/published", PUBLISHED_SCHEMA)
-    added = published.where(~F.col("on_board")).select(TARE_BOARD.fieldNames())
-    return board.select(TARE_BOARD.fieldNames()).unionByName(added)
-
-
+ADDED = StructType([*TARE_BOARD.fields, StructField("window_date", DateType())])

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weighline.schemas import CARCASS_EXPORTS, WEIGHINGS
 from weighline.session import fresh_dir
 from weighline.sources.paths import is_dir
-from weighline.sources.tables import read_parquet, table_path, tare_board
+from weighline.sources.tables import read_parquet, table_path
 from weighline.streaming import jobs
 from weighline.streaming.sources import table_stream
 from weighline.streaming.unexported import read_unexported
@@ -35,13 +36,13 @@ def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
 def weighings_stream_landing(spark: SparkSession, folder: str) -> DataFrame:
     out, ck = _folders(spark, "weighings_stream_landing")
     jobs.land_stream(_stream(spark, folder, "weighings"), out, ck).awaitTermination()
-    return jobs.read_landed_stream(spark, out)
+    return jobs.read_landed_stream(spark, out, WEIGHINGS)
 
 
 def carcass_exports_stream_landing(spark: SparkSession, folder: str) -> DataFrame:
     out, ck = _folders(spark, "carcass_exports_stream_landing")
     jobs.land_stream(_stream(spark, folder, "carcass_exports"), out, ck).awaitTermination()
-    return jobs.read_landed_stream(spark, out)
+    return jobs.read_landed_stream(spark, out, CARCASS_EXPORTS)
 
 
 def mode_share_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,12 +69,11 @@ def scale_agreement_stream(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.read_agreement(spark, out)
 
 
-def tare_board_stream_merge(spark: SparkSession, folder: str, board_path: str | None = None) -> DataFrame:
-    """Publishes samples next to the board at ``board_path`` (the folder's board unless given)."""
-    board = read_parquet(spark, board_path, "tare_board") if board_path else tare_board(spark, folder)
+def tare_board_stream_merge(spark: SparkSession, folder: str, board_path: str) -> DataFrame:
+    """Adds the samples to the board at ``board_path`` and returns it."""
     out, ck = _folders(spark, "tare_board_stream_merge")
-    jobs.tare_board_stream_merge(_stream(spark, folder, "weighings"), board, out, ck).awaitTermination()
-    return jobs.read_board(board, out)
+    jobs.tare_board_stream_merge(_stream(spark, folder, "weighings"), board_path, out, ck).awaitTermination()
+    return read_parquet(spark, board_path, "tare_board")
 
 
 def unexported_carcasses_stream(spark: SparkSession, folder: str) -> DataFrame:
