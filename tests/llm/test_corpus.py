@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from weighline.llm import embeddings, hmm, main_text, mixing, near_copies, packing, private_data, quality, toxicity, warc
 from weighline.llm.components import components
@@ -211,6 +212,9 @@ def test_packed_pieces_hold_every_token_once(spark, documents):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER))
+    # Made-up texts with the tokenizer's special tokens, alone, within words and in other letters.
+    special = ["a <|endoftext|> b", "x<|endoftext|>Y<|startoftext|><|endoftext|>", "é<|endoftext|>É", "<|ENDOFTEXT|> <| endoftext|>"]
+    documents = documents.select("doc_id", "text").union(spark.createDataFrame(list(enumerate(special, 500)), "doc_id long, text string"))
     rows = packing.pack_documents(documents.dropDuplicates(["doc_id"]), with_ids=True).collect()
     for doc in documents.collect():
         pieces = sorted((r.start, r.ids) for r in rows if r.doc_id == doc.doc_id)
@@ -222,6 +226,14 @@ def test_packed_pieces_hold_every_token_once(spark, documents):
     assert all(n <= 4096 and n & (n - 1) == 0 for n in lengths.values())
 
 
+def test_letters_that_grow_in_lower_case_lose_no_text():
+    page = "<article><p>First İİİİİİİİİİİİİİİİİİİİİİİİİİİİİİİİİİİİİİİİİİİİ</p><script>var x = 1;</SCRIPT><p>Second.</p><p>Third.</p></article>"
+    text = " ".join(part for _, part in main_text.parse(page)[1])
+    assert "Second." in text
+    assert "Third." in text
+    assert "var x" not in text
+
+
 def test_empty_tables(spark, nothing):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert near_copies.link_texts(nothing).count() == 0
@@ -245,11 +257,17 @@ def test_empty_archives(spark, scratch):
 def test_pipeline_over_odd_documents(spark, documents):
     import corpus_pipeline as pipeline
 
+    # Columns that the stages might use themselves stay as they are.
+    documents = documents.withColumns({c: F.lit(f"own {c}") for c in ("copy", "times", "mixed_id", "doc")})
     labels = [Row(doc_id=i, quality=1) for i in range(20)]
     scores = quality.trigram_log_ratios(documents, spark.createDataFrame(labels))
     kept = quality.keep_good(documents, scores)
     for stage in (pipeline.drop_near_copies, pipeline.replace_private_data, pipeline.mix_sources):
         kept = stage(spark, kept, "")
         assert kept.columns == documents.columns
-    assert {r.doc_id for r in kept.collect()} <= set(range(30))
-    assert pipeline.pack(spark, kept, "").count() > 0
+    rows = kept.collect()
+    assert {r.doc_id for r in rows} <= set(range(30))
+    assert {(r.copy, r.times, r.mixed_id, r.doc) for r in rows} == {("own copy", "own times", "own mixed_id", "own doc")}
+    pieces = pipeline.pack(spark, kept, "").collect()
+    assert pieces
+    assert all(len(r.ids) == r.length for r in pieces)

@@ -41,6 +41,8 @@ _BLOCKS = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _RAW = frozenset("script style noscript iframe svg textarea template title".split())
+# In any case, but for these letters alone: others change length between cases.
+_RAW_ENDS = {tag: re.compile(f"</{tag}", re.IGNORECASE | re.ASCII) for tag in _RAW}
 #: An element of the key's name ends an open element of the listed names, unless one of ``_SCOPES`` lies between.
 _ENDS = {name: ("p",) for name in _BLOCKS - {"option", "button", "caption", "tr", "td", "th", "tbody", "thead", "tfoot"}} | {
     "li": ("li", "p"), "dd": ("dd", "dt", "p"), "dt": ("dd", "dt", "p"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)
@@ -86,7 +88,6 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
     stack: list[tuple[str, int]] = [("html", 0)]  # open elements, each with the block it lies in
     pieces: list[tuple[int, list[str]]] = []
     links, split, skip_to, position = 0, True, 0, 0
-    lower = None
     for m in _TOKEN.finditer(page):
         position = m.start()
         if position < skip_to:
@@ -121,9 +122,8 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
             if not split:
                 pieces[-1][1].append(" ")
         elif tag in _RAW:
-            lower = lower or page.lower()
-            end = lower.find(f"</{tag}", m.end())
-            skip_to = len(page) if end < 0 else end
+            end = _RAW_ENDS[tag].search(page, m.end())
+            skip_to = end.start() if end else len(page)
         else:
             for i in range(len(stack) - 1, 0, -1):
                 if stack[i][0] in _ENDS.get(tag, ()):

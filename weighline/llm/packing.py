@@ -62,8 +62,8 @@ class WordTokenizer:
 
     def __init__(self, path: str):
         self.full, self.merges = Tokenizer.from_file(path), Tokenizer.from_file(path)
-        for tokenizer in (self.full, self.merges):
-            tokenizer.encode_special_tokens = True
+        # Special tokens hold no white space; words that contain one are left to the whole tokenizer.
+        self.special = tuple(token.content for token in self.full.get_added_tokens_decoder().values())
         # The splitting rule, read from the file; applied here once a word instead of by the tokenizer.
         self.split = regex.compile(_split_pattern(path))
         self.merges.normalizer = normalizers.Sequence([])
@@ -78,7 +78,7 @@ class WordTokenizer:
         pieces: dict[str, list[int]] = {}
         plan: list[list[str] | None] = []
         for word in words:
-            if _PLAIN.fullmatch(word):
+            if _PLAIN.fullmatch(word) and not any(token in word for token in self.special):
                 word = word.lower()
                 parts = [word] if word.isalpha() else self.split.findall(word)
                 plan.append(parts)
