@@ -45,14 +45,15 @@ def replace_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it."""
-    copies = mix(docs).groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").alias("times")).where("times > 0")
-    taken = docs.join(copies, F.expr("doc_id <=> mixed_id"))
-    return taken.withColumn("copy", F.explode(F.expr("sequence(1L, times)"))).select(docs.columns)
+    copies = mix(docs).groupBy(F.col("doc_id").alias("mixed")).agg(F.max("copies").alias("times")).where("times > 0")
+    # Packed into one column, the document's own columns can have any names.
+    taken = docs.select(F.struct("*").alias("doc")).join(copies, F.expr("doc.doc_id <=> mixed"))
+    return taken.select("doc", F.explode(F.expr("sequence(1L, times)")).alias("copy")).select("doc.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of the packed training sequences."""
-    return pack_documents(docs)
+    """The pieces of the packed training sequences, with their token ids."""
+    return pack_documents(docs, with_ids=True)
 
 
 STAGES = [
