@@ -8,7 +8,7 @@ Every run is a *load* and writes under a ``load_id`` of its own, so it never
 touches what earlier loads wrote. What is missing is found by comparing the
 rows themselves, not by file names, time stamps or a high-water mark: source
 and table are first counted per group (dates for the exports, id ranges for the
-readings), and only the span in which the source holds more is compared row by
+readings), and only the groups of which the source holds more are compared row by
 row. Rows that arrive late, in a file that grew or in one that was renamed land
 once, and a run that was stopped is completed by the next one.
 """
@@ -59,15 +59,16 @@ def _write_load(df: DataFrame, path: str, load_id: int, overwrite_all: bool = Fa
     writer.option("partitionOverwriteMode", "static" if overwrite_all else "dynamic").parquet(path)
 
 
-def _lacking_span(source: DataFrame, landed: DataFrame, group: Column):
-    """Lowest and highest ``group`` of which the source holds more rows, and whether its NULL group does.
-
-    One row reaches the caller, whatever the size of the tables.
-    """
+def _lacking_groups(source: DataFrame, landed: DataFrame, group: Column) -> DataFrame:
+    """The values (part) of ``group`` of which the source holds more rows."""
     rows = source.select(group.alias("part"), F.lit(1).alias("n")).unionByName(
         landed.select(group.alias("part"), F.lit(-1).alias("n"))
     )
-    lacking = rows.groupBy("part").agg(F.sum("n").alias("n")).where("n > 0")
+    return rows.groupBy("part").agg(F.sum("n").alias("n")).where("n > 0").select("part")
+
+
+def _span(lacking: DataFrame):
+    """Lowest and highest of the groups, for a filter that reaches the scan, and whether the NULL group is among them."""
     return lacking.agg(
         F.min("part").alias("lo"), F.max("part").alias("hi"), F.count_if(F.col("part").isNull()).alias("nulls")
     ).first()
@@ -90,13 +91,14 @@ def weighings_incremental_load(source: DataFrame, path: str) -> DataFrame:
     """
     spark = source.sparkSession
     landed = _landed(spark, path, WEIGHINGS)
-    span = _lacking_span(source, landed, F.floor(F.col("weighing_id") / F.lit(ID_RANGE)))
+    group = F.floor(F.col("weighing_id") / F.lit(ID_RANGE))
+    lacking = _lacking_groups(source, landed, group).persist()
+    span = _span(lacking)
     if span.lo is not None:
         within = F.col("weighing_id").between(F.lit(span.lo * ID_RANGE), F.lit((span.hi + 1) * ID_RANGE - 1))
-        known = landed.where(within).select("weighing_id")
-        _write_load(
-            _dated(source, WEIGHINGS).where(within).join(known, "weighing_id", "left_anti"), path, _next_load(landed)
-        )
+        wanted, known = (df.where(within).join(lacking, group == F.col("part"), "left_semi") for df in (_dated(source, WEIGHINGS), landed))
+        _write_load(wanted.join(known.select("weighing_id"), "weighing_id", "left_anti"), path, _next_load(landed))
+    lacking.unpersist()
     return read_landed(spark, path, WEIGHINGS)
 
 
@@ -115,13 +117,16 @@ def carcass_exports_incremental_load(source: DataFrame, path: str) -> DataFrame:
     spark = source.sparkSession
     landed = _landed(spark, path, CARCASS_EXPORTS)
     wanted = _dated(source, CARCASS_EXPORTS)
-    span = _lacking_span(wanted, landed, F.col("created_date"))
+    lacking = _lacking_groups(wanted, landed, F.col("created_date")).persist()
+    span = _span(lacking)
     within = F.lit(False)
     if span.lo is not None:
         within = within | F.col("created_date").between(date_lit(span.lo), date_lit(span.hi))
     if span.nulls:
         within = within | F.col("created_date").isNull()
     if span.lo is not None or span.nulls:
-        known = landed.where(within).select(wanted.columns)
-        _write_load(wanted.where(within).exceptAll(known), path, _next_load(landed))
+        same_day = F.col("created_date").eqNullSafe(F.col("part"))
+        more, known = (df.select(wanted.columns).where(within).join(lacking, same_day, "left_semi") for df in (wanted, landed))
+        _write_load(more.exceptAll(known), path, _next_load(landed))
+    lacking.unpersist()
     return read_landed(spark, path, CARCASS_EXPORTS)

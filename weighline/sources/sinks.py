@@ -77,7 +77,7 @@ def replace_range(df: DataFrame, path: str, first_day, last_day, partition: str
     before = read_folder(spark, path, df.schema).where(in_range).select(partition).distinct()
     for day in before.join(rows, partition, "left_anti").collect():
         replace_day(rows.limit(0), path, day[0], partition)
-    replace_days(rows, path, partition)
+    replace_days(rows.repartition(partition), path, partition)  # one file a day
     return read_folder(spark, path, df.schema).where(in_range).select(df.columns)
 
 
