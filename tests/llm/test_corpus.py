@@ -181,8 +181,7 @@ def test_embedding_links_match_all_pairs(spark):
     assert found == expected | dict.fromkeys(range(900, 905), 0)
 
 
-def test_embedding_links_in_a_large_dense_label(spark, monkeypatch):
-    monkeypatch.setattr(embeddings, "FULL_ROWS", embeddings.BLOCK_ROWS)  # so that this label is dealt to buckets
+def test_embedding_links_in_a_large_dense_label(spark):
     # Made-up vectors that all lie close to one another, but only each one and its partner close enough to link.
     random = np.random.default_rng(3)
     apart = random.standard_normal((2500, 128)) / np.sqrt(128)

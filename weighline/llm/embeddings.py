@@ -1,19 +1,24 @@
-"""Near duplicates among embeddings with the same label, by passes of random projections.
+"""Near duplicates among embeddings with the same label, by passes over sorted random projections.
 
-Labels of up to ``FULL_ROWS`` vectors are compared in full. In larger ones, each pass puts
-vectors with the same signs of a few random projections into one bucket and
-compares all vectors of a bucket. The chance that two similar vectors share a
-bucket depends on their angle alone, not on how crowded their surroundings are,
-so the number of passes that keeps misses rare follows from the label's size.
+In each pass, every vector gets the signs of many random projections, concatenated to
+one hash, and the vectors of a label are put in the order of these hashes. Similar
+vectors agree in most signs, so they tend to share the first ones and to lie near one
+another. Each vector is compared with its neighbours in that order, at least
+``BLOCK_ROWS`` to either side, and the pairs found in all passes join vectors into
+components. Every pass has its own projections. Their number follows from the size
+of the label, so that misses stay rare however large it is.
 
-The links found join vectors into components, and links are then counted in full.
-In both steps, vectors close enough to the centre of their group are all linked
-to one another without a comparison, and only the remaining ones are compared,
-block by block.
+Projections are taken from the centre of the label, since vectors that all point one
+way would otherwise share most signs.
+
+Links are then counted in full within the components. Vectors close enough to the
+centre of a large component are all linked to one another without a comparison, and
+only the remaining ones are compared, block by block.
 
 Vectors that are null, zero, or hold null or non-finite numbers, and those
 without a label, link with nothing. Vectors of different lengths never link. Rows
-that repeat an id count as one vector.
+that repeat an id count as one vector. Columns other than vec_id, embedding and label
+are ignored, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -23,21 +28,22 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weighline.llm.components import components
 from weighline.llm.tables import keep, read
 
 LEAST_COSINE = 0.93
-#: Greatest chance that two vectors at the least cosine never share a bucket.
+#: Chance that two vectors at the least cosine never lie near each other, if their label is evenly spread.
 MISSED = 1e-4
-BLOCK_ROWS = 2048
-#: Up to this size, comparing a whole label moves fewer rows than passes over its buckets would.
-FULL_ROWS = 8 * BLOCK_ROWS
+#: Share of the signs in which such vectors agree: 0.88 from the origin, somewhat less from a label's centre.
+AGREEING = 0.85
+BLOCK_ROWS = 1024
+SIGNS = 62
 
 _UNITS = "vec_id long, label long, size int, unit binary"
-_KEYED = "label long, size int, bits int, crowded boolean, pass int, code long, vec_id long, unit binary"
+_HASHED = "label long, size int, pass int, hash long, vec_id long"
 
 
 def unit_vectors(embeddings: DataFrame) -> DataFrame:
@@ -64,24 +70,27 @@ def _vectors(column: pa.Array, size: int) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.float64).reshape(-1, size)
 
 
-def passes(bits: int) -> int:
-    """Passes over buckets of so many signs that miss a pair at the least cosine with a chance of ``MISSED`` at most."""
-    shared = (1 - np.arccos(LEAST_COSINE) / np.pi) ** bits
-    return 1 if not bits else int(np.ceil(np.log(MISSED) / np.log1p(-shared)))
+def passes(rows: int) -> int:
+    """Passes over a label of so many vectors after which a pair is missed with a chance of ``MISSED`` at most.
+
+    Two vectors are neighbours if they share the signs that divide the label into blocks.
+    """
+    shared = AGREEING ** max(0.0, np.log2(rows / BLOCK_ROWS))
+    return 1 if shared == 1 else int(np.ceil(np.log(MISSED) / np.log1p(-shared)))
 
 
 def _project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each vector and pass, with the pass's signs as one number."""
     for batch in batches:
-        kinds = np.stack([batch.column(c).to_numpy() for c in ("size", "bits")])
-        for size, bits in np.unique(kinds, axis=1).T.tolist():
-            part = batch.filter(pa.array((kinds[0] == size) & (kinds[1] == bits)))
-            vectors = _vectors(part.column("unit"), size)
-            for k in range(passes(bits)):
-                signs = vectors @ np.random.default_rng((k, size)).standard_normal((size, bits)) > 0
-                codes = signs @ (np.int64(1) << np.arange(bits, dtype=np.int64))
-                columns = [*(part.column(c) for c in ("label", "size", "bits", "crowded")), pa.array(np.full(len(part), k, np.int32)), pa.array(codes, pa.int64())]
-                yield pa.RecordBatch.from_arrays([*columns, part.column("vec_id"), part.column("unit")], [c.split()[0] for c in _KEYED.split(", ")])
+        kinds = np.stack([batch.column(c).to_numpy() for c in ("label", "size", "rows")])
+        for label, size, rows in np.unique(kinds, axis=1).T.tolist():
+            part = batch.filter(pa.array((kinds.T == (label, size, rows)).all(axis=1)))
+            vectors = _vectors(part.column("unit"), size) - np.array(part.column("total")[0].as_py()) / rows
+            for k in range(passes(rows)):
+                signs = vectors @ np.random.default_rng((k, size)).standard_normal((size, SIGNS)) > 0
+                hashes = signs @ (np.int64(1) << np.arange(SIGNS, dtype=np.int64)[::-1])
+                columns = [*(part.column(c) for c in ("label", "size")), pa.array(np.full(len(part), k, np.int32)), pa.array(hashes, pa.int64())]
+                yield pa.RecordBatch.from_arrays([*columns, part.column("vec_id")], [c.split()[0] for c in _HASHED.split(", ")])
 
 
 def _link_block(rim: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
@@ -116,12 +125,8 @@ def _count_block(rim: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"vec_id": ids, "links": np.concatenate([linked.sum(axis=1), linked[:, core].sum(axis=0)])})
 
 
-def _compare(members: DataFrame, block: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str) -> tuple[DataFrame, DataFrame]:
-    """Core vectors of each component (component, vec_id, unit, crowded), and what ``block`` finds between the others and all.
-
-    Core vectors are all linked to one another. Only crowded components, which may exceed a block, are searched for them.
-    """
-    half = float(np.cos(np.arccos(LEAST_COSINE) / 2 - 1e-6))
+def _totals(members: DataFrame) -> DataFrame:
+    """The sum (total) of the vectors of each component (component, unit)."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sums of the vectors of each component within a batch, by place."""
@@ -131,6 +136,17 @@ def _compare(members: DataFrame, block: Callable[[pd.DataFrame, pd.DataFrame], p
                 total = np.frombuffer(b"".join(units), np.float64).reshape(len(units), -1).sum(axis=0)
                 columns = [np.full(len(total), component), np.arange(len(total)), total]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["component", "place", "total"])
+    sums = members.select("component", "unit").mapInArrow(spread, "component string, place long, total double")
+    sums = sums.groupBy("component", "place").agg(F.sum("total").alias("total"))
+    return sums.groupBy("component").agg(F.expr("transform(array_sort(collect_list(struct(place, total))), x -> x.total)").alias("total"))
+
+
+def _compare(members: DataFrame, block: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str) -> tuple[DataFrame, DataFrame]:
+    """Core vectors of each component (component, vec_id, unit), and what ``block`` finds between the others and all.
+
+    Core vectors are all linked to one another.
+    """
+    half = float(np.cos(np.arccos(LEAST_COSINE) / 2 - 1e-6))
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Whether each vector lies within half the greatest angle of its component's centre."""
@@ -142,9 +158,7 @@ def _compare(members: DataFrame, block: Callable[[pd.DataFrame, pd.DataFrame], p
             columns = [*(batch.column(c) for c in ("component", "vec_id", "unit")), pa.array(core, pa.bool_())]
             yield pa.RecordBatch.from_arrays(columns, ["component", "vec_id", "unit", "core"])
 
-    sums = members.where("crowded").select("component", "unit").mapInArrow(spread, "component string, place long, total double")
-    sums = sums.groupBy("component", "place").agg(F.sum("total").alias("total"))
-    centres = sums.groupBy("component").agg(F.expr("transform(array_sort(collect_list(struct(place, total))), x -> x.total)").alias("centre"))
+    centres = _totals(members).withColumnRenamed("total", "centre")
     marked = keep(members.join(centres, "component", "left").select("component", "vec_id", "unit", "centre").mapInArrow(
         mark, "component string, vec_id long, unit binary, core boolean"), "marked_vectors")
     blocks = marked.groupBy("component").agg(
@@ -163,23 +177,42 @@ def _compare(members: DataFrame, block: Callable[[pd.DataFrame, pd.DataFrame], p
     return dealt.where("core"), compared
 
 
+def sorted_places(hashed: DataFrame) -> DataFrame:
+    """The rows with the number of the block that each falls into when all are sorted.
+
+    Every task numbers its own part of the order; the sizes of the parts before it, one
+    row for each task, make that a place in the whole.
+    """
+    order = ["label", "size", "pass", "hash", "vec_id"]
+    numbered = hashed.repartitionByRange(*order).sortWithinPartitions(*order).select(
+        "*", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("place")
+    )
+    numbered = keep(numbered, "sorted_vectors")
+    parts = numbered.groupBy("part").agg(F.count("*").alias("rows"))
+    before = F.sum("rows").over(Window.orderBy("part")) - F.col("rows")
+    block = F.expr(f"(before + place) div {BLOCK_ROWS}").alias("block")
+    return numbered.join(parts.select("part", before.alias("before")), "part").select("label", "size", "pass", "vec_id", block)
+
+
 def find_links(units: DataFrame) -> DataFrame:
     """Links (a, b) that join the similar vectors (vec_id, label, size, unit) of each label."""
-    bits = F.expr(f"if(count(*) > {FULL_ROWS}, cast(ceil(log2(count(*) / {BLOCK_ROWS})) as int), 0)")
-    large = units.groupBy("label", "size").agg(F.count("*").alias("rows"), bits.alias("bits")).where(f"rows > {BLOCK_ROWS}")
-    sized = units.join(large, ["label", "size"], "left").select(
-        "vec_id", "label", "size", F.coalesce("bits", F.lit(0)).alias("bits"), F.expr("rows is not null").alias("crowded"), "unit"
-    )
-    buckets = sized.mapInArrow(_project, _KEYED).select(
-        F.concat_ws(" ", "label", "size", "pass", "code").alias("component"), "vec_id", "unit", "crowded"
-    )
-    core, compared = _compare(keep(buckets, "buckets"), _link_block, "a long, b long")
-    return core.select(F.col("vec_id").alias("a"), F.col("first").alias("b")).union(compared)
+    component = F.concat_ws(" ", "label", "size").alias("component")
+    sizes = units.groupBy("label", "size").agg(F.count("*").alias("rows")).withColumn("component", component)
+    sizes = sizes.join(_totals(units.select(component, "unit")), "component").drop("component")
+    places = sorted_places(units.join(sizes, ["label", "size"]).mapInArrow(_project, _HASHED))
+    # Each block is compared with itself and the next one.
+    facing = places.select("*", F.explode(F.expr("array(false, true)")).alias("next")).withColumn("block", F.col("block") - F.col("next").cast("long"))
+    facing = facing.join(units.select("vec_id", "unit"), "vec_id")
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        return _link_block(rows[~rows["next"]], rows)
+
+    return facing.groupBy("label", "size", "pass", "block").applyInPandas(compare, "a long, b long").distinct()
 
 
 def count_links(members: DataFrame) -> DataFrame:
     """Exact number of links of each vector (component, vec_id, unit) within its component."""
-    members = members.select(F.col("component").cast("string"), "vec_id", "unit", F.lit(True).alias("crowded"))
+    members = members.select(F.col("component").cast("string"), "vec_id", "unit")
     core, compared = _compare(members, _count_block, "vec_id long, links long")
     certain = core.select("vec_id", (F.col("in_core") - 1).alias("links"))
     return certain.union(compared).groupBy("vec_id").agg(F.sum("links").alias("n_links"))
