@@ -172,9 +172,9 @@ def test_export_lag_against_brute_force(spark, data_dir):
     folder = os.path.join(data_dir, "odd")
     w, e = read_weighings(spark, folder), read_exports(spark, folder)
     first_w, first_e = {}, {}
-    for x in w.where("scale_id = 49 and element_id is not null and created_at is not null").collect():
+    for x in w.where("scale_id = 49 and element_id <> 0 and year(created_at) > 2000").collect():
         first_w[x.element_id] = min(first_w.get(x.element_id, x.created_at), x.created_at)
-    for x in e.where("element_id is not null and created_at is not null").collect():
+    for x in e.where("element_id <> 0 and created_at is not null").collect():
         first_e[x.element_id] = min(first_e.get(x.element_id, x.created_at), x.created_at)
     by_day = defaultdict(list)
     for element, at in first_e.items():

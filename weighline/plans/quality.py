@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from weighline.functions.time import at_or_before, ntz
 from weighline.plans.reports import tare_candidates
 
+#: A scale whose clock was reset stamps its readings with the first days of 2000.
+CLOCKS_SET_SINCE = "2001-01-01"
 REPEAT_KEY = ["element_id", "scale_id", "mode", "net_weight"]
 
 
@@ -114,17 +116,17 @@ def export_lag_daily(weighings: DataFrame, carcass_exports: DataFrame, scale: in
     ``weighed`` those of them with a reading on the scale, ``mean_lag_s`` is
     the exact mean lag in seconds, ``median_lag_s`` and ``p90_lag_s`` are
     approximate percentiles, and ``exported_before_weighing`` counts elements
-    whose export precedes their first reading.
+    whose export precedes their first reading. The untagged element 0 is no carcass and
+    is left out, as are readings of a scale whose clock was reset.
     """
+    tagged = F.col("element_id").isNotNull() & (F.col("element_id") != 0)
     first_reading = (
-        weighings.where(
-            (F.col("scale_id") == F.lit(scale)) & F.col("element_id").isNotNull() & F.col("created_at").isNotNull()
-        )
+        weighings.where((F.col("scale_id") == F.lit(scale)) & tagged & (F.col("created_at") >= ntz(CLOCKS_SET_SINCE)))
         .groupBy("element_id")
         .agg(F.min("created_at").alias("weighed_at"))
     )
     first_export = (
-        carcass_exports.where(F.col("element_id").isNotNull() & F.col("created_at").isNotNull())
+        carcass_exports.where(tagged & F.col("created_at").isNotNull())
         .groupBy("element_id")
         .agg(F.min("created_at").alias("exported_at"))
     )
