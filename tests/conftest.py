@@ -35,3 +35,12 @@ def scratch(spark):
     from weighline.session import fresh_dir
 
     return fresh_dir(spark, "test")
+
+
+@pytest.fixture(scope="session")
+def odd(spark, data_dir):
+    """Readings and export records of the small tables with nulls and repeated rows."""
+    from weighline.sources.tables import carcass_exports, weighings
+
+    folder = os.path.join(data_dir, "odd")
+    return weighings(spark, folder), carcass_exports(spark, folder)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.test_streaming import bag, odd, run, write_batches  # noqa: F401
+from tests.test_streaming import bag, run, write_batches
 from weighline.sources import slots
 from weighline.streaming.sources import table_stream
 from weighline.streaming.unexported import UNEXPORTED, carcass_changes, read_unexported, unexported_carcasses_stream
@@ -18,7 +18,7 @@ def expected(weighings, exports):
 
 
 @pytest.mark.parametrize("order", ["exports first", "exports last", "mixed"])
-def test_same_list_for_any_order_and_after_restarts(spark, scratch, odd, order):  # noqa: F811
+def test_same_list_for_any_order_and_after_restarts(spark, scratch, odd, order):
     weighings, exports = odd
     weighings, exports = weighings.where("weighing_id % 4 = 0"), exports.where("element_id is null or element_id % 3 < 2")
     readings_in, exports_in = f"{scratch}/weighings", f"{scratch}/exports"
@@ -36,7 +36,7 @@ def test_same_list_for_any_order_and_after_restarts(spark, scratch, odd, order):
     assert set(found) == expected(weighings, exports)
 
 
-def test_an_export_takes_its_carcass_off(spark, odd):  # noqa: F811
+def test_an_export_takes_its_carcass_off(spark, odd):
     weighings, exports = odd
     rows = carcass_changes(weighings, exports.limit(0), (48, 49)).where("not exported")
     assert rows.count() == weighings.where("scale_id in (48, 49) and element_id <> 0").select("element_id").distinct().count()
