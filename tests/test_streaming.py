@@ -13,7 +13,7 @@ from weighline.plans import history as h
 from weighline.plans import reports as r
 from weighline.schemas import WEIGHINGS
 from weighline.sources.tables import read_parquet
-from weighline.streaming import jobs
+from weighline.streaming import agreement, jobs
 from weighline.streaming.sources import table_stream
 
 ARROW = {
@@ -91,10 +91,10 @@ def test_agreement_stream_equals_all_days(spark, scratch, odd):
     src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
     first = w.where(F.col("scale_id") != 49)
     write_batches(first, "weighings", src, 2)
-    run(jobs.scale_agreement_stream(table_stream(spark, src, "weighings", max_files_per_trigger=1), out, ck))
+    run(agreement.scale_agreement_stream(table_stream(spark, src, "weighings", max_files_per_trigger=1), out, ck))
     write_batches(w.subtract(first), "weighings", src, 2, start=2)
-    run(jobs.scale_agreement_stream(table_stream(spark, src, "weighings", max_files_per_trigger=1), out, ck))
-    got = bag(jobs.read_agreement(spark, out))
+    run(agreement.scale_agreement_stream(table_stream(spark, src, "weighings", max_files_per_trigger=1), out, ck))
+    got = bag(agreement.read_agreement(spark, out))
     assert got == bag(h.all_days_agreement(w))
     lo, hi = w.agg(F.min("created_at"), F.max("created_at")).first()
     assert got == bag(h.scale_agreement_backfill(w, lo.date(), hi.date(), hi))
@@ -160,22 +160,32 @@ def test_tare_stream_replayed_batches_change_nothing(spark, scratch, odd):
     assert bag(jobs.read_tare_samples(spark, out)) == first == bag(h.tare_sample_windows(w))
 
 
-def test_totals_slots_add_each_batch_once(spark, scratch):
-    import datetime as dt
-    from decimal import Decimal
-
-    from weighline.streaming.agreement_state import DELTA_SCHEMA
-
-    def deltas(pairs):
-        return spark.createDataFrame(
-            [(dt.date(2021, 4, 14), Decimal(pairs), Decimal(0), Decimal(pairs), 1)], DELTA_SCHEMA
-        )
-
-    path = f"{scratch}/totals"
-    jobs.add_to_totals(spark, path, deltas(3), 0)
-    again = jobs.add_to_totals(spark, path, deltas(3), 0)
-    assert [(x.pairs, x.elements) for x in again.collect()] == [(Decimal(3), 1)]
-    later = jobs.add_to_totals(spark, path, deltas(4), 1)
-    assert [(x.pairs, x.elements) for x in later.collect()] == [(Decimal(7), 2)]
-    replayed = jobs.add_to_totals(spark, path, deltas(4), 1)
-    assert [(x.pairs, x.elements) for x in replayed.collect()] == [(Decimal(7), 2)]
+def test_agreement_counts_each_batch_once(spark, scratch, odd):
+    w, _ = odd
+    path = f"{scratch}/agreement"
+    for batch in range(3):
+        rows = w.where(F.col("weighing_id") % 3 == batch)
+        # Several blocks, so that batches add to some and leave others alone.
+        agreement.add_readings(rows, path, batch, ids_per_block=500_000)
+        before = bag(agreement.read_agreement(spark, path))
+        agreement.add_readings(rows, path, batch, ids_per_block=500_000)
+        assert bag(agreement.read_agreement(spark, path)) == before
+    assert before == bag(h.all_days_agreement(w))
+
+
+def test_stopped_agreement_batch_counts_once(spark, scratch, odd, monkeypatch):
+    w, _ = odd
+    path, early = f"{scratch}/agreement", F.col("weighing_id") % 3 == 0
+    agreement.add_readings(w.where(early), path, 0, ids_per_block=500_000)
+    before = bag(agreement.read_agreement(spark, path))
+
+    def stop(*_):
+        raise RuntimeError("stopped before the switch")
+
+    with monkeypatch.context() as m:
+        m.setattr(agreement, "publish", stop)
+        with pytest.raises(RuntimeError):
+            agreement.add_readings(w.where(~early), path, 1, ids_per_block=500_000)
+    assert bag(agreement.read_agreement(spark, path)) == before
+    agreement.add_readings(w.where(~early), path, 1, ids_per_block=500_000)
+    assert bag(agreement.read_agreement(spark, path)) == bag(h.all_days_agreement(w))

@@ -20,8 +20,7 @@ SCALE_SETTINGS = {
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.session.timeZone": "UTC",
-    # Streaming state (the agreement stream keeps one entry per carcass) lives
-    # in RocksDB on local disk, checkpointed to the shared folder, not in the
+    # Streaming state (the daily counts) lives in RocksDB on local disk, checkpointed to the shared folder, not in the
     # executors' memory. Set before a stream's first start.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

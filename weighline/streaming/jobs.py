@@ -1,4 +1,4 @@
-"""Streaming landing, daily counts, tare samples and check-scale agreement.
+"""Streaming landing, daily counts and tare samples.
 
 Each function starts a query and returns its ``StreamingQuery``; the
 checkpoint folder holds the source progress (and state), so a stopped query
@@ -10,34 +10,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import (
     DateType,
-    DecimalType,
     IntegerType,
-    LongType,
     StructField,
     StructType,
     TimestampNTZType,
 )
 
 from weighline.functions.numeric import truncated_percent
-from weighline.operators.agreement import agreement_figures
 from weighline.operators.round_robin import round_robin
 from weighline.operators.shares import share_of_partition
 from weighline.plans import reports as r
 from weighline.plans.history import WINDOW_COLUMNS
 from weighline.plans.jobs import replace_board, whole_board
-from weighline.schemas import MISSING_CODE_DAILY, MODE_SHARE, SCALE_AGREEMENT, TARE_BOARD
+from weighline.schemas import MISSING_CODE_DAILY, MODE_SHARE, TARE_BOARD
 from weighline.sources.paths import exists
 from weighline.sources.sinks import read_folder
 from weighline.sources.slots import finish_replacement, replace_in_place
-from weighline.streaming import agreement_state
-from weighline.streaming.agreement_state import DELTA_SCHEMA, STATE_SCHEMA, agreement_deltas
 
 
 def start(writer, checkpoint: str, once: bool, interval: str = "1 minute") -> StreamingQuery:
@@ -218,124 +211,6 @@ def read_tare_samples(spark: SparkSession, path: str) -> DataFrame:
     return read_folder(spark, f"{path}/samples", SAMPLE_SCHEMA).select(WINDOW_COLUMNS)
 
 
-def scale_agreement_stream(
-    stream: DataFrame,
-    path: str,
-    checkpoint: str,
-    scale_a: int = r.CHECK_SCALE_A,
-    scale_b: int = r.CHECK_SCALE_B,
-    mode: int = r.AUTOMATIC_MODE,
-    tolerance=r.TOLERANCE_KG,
-    once: bool = True,
-    interval: str = "1 minute",
-) -> StreamingQuery:
-    """Keep every date's agreement row current as readings arrive, partners days later included.
-
-    Per-element state (:mod:`weighline.streaming.agreement_state`) turns each
-    batch into per-date deltas, which are added to the per-date totals
-    (:func:`add_to_totals`, safe to replay), and the agreement table is
-    rebuilt from those totals, one row per date.
-    """
-    # Ship the state function with its module's code, so executors need not
-    # have this package installed.
-    cloudpickle.register_pickle_by_value(agreement_state)
-
-    result_path = f"{path}/agreement"
-    readings = stream.where(
-        F.col("element_id").isNotNull()
-        & F.col("created_at").isNotNull()
-        & F.col("scale_id").isin(scale_a, scale_b)
-    ).select("element_id", "scale_id", "mode", "net_weight", "created_at")
-    deltas = readings.groupBy("element_id").applyInPandasWithState(
-        agreement_deltas(scale_a, scale_b, mode, tolerance),
-        DELTA_SCHEMA,
-        STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        totals = add_to_totals(spark, f"{path}/totals", batch, batch_id)
-        _overwrite(agreement_from_totals(totals), result_path)
-
-    return start(deltas.writeStream.outputMode("append").foreachBatch(publish), checkpoint, once, interval)
-
-
-TOTALS_SCHEMA = StructType(
-    [
-        StructField("report_date", DateType()),
-        StructField("pairs", DecimalType(38, 0)),
-        StructField("diff_sum_milli", DecimalType(38, 0)),
-        StructField("weighed_pairs", DecimalType(38, 0)),
-        StructField("elements", LongType()),
-        StructField("through_batch", LongType()),
-    ]
-)
-
-
-def _slots(spark: SparkSession, path: str) -> list[tuple[int, str]]:
-    """The complete totals slots with the last batch each includes, newest first."""
-    found = []
-    for slot in ("0", "1"):
-        folder = f"{path}/slot={slot}"
-        if exists(spark, f"{folder}/_SUCCESS"):
-            through = spark.read.schema(TOTALS_SCHEMA).parquet(folder).agg(F.max("through_batch")).first()[0]
-            found.append((through, folder))
-    return sorted(found, reverse=True)
-
-
-def add_to_totals(spark: SparkSession, path: str, deltas: DataFrame, batch_id: int) -> DataFrame:
-    """Per-date totals including ``batch_id``'s deltas, kept in two alternating slots.
-
-    Each slot holds the totals through some batch, marked by a row without a
-    date. A batch reads the newest complete slot; if that already includes
-    the batch (a replay after a stop), it is returned as is, otherwise the
-    sums with this batch's deltas are written to the other slot. A stop
-    while writing leaves the older slot complete, so nothing is lost or
-    counted twice, and the folder holds two small tables however long the
-    stream runs.
-    """
-    slots = _slots(spark, path)
-    if slots and slots[0][0] >= batch_id:
-        current = spark.read.schema(TOTALS_SCHEMA).parquet(slots[0][1])
-        return current.where(F.col("report_date").isNotNull()).drop("through_batch")
-    base = (
-        spark.read.schema(TOTALS_SCHEMA).parquet(slots[0][1]).where(F.col("report_date").isNotNull()).drop("through_batch")
-        if slots
-        else spark.createDataFrame([], DELTA_SCHEMA)
-    )
-    summed = _daily_sums(base.unionByName(deltas.select(DELTA_SCHEMA.fieldNames())))
-    marker = spark.createDataFrame([(None, None, None, None, None, batch_id)], TOTALS_SCHEMA)
-    target = f"{path}/slot={'1' if slots and slots[0][1].endswith('slot=0') else '0'}"
-    summed.withColumn("through_batch", F.lit(None).cast("bigint")).unionByName(marker).write.mode("overwrite").parquet(
-        target
-    )
-    return spark.read.schema(TOTALS_SCHEMA).parquet(target).where(F.col("report_date").isNotNull()).drop(
-        "through_batch"
-    )
-
-
-def _daily_sums(deltas: DataFrame) -> DataFrame:
-    return deltas.groupBy("report_date").agg(
-        F.sum("pairs").cast("decimal(38,0)").alias("pairs"),
-        F.sum("diff_sum_milli").cast("decimal(38,0)").alias("diff_sum_milli"),
-        F.sum("weighed_pairs").cast("decimal(38,0)").alias("weighed_pairs"),
-        F.sum("elements").cast("bigint").alias("elements"),
-    )
-
-
-def agreement_from_totals(totals: DataFrame) -> DataFrame:
-    """Agreement rows from per-date totals; a date without pairs of a qualifying element has none."""
-    sums = totals.where(F.col("pairs") > 0)
-    counts = totals.select("report_date", F.col("elements").alias("element_count"))
-    return agreement_figures(sums.drop("elements"), counts, ["report_date"])
-
-
-def read_agreement(spark: SparkSession, path: str) -> DataFrame:
-    return read_folder(spark, f"{path}/agreement", SCALE_AGREEMENT)
-
-
 def tare_board_stream_merge(
     stream: DataFrame,
     board_path: str,

@@ -13,7 +13,7 @@ from weighline.schemas import CARCASS_EXPORTS, WEIGHINGS
 from weighline.session import fresh_dir
 from weighline.sources.paths import is_dir
 from weighline.sources.tables import read_parquet, table_path
-from weighline.streaming import jobs
+from weighline.streaming import agreement, jobs
 from weighline.streaming.sources import table_stream
 from weighline.streaming.unexported import read_unexported
 from weighline.streaming.unexported import unexported_carcasses_stream as keep_unexported
@@ -65,8 +65,8 @@ def tare_sample_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def scale_agreement_stream(spark: SparkSession, folder: str) -> DataFrame:
     out, ck = _folders(spark, "scale_agreement_stream")
-    jobs.scale_agreement_stream(_stream(spark, folder, "weighings"), out, ck).awaitTermination()
-    return jobs.read_agreement(spark, out)
+    agreement.scale_agreement_stream(_stream(spark, folder, "weighings"), out, ck).awaitTermination()
+    return agreement.read_agreement(spark, out)
 
 
 def tare_board_stream_merge(spark: SparkSession, folder: str, board_path: str) -> DataFrame:
