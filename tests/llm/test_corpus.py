@@ -79,6 +79,24 @@ def test_toxicity_finds_words_of_labelled_texts(spark):
     assert {r.predicted for r in toxicity.score(documents, labels.limit(0)).collect()} == {0}
 
 
+def test_correlated_voters_share_one_vote():
+    random = np.random.default_rng(2)
+    labels = (np.arange(2000) < 400).astype(int)
+    word = random.choice(400, 41, replace=False)
+    # A word, two beginnings that it nearly shares all texts with, and 60 words that speak by themselves.
+    spoken = [word, word[1:], np.append(word, 1999), *(random.choice(400, 41, replace=False) for _ in range(60))]
+    votes = np.zeros((len(spoken), 2000))
+    for i, texts in enumerate(spoken):
+        votes[i, texts] = 1
+    voter, owner = np.nonzero(votes)
+    found = toxicity.company(toxicity.Ballots(np.ones(2000), owner, voter, len(spoken)), labels)
+    for label in (0, 1):
+        votes[:, labels == label] -= votes[:, labels == label].mean(axis=1, keepdims=True)
+    exact = (np.corrcoef(votes) ** 2).sum(axis=1)
+    assert found == pytest.approx(exact, abs=0.25)
+    assert (found[:3] > 2.7).all() and (found[3:] < 1.6).all()
+
+
 def test_forward_recursion_matches_a_plain_loop():
     random = np.random.default_rng(1)
     model = hmm.Model.from_counts(random.random(3), random.random((3, 3)), random.random((3, hmm.CLASSES)) * 9)

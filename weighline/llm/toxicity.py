@@ -1,11 +1,12 @@
 """Toxicity scores from many weak voters.
 
 Voters are words and word beginnings. A bounded sample of labelled texts shows
-which of them lean towards toxic texts; the strongest become voters. A
+which of them lean towards toxic texts; all that do so beyond chance become voters. A
 generative label model then treats a text's true class as hidden and estimates,
 by expectation maximisation, how often each voter speaks in either class.
-Voters that nearly always speak together (a word and its own beginning) count
-as one opinion: each vote weighs the inverse of its correlated company. The
+Voters that speak together (a word and its own beginnings) are correlated
+opinions: each vote weighs the inverse of its correlated company, so a word and
+beginnings with nearly the same texts count as about one vote. The
 posterior labels train a linear classifier over the same voters, and it scores
 every text in full.
 
@@ -28,12 +29,8 @@ from weighline.llm.words import Words, mix, slices
 
 #: Labelled texts to learn from, picked by a hash of their id.
 LABELLED_ROWS = 40_000
-MAX_VOTERS = 20_000
 #: Bytes of the word beginnings that may vote; 0 is the whole word.
 BEGINNINGS = (0, 4, 5, 6)
-#: How much likelier a voter must be in toxic texts than in others. Beyond that, its log likelihood ratio against
-#: chance must pass the log of the number of words seen, so that chance alone lifts about one word that far.
-LEAST_LIFT = 50.0
 THRESHOLD = 0.3
 
 SCORES = "doc_id long, held_out boolean, score double, predicted int"
@@ -76,7 +73,7 @@ def _with_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # A text's last two shingles reach into the next text; they count in texts without others only.
             inner = np.arange(len(codes)) < np.repeat(np.maximum(last - 2, first + 1), texts.counts)
             marks[full] = np.minimum.reduceat(np.where(inner, codes, np.uint64(2**64 - 1)), first[full])
-        yield pa.RecordBatch.from_arrays([batch.column("text"), batch.column("toxic"), pa.array(marks.view(np.int64)), pa.array(texts.counts)], ["text", "toxic", "mark", "words"])
+        yield pa.RecordBatch.from_arrays([batch.column("text"), batch.column("toxic"), pa.array(marks.view(np.int64))], ["text", "toxic", "mark"])
 
 
 def _count_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,18 +87,19 @@ def _count_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(hits), pa.array(np.maximum(total - hits, 0))], ["code", "toxic", "other"])
 
 
-def find_voters(labelled: DataFrame, toxic: float, other: float, least_evidence: float) -> np.ndarray:
-    """Sorted codes of the words and beginnings that lean most towards toxic texts."""
+def find_voters(labelled: DataFrame, toxic: float, other: float) -> np.ndarray:
+    """Sorted codes of all words and beginnings that lean towards toxic texts by more than chance.
+
+    The log likelihood ratio of a voter against chance must pass the log of a tenth of the words
+    tried, so that chance alone lifts about ten of them that far, which the label model weighs. Words of a single text can't show anything.
+    """
     share = toxic / (toxic + other)
-    lift = f"((toxic + 0.1) / {toxic + 1}) / ((other + 0.1) / {other + 1})"
     evidence = f"toxic * ln(toxic / ((toxic + other) * {share})) + if(other = 0, 0, other * ln(other / ((toxic + other) * {1 - share})))"
-    rows = (
-        labelled.mapInArrow(_count_codes, "code long, toxic double, other double")
-        .groupBy("code").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-        .where(f"toxic > 0 and {lift} >= {LEAST_LIFT}").withColumn("evidence", F.expr(evidence))
-        .where(f"evidence >= {least_evidence}").orderBy(F.desc("evidence"), "code").limit(MAX_VOTERS).select("code").toPandas()
-    )
-    return np.sort(rows["code"].to_numpy(np.int64).view(np.uint64))
+    counts = labelled.mapInArrow(_count_codes, "code long, toxic double, other double").groupBy("code")
+    tried = keep(counts.agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).where("toxic + other > 1.5"), "tried_voters")
+    least = float(np.log(2 + tried.count() / 10))
+    leaning = tried.where(f"toxic > (toxic + other) * {share}").where(f"{evidence} >= {least}")
+    return np.sort(leaning.select("code").toPandas()["code"].to_numpy(np.int64).view(np.uint64))
 
 
 def _match(voters: np.ndarray, codes: np.ndarray) -> np.ndarray:
@@ -126,24 +124,44 @@ class Ballots:
         return np.bincount(self.voter, (values * self.weight)[self.owner], minlength=self.voters)
 
 
-def company(ballots: Ballots) -> np.ndarray:
-    """How many voters speak with each voter: itself, and others in the measure of their correlation.
+def company(ballots: Ballots, labels: np.ndarray, signs: int = 1024, block: int = 4096) -> np.ndarray:
+    """How many voters speak with each voter: itself, and each other one by its squared correlation.
 
-    Two voters with the same texts are one opinion seen twice. They are found by a
-    sum of random signs over each voter's texts, without comparing all pairs.
+    Correlations are taken within the classes, since voters for the same class meet in its
+    texts anyway. A voter's texts are summed up by random signs, and the angle between two such sums
+    estimates the correlation. The sum over all pairs then needs one small matrix and no pair by itself.
     """
-    signs = np.random.default_rng(5).integers(1, 2**62, ballots.texts)
-    marks = np.zeros(ballots.voters, np.int64)
-    np.add.at(marks, ballots.voter, signs[ballots.owner])
-    _, place, counts = np.unique(marks, return_inverse=True, return_counts=True)
-    return counts[place].astype(float)
+    root = np.sqrt(ballots.weight)
+    random = np.random.default_rng(5).integers(0, 2, (ballots.texts, signs), np.int8).astype(np.float32) * 2 - 1
+    random *= root[:, None]
+    order = np.argsort(ballots.voter, kind="stable")
+    owner, first = ballots.owner[order], np.searchsorted(ballots.voter[order], np.arange(ballots.voters + 1))
+    # What a voter would do if it spoke in each class by chance is taken off.
+    chance = []
+    for label in (0, 1):
+        inside = labels == label
+        share = ballots.by_voter(inside.astype(float)) / max(float(ballots.weight[inside].sum()), 1e-9)
+        chance.append((share.astype(np.float32), random[inside].sum(axis=0)))
+
+    def sums(start: int) -> np.ndarray:
+        stop = min(start + block, ballots.voters)
+        found = np.stack([random[owner[first[v] : first[v + 1]]].sum(axis=0) for v in range(start, stop)])
+        for share, total in chance:
+            found -= share[start:stop, None] * total
+        return found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-6)
+
+    starts = range(0, ballots.voters, block)
+    angles = sum((x.T @ x for x in map(sums, starts)), np.zeros((signs, signs), np.float32))
+    squares = [np.einsum("ij,ij->i", x @ angles, x) for x in map(sums, starts)]
+    # Unrelated voters seem correlated by 1 / signs on average.
+    return np.maximum((np.concatenate([np.zeros(0), *squares]) - ballots.voters / signs) / (1 - 1 / signs), 1.0)
 
 
 def posterior_labels(ballots: Ballots, labels: np.ndarray, rounds: int = 25) -> np.ndarray:
     """Probability of the toxic class under the label model; the given labels are one more, fallible voter."""
     total = lambda values: float((ballots.weight * values).sum())
     prior = np.clip(total(labels) / total(1), 1e-4, 1 - 1e-4)
-    belief, weight = np.where(labels == 1, 0.95, 0.05), 1 / company(ballots)
+    belief, weight = np.where(labels == 1, 0.95, 0.05), 1 / company(ballots, labels)
     for _ in range(rounds):
         in_toxic = (ballots.by_voter(belief) + 0.05) / (total(belief) + 1)
         in_other = (ballots.by_voter(1 - belief) + 0.05) / (total(1 - belief) + 1)
@@ -173,15 +191,15 @@ def train(documents: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED
     marks = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled_rows)
     texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic")
-    marked = keep(texts.mapInArrow(_with_marks, "text string, toxic int, mark long, words long"), "labelled_texts")
+    marked = keep(texts.mapInArrow(_with_marks, "text string, toxic int, mark long"), "labelled_texts")
     # Copies and near copies of one text weigh as much as one text together.
-    alike = marked.groupBy("mark", "toxic").agg((1 / F.count("*")).alias("weight"), F.sum("words").alias("all_words"))
+    alike = marked.groupBy("mark", "toxic").agg((1 / F.count("*")).alias("weight"))
     labelled = marked.join(F.broadcast(alike), ["mark", "toxic"])
-    found = alike.groupBy("toxic").agg(F.count("*").cast("double").alias("texts"), F.sum("all_words").alias("words")).collect()
+    found = alike.groupBy("toxic").agg(F.count("*").cast("double").alias("texts")).collect()
     sizes = {r.toxic: r.texts for r in found}
     if len(sizes) < 2:
         return np.zeros(0, np.uint64), np.zeros(0), 30.0 if sizes.get(1) else -30.0
-    voters = find_voters(labelled, sizes[1], sizes[0], float(np.log(2 + sum(r.words for r in found))))
+    voters = find_voters(labelled, sizes[1], sizes[0])
 
     def ballots_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
