@@ -94,3 +94,9 @@ def in_trailing_minutes(df: DataFrame, as_of, minutes: int = 30, ts: str = "crea
 def half_hour_start(ts: Column, minutes: int = 30) -> Column:
     """Start of the tumbling window of ``minutes`` that holds ``ts`` (same type as ``ts``)."""
     return F.window(ts, f"{minutes} minutes").start
+
+
+def local_micros(column: str = "created_at") -> Column:
+    """Microseconds of a ``TIMESTAMP_NTZ`` since 1970-01-01 on the plant's own clock, whatever the session's time zone."""
+    seconds = f"bigint(datediff({column}, date'1970-01-01')) * 86400 + hour({column}) * 3600 + minute({column}) * 60"
+    return F.expr(f"({seconds}) * 1000000 + bigint(extract(SECOND FROM {column}) * 1000000)")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weighline.functions.numeric import WHOLE, unscaled
@@ -11,9 +11,10 @@ from weighline.plans import reports as r
 
 #: Weights outside this range are glitches of a scale.
 LOWEST_KG, HIGHEST_KG = 0, 1000
+LINE_SCALES = (22, 26, 27)
 
 
-def _tagged(df: DataFrame) -> DataFrame:
+def tagged(df: DataFrame) -> DataFrame:
     """Rows of a carcass whose tag was read."""
     return df.where(F.col("element_id").isNotNull() & (F.col("element_id") != 0))
 
@@ -32,13 +33,13 @@ def carcass_register(weighings: DataFrame, carcass_exports: DataFrame) -> DataFr
     def heaviest(scale: int):
         return F.max(F.when(plausible & (F.col("scale_id") == scale), F.col("net_weight")))
 
-    weighed = _tagged(weighings).groupBy("element_id").agg(
+    weighed = tagged(weighings).groupBy("element_id").agg(
         F.count("*").alias("readings"),
         heaviest(r.CHECK_SCALE_A).alias("cbs1_weight"),
         heaviest(r.CHECK_SCALE_B).alias("cbs2_weight"),
         F.max("created_at").alias("last_reading_at"),
     )
-    exported = _tagged(carcass_exports).groupBy("element_id").agg(
+    exported = tagged(carcass_exports).groupBy("element_id").agg(
         F.count("*").alias("exports"), F.max(F.struct("created_at", "matrix_code")).alias("last")
     )
     return weighed.join(exported, "element_id", "full").select(
@@ -80,7 +81,7 @@ def check_scale_calibration_daily(weighings: DataFrame, tolerance=r.TOLERANCE_KG
     are taken around the whole-gram means before they become floating point numbers,
     so a small spread of large weights costs no precision. A day needs two different weights.
     """
-    rows = _tagged(weighings.where(F.col("created_at").isNotNull()))
+    rows = tagged(weighings.where(F.col("created_at").isNotNull()))
     on_a = r.on_scale(rows, r.CHECK_SCALE_A).withColumn("report_date", F.to_date("created_at"))
     pairs = joined_stats(element_stats(on_a, ["report_date"]), element_stats(r.on_scale(rows, r.CHECK_SCALE_B))).where(qualifies(tolerance))
     pairs = pairs.select("report_date", unscaled(F.col("a_m"), 3).alias("a"), unscaled(F.col("b_m"), 3).alias("b"))
@@ -103,3 +104,32 @@ def check_scale_calibration_daily(weighings: DataFrame, tolerance=r.TOLERANCE_KG
     return centred.withColumn("gain", gain).select(
         "report_date", "carcasses", F.round("gain", 6).alias("gain"), F.round(offset, 3).alias("offset_kg")
     )
+
+
+def carcass_weight_estimates(weighings: DataFrame, register: DataFrame, least_carcasses: int = 100) -> DataFrame:
+    """The check-scale weight of each exported carcass beside an estimate that doesn't use it.
+
+    Takes the rows of :func:`carcass_register`. A carcass with a plausible line-scale weight is estimated
+    from that, less what carcasses of that line scale typically lose up to the check scales. Any other gets the typical
+    weight of its matrix code. A scale or code with fewer than ``least_carcasses`` weighed carcasses takes the figure of all
+    carcasses. Without any check-scale weight there is nothing to learn from and all estimates are NULL.
+    """
+    plausible = (F.col("mode") == r.AUTOMATIC_MODE) & F.col("net_weight").between(LOWEST_KG, HIGHEST_KG)
+    on_line = r.on_scales(tagged(weighings), LINE_SCALES).where(plausible)
+    heaviest = on_line.groupBy("element_id").agg(F.max(F.struct("net_weight", "scale_id")).alias("line"))
+    weight = F.coalesce("cbs1_weight", "cbs2_weight")
+    rows = register.where(F.col("exports") > 0).select("element_id", "matrix_code", weight.alias("weight")).join(heaviest, "element_id", "left")
+    rows = rows.select("element_id", "matrix_code", "weight", F.col("line.net_weight").alias("line_weight"), F.col("line.scale_id").alias("line_scale"))
+
+    def typical(value: str, known: DataFrame, key: str, name: str) -> tuple[DataFrame, Column]:
+        """The median per key with enough carcasses, and that of all."""
+        median = F.percentile_approx(F.expr(value).cast("double"), 0.5, 10_000)
+        per_key = known.groupBy(key).agg(median.alias(name), F.count("*").alias("carcasses"))
+        return per_key.where(F.col("carcasses") >= least_carcasses).drop("carcasses"), known.agg(median).scalar()
+
+    weighed = rows.where("weight is not null")
+    loss, any_loss = typical("line_weight - weight", weighed.where("line_weight is not null"), "line_scale", "loss")
+    usual, any_usual = typical("weight", weighed, "matrix_code", "usual")
+    from_line = F.col("line_weight").cast("double") - F.coalesce("loss", any_loss, F.lit(0.0))
+    estimate = F.when(any_usual.isNotNull(), F.coalesce(from_line, "usual", any_usual))
+    return rows.join(loss, "line_scale", "left").join(usual, "matrix_code", "left").select("element_id", "weight", estimate.alias("estimate"))

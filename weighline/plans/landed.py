@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from weighline.functions.time import day_of, in_days, instant, midnight, report_day
 from weighline.plans import history as h
-from weighline.plans import carcasses, jobs, outages, quality, rebuild, restatement, totals
+from weighline.plans import carcasses, jobs, outages, quality, rebuild, restatement, routes, totals
 from weighline.plans import reports as r
 from weighline.plans.clock import daily_runs, history_clock, history_span
 from weighline.session import fresh_dir
@@ -400,3 +400,16 @@ def element_counts_for_ranges(spark: SparkSession, folder: str, target: str | No
 def dashboard_rebuild(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     path = target or _out(spark, "dashboard_rebuild")
     return rebuild.dashboard_rebuild(t.weighings(spark, folder), t.carcass_exports(spark, folder), path)
+
+
+def carcass_routes_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return routes.carcass_routes_daily(t.weighings(spark, folder), t.carcass_exports(spark, folder))
+
+
+def unread_tag_recovery(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Also writes a copy of the readings with the recovered tags below ``target``."""
+    return routes.write_recovered(t.weighings(spark, folder), target or _out(spark, "unread_tag_recovery"))
+
+
+def carcass_weight_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    return carcasses.carcass_weight_estimates(t.weighings(spark, folder), carcass_register(spark, folder))
