@@ -79,6 +79,19 @@ def test_toxicity_finds_words_of_labelled_texts(spark):
     assert {r.predicted for r in toxicity.score(documents, labels.limit(0)).collect()} == {0}
 
 
+def test_contexts_hold_whole_words():
+    long = "x" * 500
+    text = f"the {long} tag: 12345,{' ' * 90}{long} end 7"
+    at = text.index("12345")
+    assert private_data._patterns(text, at, at + 5)[1] == "tag _ ,"
+    assert private_data._two_before(text, at) == [long, "tag"]
+    assert private_data._two_before(text, len(text) - 1) == [long, "end"]
+    assert private_data._short(long) != private_data._short(long + "x")
+    ranges, spans = [(0, 3), (4, 9), (12, 14), (20, 22)], [(1, 0, 2), (1, 1, 2), (1, 2, 2), (2, 0, 3), (2, 1, 3), (5, 0, 13), (6, 1, 7), (22, 0, 30)]
+    free = [(a, b) for a, b in ranges if not any(s < b and a < e for s, _, e in spans)]
+    assert list(private_data._free(ranges, spans)) == free == [(20, 22)]
+
+
 def test_correlated_voters_share_one_vote():
     random = np.random.default_rng(2)
     labels = (np.arange(2000) < 400).astype(int)

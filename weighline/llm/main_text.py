@@ -29,7 +29,8 @@ from weighline.llm.tables import read
 
 #: Pages with an article or main element to learn from, picked by a hash of their id.
 LABELLED_PAGES = 20_000
-MAX_FEATURES = 50_000
+#: Kinds of blocks whose weights a task remembers before it starts afresh; saves time only.
+REMEMBERED_BLOCKS = 50_000
 LEAST_COUNT = 3
 
 TEXTS = "page_id long, url string, text string, n_chars long"
@@ -191,7 +192,7 @@ class Model:
     def _own(self, node: Node) -> tuple[float, ...]:
         key = features(node)
         if key not in self.known:
-            if len(self.known) > MAX_FEATURES:
+            if len(self.known) > REMEMBERED_BLOCKS:
                 self.known.clear()
             sums = [sum(w) for w in zip((0.0, 0.0, 0.0), *(self.weights[f] for f in key if f in self.weights), strict=True)]
             self.known[key] = tuple(math.exp(max(x - max(sums), -30.0)) for x in sums)
@@ -244,7 +245,7 @@ def train(pages: DataFrame, labelled_pages: int = LABELLED_PAGES) -> Model:
         pages.join(F.broadcast(chosen), "page_id").select("html")
         .mapInArrow(count_features, "feature string, other long, main long, both long")
         .groupBy("feature").agg(*(F.sum(state).alias(state) for state in ("other", "main", "both")))
-        .where(f"other + main + both >= {LEAST_COUNT}").orderBy(F.expr("other + main + both").desc(), "feature").limit(MAX_FEATURES).collect()
+        .where(f"other + main + both >= {LEAST_COUNT}").collect()
     )
     return Model.from_counts({r.feature: (r.other, r.main, r.both) for r in rows})
 

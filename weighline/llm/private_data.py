@@ -46,6 +46,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 _CANDIDATE = re.compile(r"[^ \x09-\x0D]*[0-9@][^ \x09-\x0D]*")
 _WORD = re.compile(r"[^ ]+")
+_NEXT = re.compile(r"\S+")
 #: Groups of digits with a space, bracket, dot or hyphen between them, from the start of a word on.
 _GROUPS = re.compile(r"""(?<![^ \x09-\x0D"'`,;:!?()\[\]{}<>])\(?[0-9]++(?:(?:\)[ .-]?|[ .-]\(?)[0-9]++)++""")
 _EDGE = "\"'`.,;:!?()[]{}<>"
@@ -90,12 +91,26 @@ def known_forms(text: str) -> list[Span]:
     return sorted(spans)
 
 
+def _short(text: str) -> str:
+    """The text, or a digest that stands for a very long one."""
+    return text if len(text) <= 200 else hashlib.sha256(text.encode("utf-8", "surrogatepass")).hexdigest()
+
+
+def _two_before(text: str, end: int) -> list[str]:
+    """The last two words before ``end``, however long they are."""
+    reach = 60
+    while True:
+        words = text[max(0, end - reach) : end].rstrip(_EDGE + " ").lower().split()
+        if len(words) > 2 or reach >= end:  # the first word found may be cut off
+            return words[-2:]
+        reach *= 4
+
+
 def _patterns(text: str, start: int, end: int) -> list[str]:
     """The two words before a value, and the words on both sides of it."""
-    before = text[max(0, start - 60) : start].rstrip(_EDGE + " ").lower().split()[-2:]
-    after = text[end : end + 40].lower().split()[:1]
-    found = [" ".join(before) + " _"] if len(before) == 2 else []
-    return [*found, f"{before[-1]} _ {after[0]}"] if before and after else found
+    before, after = _two_before(text, start), _NEXT.search(text, end)
+    found = [_short(" ".join(before) + " _")] if len(before) == 2 else []
+    return [*found, _short(f"{before[-1]} _ {after[0].lower()}")] if before and after else found
 
 
 def _free(ranges: Iterable[tuple[int, int]], spans: list[Span]) -> Iterator[tuple[int, int]]:
@@ -104,7 +119,8 @@ def _free(ranges: Iterable[tuple[int, int]], spans: list[Span]) -> Iterator[tupl
     for start, end in ranges:
         while i < len(spans) and spans[i][2] <= start:
             i += 1
-        if end > start and not any(s[0] < end and start < s[2] for s in spans[i : i + 4]):
+        # Of the spans that end beyond the start, this one begins first.
+        if end > start and (i == len(spans) or spans[i][0] >= end):
             yield start, end
 
 
@@ -156,7 +172,7 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, text in _with_marks(batch):
             spans = known_forms(text)
             for start, kind, end in [*spans, *((s, -1, e) for s, e in _unknown(text, spans))]:
-                value = text[start:end][:200]
+                value = _short(text[start:end])
                 rows += [(pattern, value, kind) for pattern in _patterns(text, start, end)]
         columns = list(zip(*rows, strict=True)) or [(), (), ()]
         types = (pa.string(), pa.string(), pa.int32())
