@@ -12,6 +12,9 @@ Pairs within a band are not enumerated. Each band's members are first compared
 with one of them, the text that shares most bands with others, as the original of
 many copies does. What is thereby known to belong together needs no comparison
 any more; only texts that share a band but no component yet are compared directly.
+Their number of pairs grows with the square of the copies of one text, so each pair
+costs no more than a few machine words: an odd sketch of the full set never differs
+in more bits than the sets differ in shingles, which rules out nearly all of them.
 
 A text of fewer words than a shingle is one shingle; null and empty texts, and
 rows without an id, link with nothing. Rows that repeat an id are one document.
@@ -46,7 +49,7 @@ _random = np.random.default_rng(3)
 _FACTORS = (_random.integers(0, 2**31, BANDS * BAND_VALUES, dtype=np.uint32) * np.uint32(2) + np.uint32(1))[:, None]
 _SHIFTS = _random.integers(0, 2**32, BANDS * BAND_VALUES, dtype=np.uint32)[:, None]
 _PLACES = np.arange(BANDS * BAND_VALUES, dtype=np.uint64)
-_CHUNK = 4096
+_CHUNK = 1024
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -91,6 +94,17 @@ def odd_sketch(values: np.ndarray) -> np.ndarray:
     return np.packbits(parity.astype(np.uint8)).view(np.int64)
 
 
+def parity_sketch(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An odd sketch of a full set with two to four bits a shingle, and the same folded to half its length.
+
+    Two sketches of equal length differ in at most as many bits as the sets have shingles apart.
+    """
+    size = max(128, 1 << (2 * len(codes) - 1).bit_length()) if len(codes) else 128
+    places = (codes & np.uint64(size - 1)).astype(np.intp)
+    parity = (np.bincount(places, minlength=size) & 1).astype(np.uint8)
+    return np.packbits(parity).view(np.int64), np.packbits(parity[: size // 2] ^ parity[size // 2 :]).view(np.int64)
+
+
 def sketch_texts(documents: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     """Set size, fingerprint, band keys and odd sketch of each text (doc_id, text)."""
     names = [part.split()[0] for part in SKETCHES.split(", ")]
@@ -114,11 +128,12 @@ def sketch_texts(documents: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
 def _full_sets(documents: DataFrame, ids: DataFrame, words: int) -> DataFrame:
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = [codes.view(np.int64) for codes in shingle_sets(batch.column("text"), words)]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.list_(pa.int64()))], ["id", "shingles"])
+            found = [(codes.view(np.int64), *parity_sketch(codes)) for codes in shingle_sets(batch.column("text"), words)]
+            lists = [pa.array([x[i] for x in found], pa.list_(pa.int64())) for i in range(3)]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), *lists], ["id", "shingles", "parity", "folded"])
 
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text").join(ids, "id", "left_semi")
-    return texts.mapInArrow(sets, "id long, shingles array<long>").dropDuplicates(["id"])
+    return texts.mapInArrow(sets, "id long, shingles array<long>, parity array<long>, folded array<long>").dropDuplicates(["id"])
 
 
 def _may_match(a: str, b: str, least_percent: float) -> Column:
@@ -128,13 +143,21 @@ def _may_match(a: str, b: str, least_percent: float) -> Column:
     return F.expr(f"{sizes} and {apart} <= {MOST_APART}")
 
 
+def _sets_may_match(a: str, b: str, least_percent: float) -> Column:
+    """Whether the parity sketches of two full sets allow the similarity; never false for sets that have it."""
+    apart = lambda x, y: f"aggregate(zip_with({x}, {y}, (p, q) -> bit_count(p ^ q)), 0, (n, m) -> n + m)"
+    return F.expr(
+        f"(100 + {least_percent}) * case when size({a}.parity) = size({b}.parity) then {apart(f'{a}.parity', f'{b}.parity')} "
+        f"when size({a}.parity) > size({b}.parity) then {apart(f'{a}.folded', f'{b}.parity')} else {apart(f'{a}.parity', f'{b}.folded')} end "
+        f"<= (100 - {least_percent}) * ({a}.text.n_shingles + {b}.text.n_shingles)"
+    )
+
+
 def _confirm(pairs: DataFrame, sets: DataFrame, least_percent: float) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
-    shared = "size(array_intersect(a_set, b_set))"
-    return (
-        pairs.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b")
-        .withColumn("shared", F.expr(shared)).where(f"100 * shared >= {least_percent} * (size(a_set) + size(b_set) - shared)").select("a", "b")
-    )
+    enough = f"(100 + {least_percent}) * size(array_intersect(a_set, b_set)) >= {least_percent} * (size(a_set) + size(b_set))"
+    sets = sets.select("id", "shingles")
+    return pairs.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b").where(enough).select("a", "b")
 
 
 def _parted(members: DataFrame, joined: DataFrame) -> DataFrame:
@@ -173,15 +196,13 @@ def link_texts(documents: DataFrame, words: int = SHINGLE_WORDS, least_percent:
     links = keep(links.union(_confirm(near_hub.distinct(), sets, least_percent)), "hub_links")
     joined = components(links)
 
-    # The full sets are compared within the join, so only links leave it, however many texts of a band are alike but not enough.
-    left = _parted(members, joined).join(sets.toDF("set_id", "shingles"), F.expr("text.id = set_id"))
-    shared = "size(array_intersect(x.shingles, y.shingles))"
-    enough = f"100 * {shared} >= {least_percent} * (x.text.n_shingles + y.text.n_shingles - {shared})"
+    # Texts that are alike but not enough end within the join, so little more than links leaves it.
+    left = _parted(members, joined).join(sets.select(F.col("id").alias("set_id"), "parity", "folded"), F.expr("text.id = set_id"))
     apart = left.alias("x").join(
         left.toDF(*left.columns).alias("y"),
-        F.expr("x.band = y.band and x.component < y.component") & _may_match("x.text", "y.text", least_percent) & F.expr(enough),
+        F.expr("x.band = y.band and x.component < y.component") & _may_match("x.text", "y.text", least_percent) & _sets_may_match("x", "y", least_percent),
     )
-    more = apart.select(F.col("x.text.id").alias("a"), F.col("y.text.id").alias("b"))
+    more = _confirm(apart.select(F.col("x.text.id").alias("a"), F.col("y.text.id").alias("b")).distinct(), sets, least_percent)
     joined = components(links.union(more))
 
     found = classes.join(joined, "id", "left").select(*same, F.coalesce("component", "id").alias("component"))
