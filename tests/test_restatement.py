@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from weighline.plans import reports as r
 from weighline.plans import restatement
-from weighline.schemas import MODE_SHARE, SCALE_AGREEMENT
+from weighline.schemas import MODE_SHARE, SCALE_AGREEMENT, WEIGHINGS
 from weighline.sources.sinks import read_folder
 from weighline.sources.tables import weighings
 
@@ -72,3 +72,14 @@ def test_figures_are_those_of_the_daily_runs(history):
 def test_nothing_new(scratch, history):
     last = history.agg(F.max("weighing_id")).first()[0]
     assert restatement.late_readings_restatement(history, last, f"{scratch}/a", f"{scratch}/b").count() == 0
+
+
+def test_figures_are_computed_once(spark, scratch, monkeypatch):
+    rows = [(i, i % 40, 48 + i % 2, 3, None, None, None) for i in range(400)]
+    rows = spark.createDataFrame(rows, WEIGHINGS).withColumn("created_at", F.expr("timestamp_ntz'2024-04-10 12:00:00'"))
+    real, compared = restatement._unmatched, []
+    monkeypatch.setattr(restatement, "_unmatched", lambda *tables: compared.extend(tables) or real(*tables))
+    changes = restatement.late_readings_restatement(rows, 300, f"{scratch}/mode", f"{scratch}/agreement")
+    assert [x.mode_rows_changed for x in changes.collect()] == [2]
+    # Stored figures are read from files; others would be computed from the readings again.
+    assert len(compared) == 6 and all(x.inputFiles() for x in compared)

@@ -17,6 +17,7 @@ from weighline.functions.time import day_of
 from weighline.plans import history as h
 from weighline.plans import reports as r
 from weighline.schemas import MODE_SHARE, SCALE_AGREEMENT
+from weighline.session import fresh_dir
 from weighline.sources.sinks import replace_day, replace_days
 
 RUN_TIME = dt.time(6)
@@ -51,6 +52,13 @@ def daily_figures(weighings: DataFrame, days: list[dt.date], run_time: dt.time =
     return modes.select(MODE_SHARE.fieldNames()), agreement.select(SCALE_AGREEMENT.fieldNames())
 
 
+def _stored(figures: DataFrame) -> DataFrame:
+    """A few rows per day, written once, so that the readings behind them are not read again for each use."""
+    folder = fresh_dir(figures.sparkSession, "figures")
+    figures.write.parquet(folder)
+    return figures.sparkSession.read.schema(figures.schema).parquet(folder)
+
+
 def _unmatched(rows: DataFrame, others: DataFrame) -> DataFrame:
     """The rows without an equal one among the others; NULLs are equal."""
     marked = others.select(*[F.col(c).alias(f"_{c}") for c in rows.columns])
@@ -67,8 +75,8 @@ def late_readings_restatement(
     agreement row disappears is emptied. All other days keep their files.
     """
     days = days_touched(weighings, last_id, run_time)
-    old_modes, old_agreement = daily_figures(weighings.where(F.col("weighing_id") <= last_id), days, run_time)
-    modes, agreement = daily_figures(weighings, days, run_time)
+    old_modes, old_agreement = map(_stored, daily_figures(weighings.where(F.col("weighing_id") <= last_id), days, run_time))
+    modes, agreement = map(_stored, daily_figures(weighings, days, run_time))
     changed_modes = _unmatched(modes, old_modes).groupBy("report_date").agg(F.count("*").alias("mode_rows_changed"))
     differing = _unmatched(agreement, old_agreement).union(_unmatched(old_agreement, agreement)).select("report_date").distinct()
     changes = changed_modes.join(differing.withColumn("agreement_changed", F.lit(True)), "report_date", "full").select(
@@ -84,12 +92,11 @@ def late_readings_restatement(
         (agreement_table, agreement, [x.report_date for x in found if x.agreement_changed]),
     ):
         if dates:
-            new = rows.where(F.col("report_date").isin(dates)).repartition("report_date").persist()
+            new = rows.where(F.col("report_date").isin(dates)).repartition("report_date")
             held = {x[0] for x in new.select("report_date").distinct().collect()}
             replace_days(new, table)
             for day in sorted(set(dates) - held):
                 replace_day(spark.createDataFrame([], rows.schema), table, day)
-            new.unpersist()
     return spark.createDataFrame(found, changes.schema)
 
 
