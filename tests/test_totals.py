@@ -68,3 +68,24 @@ def test_any_id_is_one_element(spark, scratch):
     assert totals.update_element_sets(rows, f"{scratch}/sets") == 1
     assert totals.update_element_sets(rows, f"{scratch}/sets") == 0
     assert {x.element_count for x in totals.element_counts_for_ranges(spark, f"{scratch}/sets").collect()} == {len(ids)}
+
+
+def _apart(spark, write, *args):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write(*args)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_a_long_day_is_spread_over_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr(daily, "ROWS_PER_FILE", 100)
+    # Spark joins partitions as small as these unless told not to.
+    monkeypatch.setattr(daily, "_write", lambda *args, write=daily._write: _apart(spark, write, *args))
+    rows = [(i, i % 400, 48, 3, None, None, None) for i in range(1000)]
+    rows = spark.createDataFrame(rows, WEIGHINGS).withColumn("created_at", F.expr("timestamp_ntz'2024-04-10 12:00:00'"))
+    for part in (rows.where("weighing_id < 500"), rows):
+        found = totals.carcass_totals_update(part, f"{scratch}/totals")
+        assert found.agg(F.sum("readings"), F.count("*")).first() == (part.count(), 400)
+        files = found.groupBy(F.input_file_name()).count().collect()
+        assert len(files) > 1 and max(x["count"] for x in files) < 300

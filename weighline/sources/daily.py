@@ -24,6 +24,8 @@ from weighline.sources.slots import current, publish
 
 VERSIONS = StructType([StructField(DATE_PARTITION, DateType()), StructField("version", IntegerType()), StructField("counted", LongType())])
 _PARTITION = [StructField(DATE_PARTITION, DateType()), StructField("version", IntegerType())]
+#: Readings of a day whose summary goes to one file; longer days are spread over several files and tasks.
+ROWS_PER_FILE = 1_000_000
 SEEN = StructType([StructField("bucket", LongType()), StructField("bits", BinaryType())])
 
 
@@ -57,9 +59,10 @@ def is_set(bits: str, value: str) -> Column:
     return F.coalesce(F.expr(f"getbit({byte}, int({at} % 8)) = 1"), F.lit(False))
 
 
-def _write(df: DataFrame, folder: str, *order: str) -> None:
-    """Write each date's rows in one file, in ``order``, so that filters skip most of it."""
-    rows = df.repartition(DATE_PARTITION).sortWithinPartitions(DATE_PARTITION, *order)
+def _write(df: DataFrame, folder: str, files: int, *order: str) -> None:
+    """Write each date's rows in at most ``files`` files, each in ``order``, so that filters skip most of it."""
+    part = F.pmod(F.xxhash64(order[0]), F.lit(files))
+    rows = df.repartition(DATE_PARTITION, part).sortWithinPartitions(DATE_PARTITION, *order)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DATE_PARTITION, "version").parquet(folder)
 
 
@@ -95,9 +98,12 @@ def update_daily(
     added = new.groupBy(DATE_PARTITION, "bucket").agg(F.expr("bitmap_construct_agg(bitmap_bit_position(weighing_id))").alias("bits"))
     both = seen.select(DATE_PARTITION, "bucket", "bits").union(added)
     both = both.groupBy(DATE_PARTITION, "bucket").agg(F.expr("bitmap_or_agg(bits)").alias("bits"))
-    summary = _read(spark, f"{path}/rows", schema, old).select(names).union(summarise(new.drop("bucket")).select(names))
-    _write(merge(summary).select(names).withColumn("version", new_version), f"{path}/rows", *schema.fieldNames()[:2])
-    _write(both.withColumn("version", new_version), f"{path}/seen", "bucket")
+    summary = summarise(new.drop("bucket")).select(names)
+    if old:
+        summary = merge(_read(spark, f"{path}/rows", schema, old).select(names).union(summary)).select(names)
+    files = -(-max(now[day] for day in lacking) // ROWS_PER_FILE)
+    _write(summary.withColumn("version", new_version), f"{path}/rows", files, *schema.fieldNames()[:2])
+    _write(both.withColumn("version", new_version), f"{path}/seen", files, "bucket")
 
     changed = [(day, 1 - before[day].version if day in before else 0, now[day]) for day in lacking]
     kept = [tuple(x) for x in held if x.created_date not in set(lacking)]
